@@ -129,7 +129,7 @@ def contact_encoding_report(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.lit("first_name").alias("column_name"), F.col("first_name").alias("value")),
         F.struct(F.lit("last_name").alias("column_name"), F.col("last_name").alias("value")))).alias("s")).select("s.*")
     v = F.col("value")
-    hit = v.contains("�") | v.contains("\n") | v.contains("\t")
+    hit = v.contains("\ufffd") | v.contains("\n") | v.contains("\t")
     return (stacked.filter(hit).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
             .select("column_name", "value", F.length("value").alias("length"), "rows"))
 
