@@ -71,10 +71,19 @@ def dedupe_customers(spark: SparkSession, root: str) -> DataFrame:
 
 # --- contacts -------------------------------------------------------------------
 
-def normalized_contacts(df: DataFrame) -> DataFrame:
+CONTACT_COLUMNS = ["contact_id", "first_name", "last_name", "email", "company", "country"]
+
+
+def contact_case_exprs() -> dict:
     """Names and company title case, email lower case, country upper case."""
-    return C.normalize_case(df.select("contact_id", "first_name", "last_name", "email", "company", "country"),
-                            title=("first_name", "last_name", "company"), lower=("email",), upper=("country",))
+    return {"first_name": T.title_case(F.col("first_name")), "last_name": T.title_case(F.col("last_name")),
+            "company": T.title_case(F.col("company")), "email": F.lower(F.col("email")),
+            "country": F.upper(F.col("country"))}
+
+
+def normalized_contacts(df: DataFrame) -> DataFrame:
+    rules = contact_case_exprs()
+    return df.select(*[rules[c].alias(c) if c in rules else F.col(c) for c in CONTACT_COLUMNS])
 
 
 def normalize_contact_casing(spark: SparkSession, root: str) -> DataFrame:
