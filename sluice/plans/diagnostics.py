@@ -215,3 +215,106 @@ def diagnose_all(spark: SparkSession, root: str, as_of_date: str = AS_OF_DATE) -
         flagged.agg(F.count_if("customer_id_orphan").alias("c"), F.count_if("product_id_orphan").alias("p")),
         {"c": ("orphans", "customer_id"), "p": ("orphans", "product_id")}, "order_feed")
     return out.unionByName(orphans)
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what each report returns.
+DUPLICATE_CUSTOMER_ROWS_SQL = """
+SELECT customer_id, first_name, last_name, email, count(*) AS count
+FROM customer_records GROUP BY customer_id, first_name, last_name, email HAVING count(*) > 1
+ORDER BY count DESC, customer_id ASC NULLS FIRST, first_name ASC NULLS FIRST, last_name ASC NULLS FIRST,
+         email ASC NULLS FIRST
+LIMIT 20
+"""
+
+DUPLICATE_CUSTOMER_KEYS_SQL = """
+SELECT customer_id, email, count(*) AS occurrences
+FROM customer_records GROUP BY customer_id, email HAVING count(*) > 1
+ORDER BY occurrences DESC, customer_id ASC NULLS FIRST, email ASC NULLS FIRST
+LIMIT 20
+"""
+
+ORDER_ORPHAN_COUNTS_SQL = """
+SELECT 'customer_id' AS fk,
+       count(*) FILTER (WHERE customer_id IS NULL OR customer_id NOT IN
+             (SELECT customer_id FROM customer_records WHERE customer_id IS NOT NULL)) AS orphans,
+       count(*) AS rows
+FROM order_feed
+UNION ALL
+SELECT 'product_id', count(*) FILTER (WHERE product_id IS NULL OR product_id NOT IN
+             (SELECT product_id FROM product_catalog WHERE product_id IS NOT NULL)), count(*)
+FROM order_feed
+"""
+
+CONTACT_CASE_VARIANTS_SQL = """
+SELECT lower(country) AS normalized_country, count(DISTINCT country) AS case_variations, count(*) AS total_records
+FROM contacts WHERE country IS NOT NULL GROUP BY lower(country) HAVING count(DISTINCT country) > 1
+"""
+
+STOCK_WHITESPACE_REPORT_SQL = """
+SELECT sku, length(sku) AS length_with_whitespace, length(trim(sku, ' ')) AS length_trimmed,
+       length(sku) - length(trim(sku, ' ')) AS whitespace_chars
+FROM (SELECT DISTINCT sku FROM stock_list) s
+WHERE length(sku) <> length(trim(sku, ' '))
+ORDER BY whitespace_chars DESC, sku ASC
+LIMIT 20
+"""
+
+MALFORMED_CONTACT_EMAILS_SQL = """
+SELECT email, count(*) AS count FROM contacts
+WHERE email IS NULL OR email = '' OR position('@' IN email) = 0
+GROUP BY email ORDER BY count DESC, email ASC NULLS FIRST LIMIT 20
+"""
+
+SALE_RANGE_VIOLATION_COUNTS_SQL = """
+SELECT count(*) FILTER (WHERE unit_price < 0) AS negative_prices,
+       count(*) FILTER (WHERE quantity < 0) AS negative_quantities,
+       count(*) FILTER (WHERE discount_percent > 100) AS impossible_discounts,
+       count(*) FILTER (WHERE sale_date > DATE '2025-07-01') AS future_dates,
+       count(*) FILTER (WHERE customer_age < 0 OR customer_age > 120) AS impossible_ages,
+       count(*) FILTER (WHERE rating < 1 OR rating > 5) AS invalid_ratings
+FROM sale_records
+"""
+
+ARTICLE_TAG_COUNT_HISTOGRAM_SQL = """
+SELECT CAST(length(tags) - length(replace(tags, ',', '')) + 1 AS INTEGER) AS num_tags, count(*) AS article_count
+FROM article_feed WHERE tags IS NOT NULL AND tags <> '' GROUP BY 1
+"""
+
+WIDE_ORDER_REDUNDANCY_SQL = """
+SELECT customer_id, customer_email, count(*) AS times_repeated, count(DISTINCT order_id) AS unique_orders
+FROM wide_orders GROUP BY customer_id, customer_email
+ORDER BY times_repeated DESC, customer_id ASC NULLS FIRST, customer_email ASC NULLS FIRST
+LIMIT 10
+"""
+
+RECENT_LOGIN_LEADERS_SQL = """
+SELECT user_id, 'login' AS action_type, count(*) AS count FROM audit_trail
+WHERE created_at > TIMESTAMP '2025-06-24 00:00:00' AND lower(action_type) = 'login' AND lower(status) = 'success'
+GROUP BY user_id ORDER BY count DESC, user_id ASC NULLS FIRST LIMIT 10
+"""
+
+PAYMENT_ORDER_JOIN_SQL = """
+SELECT o.order_id AS int_id, p.order_ref AS str_id, p.amount, o.customer_id
+FROM payment_strings p JOIN order_feed o
+  ON regexp_full_match(p.order_ref, '[0-9]+') AND length(ltrim(p.order_ref, '0')) <= 18
+ AND TRY_CAST(p.order_ref AS BIGINT) = o.order_id
+"""
+
+PADDED_ORDER_REF_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE starts_with(order_ref, '0')) AS problematic_transactions FROM payment_strings
+"""
+
+REFERENCE_SQL = {
+    "duplicate_customer_rows": DUPLICATE_CUSTOMER_ROWS_SQL,
+    "duplicate_customer_keys": DUPLICATE_CUSTOMER_KEYS_SQL,
+    "order_orphan_counts": ORDER_ORPHAN_COUNTS_SQL,
+    "contact_case_variants": CONTACT_CASE_VARIANTS_SQL,
+    "stock_whitespace_report": STOCK_WHITESPACE_REPORT_SQL,
+    "malformed_contact_emails": MALFORMED_CONTACT_EMAILS_SQL,
+    "sale_range_violation_counts": SALE_RANGE_VIOLATION_COUNTS_SQL,
+    "article_tag_count_histogram": ARTICLE_TAG_COUNT_HISTOGRAM_SQL,
+    "wide_order_redundancy": WIDE_ORDER_REDUNDANCY_SQL,
+    "recent_login_leaders": RECENT_LOGIN_LEADERS_SQL,
+    "payment_order_join": PAYMENT_ORDER_JOIN_SQL,
+    "padded_order_ref_count": PADDED_ORDER_REF_COUNT_SQL,
+}

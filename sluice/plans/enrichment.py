@@ -49,3 +49,17 @@ def group_audit_by_session(spark: SparkSession, root: str) -> DataFrame:
                                 F.struct(*EVENT_FIELDS).alias("p"))).alias("_items"))
     return stats.select("session_id", "user_id", "n_events", "n_failures", "first_at", "last_at",
                         F.transform(F.array_sort("_items"), lambda x: x["p"]).alias("events"))
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what the lookup returns.
+ENRICH_ORDERS_WITH_PRODUCTS_SQL = """
+SELECT o.order_id, o.product_id, coalesce(c.product_name, 'unknown product') AS product_name,
+       CAST(c.price AS DECIMAL(10,2)) AS price, c.product_id IS NOT NULL AS product_known
+FROM order_feed o
+LEFT JOIN (SELECT product_id, min(product_name) AS product_name,
+                  first(price ORDER BY product_name, price) AS price
+           FROM product_catalog WHERE product_id IS NOT NULL GROUP BY product_id) c
+  ON o.product_id = c.product_id
+"""
+
+REFERENCE_SQL = {"enrich_orders_with_products": ENRICH_ORDERS_WITH_PRODUCTS_SQL}

@@ -12,9 +12,10 @@ Sinks are exactly-once under replay and restart:
 
 Event time must be a ``timestamp``; ``timestamp_ntz`` columns are mapped to
 the instant with the same UTC wall-clock fields, independent of the session
-time zone.  Bounded replays of a table may flag one extra row in
-``marker_col`` with a late event time: it advances the watermark past every
-open window at the end of input and never reaches an output.
+time zone.  Bounded replays of a table may end with one extra row flagged
+true in ``marker_col`` (NULL counts as false) carrying a late event time: it
+must arrive after all data, advances the watermark past every open window,
+and never reaches an output.
 """
 
 from __future__ import annotations
@@ -155,11 +156,13 @@ def deduplicated(stream: DataFrame, id_col: str, ts: str, delay: str, marker_col
     """
     timed = _with_event_time(stream, ts, delay)
     content = [c for c in stream.columns if c not in (id_col, marker_col)]
-    keys = [*content, "_event_ts"] + ([marker_col] if marker_col else [])
-    out = timed.groupBy(*keys).agg(F.min(id_col).alias(id_col))
-    if marker_col:
-        out = out.filter(~F.col(marker_col))
-    return out
+    if not marker_col:
+        return timed.groupBy(*content, "_event_ts").agg(F.min(id_col).alias(id_col))
+    # The marker is an aggregate, not a key: a filter on a key would be pushed
+    # below the watermark and hide the marker from it.
+    out = timed.groupBy(*content, "_event_ts").agg(
+        F.min(id_col).alias(id_col), F.max(F.coalesce(F.col(marker_col), F.lit(False))).alias("_marker"))
+    return out.filter(~F.col("_marker")).drop("_marker")
 
 
 def dedupe_audit_stream(stream: DataFrame, sink: str, checkpoint: str, delay: str = "4 days",
