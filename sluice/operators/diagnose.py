@@ -57,21 +57,28 @@ def metrics_to_rows(agg_row: DataFrame, labels: dict[str, tuple[str, str]], tabl
 
 
 def profile_table(df: DataFrame, table_name: str, extra: dict[str, tuple[str, str, Column]] | None = None) -> DataFrame:
-    """Row count, per-column NULL counts and any extra conditional counts, in one scan,
-    plus the exact-duplicate count (rows minus distinct rows)."""
+    """Row count, per-column NULL counts, extra conditional counts and the exact-duplicate
+    count (rows minus distinct rows) of one table, from a single scan.
+
+    Rows are first grouped on all columns (map-side combined, so repeated rows
+    shrink before the shuffle); every metric is then a sum over the groups
+    weighted by their size.
+    """
     extra = extra or {}
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    cols = df.columns
+    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.col("_n")
+    aggs = [F.sum(n).alias("rows"), F.sum(n - 1).alias("dupes")]
     labels = {"rows": ("rows", "count")}
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"null{i}"))
+    for i, c in enumerate(cols):
+        aggs.append(F.sum(F.when(F.col(c).isNull(), n).otherwise(0)).alias(f"null{i}"))
         labels[f"null{i}"] = ("nulls", c)
     for name, (check, metric, pred) in extra.items():
-        aggs.append(F.count_if(pred).alias(name))
+        aggs.append(F.sum(F.when(F.coalesce(pred, F.lit(False)), n).otherwise(0)).alias(name))
         labels[name] = (check, metric)
-    one_pass = metrics_to_rows(df.agg(*aggs), labels, table_name)
-    dupes = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-             .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("d")))
-    return one_pass.unionByName(metrics_to_rows(dupes, {"d": ("exact_duplicates", "count")}, table_name))
+    labels["dupes"] = ("exact_duplicates", "count")
+    totals = grouped.agg(*aggs).select(*[F.coalesce(F.col(k), F.lit(0)).alias(k) for k in labels])
+    return metrics_to_rows(totals, labels, table_name)
 
 
 def orphan_flags(child: DataFrame, references: dict[str, DataFrame]) -> DataFrame:
