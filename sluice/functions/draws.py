@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HEX15_RANGE = float(16**15)
+# 16**15 == 2**60, so scaling by 2**-60 is exact in a double.
+INV_HEX15_RANGE = 2.0**-60
 
 
 def _as_col(value) -> Column:
@@ -22,8 +23,11 @@ def _as_col(value) -> Column:
 
 def draw(seed, salt, key: Column) -> Column:
     """Uniform draw in [0, 1) for (seed, salt, key); ``salt`` may be a Column."""
-    text = F.concat(_as_col(seed), F.lit(":"), _as_col(salt), F.lit(":"), key.cast("string"))
-    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint") / F.lit(HEX15_RANGE)
+    if isinstance(seed, Column) or isinstance(salt, Column):
+        text = F.concat(_as_col(seed), F.lit(":"), _as_col(salt), F.lit(":"), key.cast("string"))
+    else:
+        text = F.concat(F.lit(f"{seed}:{salt}:"), key.cast("string"))
+    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint") * F.lit(INV_HEX15_RANGE)
 
 
 def draw_index(seed, salt, key: Column, n: int) -> Column:
@@ -44,3 +48,17 @@ def pick(values, index: Column) -> Column:
 def composite_key(*cols: Column) -> Column:
     """Row key made of several columns, joined with ':' in decimal/text form."""
     return F.concat_ws(":", *[c.cast("string") for c in cols])
+
+
+def with_draws(df, seed, key: Column, salts: dict[str, str], n: dict[str, int] | None = None):
+    """Add one column per named draw, computed once per row.
+
+    Draws used in several branches of a CASE expression would otherwise be
+    re-evaluated in each branch.  ``n`` turns a draw into an index 0..n-1.
+    """
+    n = n or {}
+    cols = {}
+    for name, salt in salts.items():
+        u = draw(seed, salt, key)
+        cols[name] = F.floor(u * F.lit(n[name])).cast("int") if name in n else u
+    return df.withColumns(cols)

@@ -97,9 +97,20 @@ def violated(rules: list[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in rules]))
 
 
+def violation_count(rules: list[tuple[str, Column]]) -> Column:
+    """Number of rules that are true; a NULL rule is not violated."""
+    total = F.lit(0)
+    for _, pred in rules:
+        total = total + F.when(pred, 1).otherwise(0)
+    return total
+
+
+def severity_of_count(n: Column) -> Column:
+    return F.when(n == 0, "none").when(n == 1, "low").when(n <= 3, "medium").otherwise("high")
+
+
 def severity(errors: Column) -> Column:
-    n = F.size(errors)
-    return (F.when(n == 0, "none").when(n == 1, "low").when(n <= 3, "medium").otherwise("high"))
+    return severity_of_count(F.size(errors))
 
 
 def severity_route(sev: Column) -> Column:

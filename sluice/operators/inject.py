@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.dates import ALL_DATE_FORMATS, STANDARD_DATE_FORMATS
-from sluice.functions.draws import draw, draw_index, pick
+from sluice.functions.draws import draw, draw_index, pick, with_draws
 
 
 def _key(key) -> Column:
@@ -29,10 +29,10 @@ def exact_duplicates(df: DataFrame, key, seed=42, rate: float = 0.1) -> DataFram
 def orphan_keys(df: DataFrame, key, col: str, seed=42, rate: float = 0.3,
                 base: int = 900_000_000, spread: int = 100_000) -> DataFrame:
     """Point a share of foreign keys into ``base .. base+spread-1``, a range no parent uses."""
-    k = _key(key)
-    hit = draw(seed, "orphan", k) < rate
-    new_key = (F.lit(base) + F.floor(draw(seed, "orphan_value", k) * spread)).cast("bigint")
-    return df.withColumns({col: F.when(hit, new_key).otherwise(F.col(col)), "orphaned": hit})
+    staged = with_draws(df, seed, _key(key), {"_hit": "orphan", "_val": "orphan_value"})
+    hit = F.col("_hit") < rate
+    new_key = (F.lit(base) + F.floor(F.col("_val") * spread)).cast("bigint")
+    return staged.withColumns({col: F.when(hit, new_key).otherwise(F.col(col)), "orphaned": hit}).drop("_hit", "_val")
 
 
 # Four spellings of a money amount, by spelling number.
@@ -44,21 +44,20 @@ BOOLEAN_SPELLINGS = [("true", "false"), ("True", "False"), ("1", "0"), ("yes", "
 def string_types(df: DataFrame, key, amount: str, date: str, flag: Column, seed=42,
                  with_choices: bool = False) -> DataFrame:
     """Render amount, date and a boolean as the mixed strings a text feed delivers."""
-    k = _key(key)
+    staged = with_draws(df, seed, _key(key), {"_a": "amount", "_d": "date", "_b": "bool"},
+                        {"_a": 4, "_d": len(STANDARD_DATE_FORMATS), "_b": len(BOOLEAN_SPELLINGS)})
     p = F.round(F.col(amount).cast("decimal(38,10)"), 2)
-    a = draw_index(seed, "amount", k, 4)
+    a, d, b = F.col("_a"), F.col("_d"), F.col("_b")
     two = p.cast("decimal(38,2)").cast("string")
     amount_s = (F.when(a == 0, two).when(a == 1, F.concat(F.lit("$"), two))
                 .when(a == 2, p.cast("decimal(38,4)").cast("string"))
                 .otherwise(F.round(p, 0).cast("bigint").cast("string")))
-    d = draw_index(seed, "date", k, len(STANDARD_DATE_FORMATS))
     date_s = F.coalesce(*[F.when(d == i, F.date_format(F.col(date), f)) for i, f in enumerate(STANDARD_DATE_FORMATS)])
-    b = draw_index(seed, "bool", k, len(BOOLEAN_SPELLINGS))
     bool_s = F.when(flag, pick([t for t, _ in BOOLEAN_SPELLINGS], b)).otherwise(pick([f for _, f in BOOLEAN_SPELLINGS], b))
-    out = df.withColumns({amount: amount_s, date: date_s, "_flag": bool_s})
+    out = staged.withColumns({amount: amount_s, date: date_s, "_flag": bool_s})
     if with_choices:
         out = out.withColumns({"amount_spelling": a, "date_spelling": d, "flag_spelling": b})
-    return out
+    return out.drop("_a", "_d", "_b")
 
 
 def nulls(df: DataFrame, key, rates: dict[str, float], seed=42) -> DataFrame:
@@ -85,18 +84,20 @@ def entity_duplicates(df: DataFrame, key: str, seed=42, rate: float = 0.5, max_c
 
 def date_spellings(df: DataFrame, key, date: str, formats=ALL_DATE_FORMATS, seed=42, salt: str = "date_fmt") -> DataFrame:
     """Write each date in a format chosen per row; adds ``format_index``."""
-    i = draw_index(seed, salt, _key(key), len(formats))
+    staged = with_draws(df, seed, _key(key), {"format_index": salt}, {"format_index": len(formats)})
+    i = F.col("format_index")
     rendered = F.coalesce(*[F.when(i == n, F.date_format(F.col(date), f)) for n, f in enumerate(formats)])
-    return df.withColumns({date: rendered, "format_index": i})
+    return staged.withColumn(date, rendered)
 
 
 def casing(df: DataFrame, key, cols, seed=42) -> DataFrame:
     """Per cell: lower, upper, title, random per character, or unchanged."""
     k = _key(key)
+    df = with_draws(df, seed, k, {f"_style_{c}": f"case_{c}" for c in cols}, {f"_style_{c}": 5 for c in cols})
     out = {}
     for c in cols:
         v = F.col(c)
-        style = draw_index(seed, f"case_{c}", k, 5)
+        style = F.col(f"_style_{c}")
         positions = F.sequence(F.lit(1), F.greatest(F.length(v), F.lit(1)))
         chars = F.transform(positions, lambda i: F.when(
             draw(seed, F.concat(F.lit(f"case_{c}:"), i.cast("string")), k) < 0.5, F.upper(v.substr(i, F.lit(1))))
@@ -104,7 +105,7 @@ def casing(df: DataFrame, key, cols, seed=42) -> DataFrame:
         random_case = F.when(F.length(v) == 0, v).otherwise(F.array_join(chars, ""))
         out[c] = (F.when(style == 0, F.lower(v)).when(style == 1, F.upper(v)).when(style == 2, F.initcap(v))
                   .when(style == 3, random_case).otherwise(v))
-    return df.withColumns(out)
+    return df.withColumns(out).drop(*[f"_style_{c}" for c in cols])
 
 
 # Padding strings, by number: space, two spaces, tab, LF, CR LF, space-tab-space, no-break space.
@@ -130,10 +131,12 @@ EMAIL_BREAKS = ["empty", "n/a", "no at sign", "doubled at sign", "no local part"
 
 def bad_emails(df: DataFrame, key, email: Column, seed=42, rate: float = 0.3, out_col: str = "email") -> DataFrame:
     """Replace a share of addresses by one of fourteen malformations; ``kind`` names which."""
-    k = _key(key)
+    staged = with_draws(df.withColumn("_base", email), seed, _key(key), {"_u": "email", "_k": "email_kind"},
+                        {"_k": len(EMAIL_BREAKS)}).withColumn("_kind", F.when(F.col("_u") < rate, F.col("_k")))
+    email = F.col("_base")
     local = F.substring_index(email, "@", 1)
     domain = F.substring_index(email, "@", -1)
-    kind = F.when(draw(seed, "email", k) < rate, draw_index(seed, "email_kind", k, len(EMAIL_BREAKS)))
+    kind = F.col("_kind")
     broken = [
         F.lit(""), F.lit("n/a"), F.replace(email, F.lit("@"), F.lit("")), F.replace(email, F.lit("@"), F.lit("@@")),
         F.concat(F.lit("@"), domain), F.concat(local, F.lit("@"), F.replace(domain, F.lit("."), F.lit(""))),
@@ -144,7 +147,7 @@ def bad_emails(df: DataFrame, key, email: Column, seed=42, rate: float = 0.3, ou
     value = email
     for i in range(len(broken) - 1, -1, -1):
         value = F.when(kind == i, broken[i]).otherwise(value)
-    return df.withColumns({out_col: value, "kind": kind})
+    return staged.withColumns({out_col: value, "kind": kind}).drop("_base", "_u", "_k", "_kind")
 
 
 # Replacement values for out-of-range ages and ratings.
@@ -157,12 +160,12 @@ def out_of_range(df: DataFrame, key: Column, as_of_date: str, seed=42, rate: flo
 
     Expects unit_price, quantity, discount_percent, sale_date, customer_age and rating.
     """
-    bad = draw(seed, "bad", key) < rate
-    rule = F.when(bad, draw_index(seed, "rule", key, 6))
-    v = draw(seed, "value", key)
+    staged = with_draws(df, seed, key, {"_bad": "bad", "_rule": "rule", "_v": "value"}, {"_rule": 6})
+    staged = staged.withColumn("_r", F.when(F.col("_bad") < rate, F.col("_rule")))
+    rule, v = F.col("_r"), F.col("_v")
     vi = F.floor(v * 4).cast("int")
     c = F.col
-    return df.withColumns({
+    return staged.withColumns({
         "unit_price": F.when(rule == 0, -c("unit_price")).otherwise(c("unit_price")),
         "quantity": F.when(rule == 1, -c("quantity")).otherwise(c("quantity")),
         "discount_percent": F.when(rule == 2, (101 + F.floor(v * 400)).cast("decimal(5,2)")).otherwise(c("discount_percent")),
@@ -171,21 +174,22 @@ def out_of_range(df: DataFrame, key: Column, as_of_date: str, seed=42, rate: flo
         "customer_age": F.when(rule == 4, pick(BAD_AGES, vi)).otherwise(c("customer_age")),
         "rating": F.when(rule == 5, pick(BAD_RATINGS, vi).cast("decimal(3,1)")).otherwise(c("rating")),
         "violation": rule,
-    })
+    }).drop("_bad", "_rule", "_v", "_r")
 
 
 def delimited_lists(df: DataFrame, key: str, name: str, kind: str, seed=42) -> DataFrame:
     """Pack tags (words of ``name``), categories (words of ``kind``) and related ids into strings."""
     k = F.col(key)
+    df = with_draws(df, seed, k, {"_m": "nrel"}, {"_m": 6})
     words = F.split(F.col(name), " ")
     tags = F.array_join(F.slice(words, 1, (1 + F.floor(draw(seed, "ntags", k) * 5)).cast("int")), ",")
     cats = F.array_join(F.slice(F.split(F.col(kind), " "), 1, (1 + F.floor(draw(seed, "ncat", k) * 3)).cast("int")), ", ")
-    m = F.floor(draw(seed, "nrel", k) * 6).cast("int")
+    m = F.col("_m")
     ids = F.sequence(k + 1, k + F.greatest(m, F.lit(1)).cast("bigint"))
     dup = (m >= 2) & (draw(seed, "reldup", k) < 0.2)
     ids = F.when(dup, F.concat(F.slice(ids, 1, m - 1), F.slice(ids, 1, 1))).otherwise(ids)
     related = F.when(m == 0, F.lit("")).otherwise(F.array_join(F.transform(ids, lambda x: x.cast("string")), ","))
-    return df.withColumns({"tags": tags, "categories": cats, "related_ids": related})
+    return df.withColumns({"tags": tags, "categories": cats, "related_ids": related}).drop("_m")
 
 
 # Awkward text swapped into names, by kind number.
@@ -194,9 +198,10 @@ SPECIAL_TEXT_KINDS = ["replacement character", "NUL byte", "markup", "emoji", "n
 
 def special_text(df: DataFrame, key, col: str, seed=42, rate: float = 0.3) -> DataFrame:
     """Swap multi-script, control-character, markup, emoji and null-token text into a column."""
-    k = _key(key)
+    staged = with_draws(df, seed, _key(key), {"_u": "special", "_k": "special_kind"}, {"_k": 6})
+    staged = staged.withColumn("_kind", F.when(F.col("_u") < rate, F.col("_k")))
     v = F.col(col)
-    kind = F.when(draw(seed, "special", k) < rate, draw_index(seed, "special_kind", k, 6))
+    kind = F.col("_kind")
     variants = [
         F.concat(v, F.lit(" \ufffd")),
         F.concat(F.substring(v, 1, 1), F.lit("\u0000"), F.expr(f"substring(`{col}`, 2)")),
@@ -208,7 +213,7 @@ def special_text(df: DataFrame, key, col: str, seed=42, rate: float = 0.3) -> Da
     value = v
     for i in range(len(variants) - 1, -1, -1):
         value = F.when(kind == i, variants[i]).otherwise(value)
-    return df.withColumns({col: value, "kind": kind})
+    return staged.withColumns({col: value, "kind": kind}).drop("_u", "_k", "_kind")
 
 
 def padded_keys(df: DataFrame, key, col: str, out_col: str, seed=42, rate: float = 0.4, width: int = 10) -> DataFrame:

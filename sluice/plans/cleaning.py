@@ -133,9 +133,10 @@ SALE_COLUMNS = ["sale_id", "product_name", "unit_price", "quantity", "discount_p
 def triaged_sales(df: DataFrame, as_of: str = AS_OF, as_of_date: str = AS_OF_DATE,
                   id_col: str = "sale_id") -> DataFrame:
     """Rule violations, severity and destination per sale; rejected rows keep the source as JSON."""
-    errors = C.violated(C.sale_rules(as_of_date))
+    rules = C.sale_rules(as_of_date)
     src = [F.col(c) for c in SALE_COLUMNS if c in df.columns]
-    staged = df.withColumn("validation_errors", errors).withColumn("severity", C.severity(F.col("validation_errors")))
+    staged = df.withColumn("validation_errors", C.violated(rules)).withColumn(
+        "severity", C.severity_of_count(C.violation_count(rules)))
     rejected = F.col("severity") != "none"
     return staged.select(
         id_col,

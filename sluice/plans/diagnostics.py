@@ -145,7 +145,7 @@ def wide_order_redundancy(spark: SparkSession, root: str, k: int = 10) -> DataFr
 
 def login_leaders(df: DataFrame, as_of_date: str = AS_OF_DATE, days: int = 7, k: int = 10) -> DataFrame:
     """Users with the most successful logins strictly after midnight ``days`` before ``as_of``."""
-    start = dt.datetime.combine(dt.date.fromisoformat(as_of_date) - dt.timedelta(days=days), dt.time())
+    start = (dt.date.fromisoformat(as_of_date) - dt.timedelta(days=days)).isoformat() + " 00:00:00"
     recent = df.filter(F.col("created_at") > F.lit(start).cast("timestamp_ntz"))
     hits = recent.filter((F.lower("action_type") == "login") & (F.lower("status") == "success"))
     return (hits.groupBy("user_id").agg(F.count(F.lit(1)).alias("count"))
