@@ -43,3 +43,66 @@ def observe_counts(df: DataFrame, name: str, metrics: dict[str, Column]) -> tupl
     """Attach named aggregate metrics, collected during the next action on ``df``."""
     obs = Observation(name)
     return df.observe(obs, *[expr.alias(k) for k, expr in metrics.items()]), obs
+
+
+def map_columns(df: DataFrame, assignments: dict[str, Column], keep: bool = False, drop=(),
+                sequential: bool = False) -> DataFrame:
+    """Build or amend rows from column expressions.
+
+    As a mapping (the default) every expression reads the original input row,
+    and only the assigned columns are kept unless ``keep``.  As a mutation
+    (``sequential``) each assignment sees the ones before it.
+    """
+    if sequential:
+        out = df
+        for name, expr in assignments.items():
+            out = out.withColumn(name, expr)
+        return out.drop(*drop)
+    if keep:
+        return df.withColumns(assignments).drop(*drop)
+    return df.select(*[expr.alias(name) for name, expr in assignments.items()]).drop(*drop)
+
+
+def branch(df: DataFrame, into: str, fields: dict[str, Column], when: Column | None = None) -> DataFrame:
+    """Attach a derived sub-record as a struct column; the row count never changes."""
+    sub = F.struct(*[expr.alias(name) for name, expr in fields.items()])
+    return df.withColumn(into, sub if when is None else F.when(when, sub))
+
+
+def switch(df: DataFrame, cases: list[tuple[Column, dict[str, Column]]]) -> DataFrame:
+    """Apply the assignments of the first matching case; other rows pass through unchanged."""
+    first = F.lit(None).cast("int")
+    for i in range(len(cases) - 1, -1, -1):
+        first = F.when(F.coalesce(cases[i][0], F.lit(False)), F.lit(i)).otherwise(first)
+    staged = df.withColumn("_case", first)
+    out = {}
+    for c in dict.fromkeys(c for _, assigns in cases for c in assigns):
+        expr = F.col(c) if c in df.columns else F.lit(None)
+        for i, (_, assigns) in enumerate(cases):
+            if c in assigns:
+                expr = F.when(F.col("_case") == i, assigns[c]).otherwise(expr)
+        out[c] = expr
+    return staged.withColumns(out).drop("_case")
+
+
+def route(df: DataFrame, cases: list[tuple[str, Column, bool]], default: str | None = None,
+          strict: bool = False, route_col: str = "route") -> DataFrame:
+    """Pick destinations per row: the first matching case wins, unless it is marked
+    ``continue`` (third item True), in which case later matches are added too.
+
+    Unmatched rows go to ``default``; without one they are dropped, or, when
+    ``strict``, the job fails on the first such row.
+    """
+    picks = []
+    stop = F.lit(False)
+    for name, cond, cont in cases:
+        hit = F.coalesce(cond, F.lit(False)) & ~stop
+        picks.append(F.when(hit, F.lit(name)))
+        if not cont:
+            stop = stop | F.coalesce(cond, F.lit(False))
+    routes = F.array_compact(F.array(*picks))
+    if default is not None:
+        routes = F.when(F.size(routes) == 0, F.array(F.lit(default))).otherwise(routes)
+    elif strict:
+        routes = F.when(F.size(routes) == 0, F.raise_error(F.lit("row matched no route"))).otherwise(routes)
+    return df.withColumn(route_col, F.explode(routes))

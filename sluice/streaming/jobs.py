@@ -236,3 +236,14 @@ def serve_resource_state(spark: SparkSession, snapshot: str) -> DataFrame:
         F.col("last.created_at").alias("last_at"), F.col("last.user_id").alias("last_user"), "updates")
 
 
+
+
+def log_load_stream(spark: SparkSession, dialect: str, rows_per_second: int, seed: int = 42) -> DataFrame:
+    """A load stream of rendered log lines from the rate source, for testing log jobs."""
+    from sluice.operators import logs as L
+
+    render = {"network": L.render_network, "cloud": L.render_cloud, "hypervisor": L.render_hypervisor,
+              "windows": L.render_windows_event}[dialect]
+    rate = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
+    rate = rate.select(F.col("value").alias("line_id"), F.col("timestamp").cast("timestamp_ntz").alias("ts"))
+    return render(rate, "line_id", "ts", seed, "value").select("line_id", "value")
