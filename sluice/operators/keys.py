@@ -53,23 +53,26 @@ def dense_sequence(df: DataFrame, order_cols: list[str], name: str = "seq",
     """Add ``name`` = 1..count in ``order_cols`` order over the whole table.
 
     Rows are range-partitioned on the order, sorted inside each partition and
-    numbered there; each partition's offset comes from the sizes of the
-    partitions before it, a table with one row per partition.  ``order_cols``
-    must be unique so the numbering is deterministic on recomputation.
+    numbered there, and written once to the shared folder with their
+    partition number.  Each partition's offset is the size of the partitions
+    before it, from a table with one row per partition.  Writing first makes
+    the partition contents a fixed fact: the sizes and the numbers come from
+    the same copy.  ``order_cols`` must be unique so recomputed tasks number
+    rows identically.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_part", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+    numbered = materialize(ranged, new_run_dir(spark, "sequence"))
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local_index = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, F.col("_offset") + local_index + F.lit(1))
-            .drop("_part", "_mid", "_offset"))
+    return (numbered.join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_offset") + F.col("_local") + F.lit(1))
+            .drop("_part", "_local", "_offset"))
 
 
 def later_occurrence_flags(df: DataFrame, checks: dict[str, str], order_by) -> DataFrame:
