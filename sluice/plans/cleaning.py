@@ -228,3 +228,21 @@ def normalize_wide_orders(spark: SparkSession, root: str) -> DataFrame:
     for name, table in wide_order_entities(wide).items():
         publish(table, f"wide_{name}", route_col=None)
     return wide_order_summary(wide)
+
+
+# Reference SQL (DuckDB dialect, tables as views).
+VALIDATE_CONTACT_EMAILS_SQL = """
+SELECT contact_id, CASE WHEN reason IS NULL THEN 'valid' ELSE 'invalid' END AS route,
+       CASE WHEN reason IS NULL THEN lower(email) END AS email, email AS original_email,
+       reason AS rejection_reason,
+       CASE WHEN reason IS NOT NULL THEN TIMESTAMP '2025-07-01 00:00:00' END AS rejected_at
+FROM (SELECT contact_id, email,
+        CASE WHEN email IS NULL OR email = '' THEN 'Email is empty or null'
+             WHEN lower(email) IN ('n/a', 'none', 'null', '-', 'test') THEN 'Email is a placeholder value'
+             WHEN NOT regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\\.[a-zA-Z]{2,}')
+               THEN 'Email does not match valid format pattern'
+        END AS reason
+      FROM contacts)
+"""
+
+REFERENCE_SQL = {"validate_contact_emails": VALIDATE_CONTACT_EMAILS_SQL}

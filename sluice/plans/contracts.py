@@ -88,3 +88,18 @@ def wide_order_contracts(wide: DataFrame) -> DataFrame:
 def enforce_wide_order_contracts(spark: SparkSession, root: str) -> DataFrame:
     out, _ = publish(wide_order_contracts(read_table(spark, root, "wide_orders")), "wide_contracts", route_col="passed")
     return out
+
+
+# Reference SQL (DuckDB dialect, tables as views).
+CHECK_ORDER_REFERENCES_SQL = """
+SELECT order_id, len(v) = 0 AS passed, v AS violations FROM (
+  SELECT order_id, list_filter([
+      CASE WHEN customer_id IS NOT NULL AND customer_id NOT IN
+               (SELECT customer_id FROM customer_records WHERE customer_id IS NOT NULL) THEN 'customer_fk' END,
+      CASE WHEN product_id IS NOT NULL AND product_id NOT IN
+               (SELECT product_id FROM product_catalog WHERE product_id IS NOT NULL) THEN 'product_fk' END],
+      lambda x: x IS NOT NULL) AS v
+  FROM order_feed)
+"""
+
+REFERENCE_SQL = {"check_order_references": CHECK_ORDER_REFERENCES_SQL}

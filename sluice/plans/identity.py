@@ -44,3 +44,11 @@ def resolve_customer_identities(spark: SparkSession, root: str) -> DataFrame:
     comp = connected_components(edges, "customer_id", "email_key")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, "component").select("customer_id", F.col("component").alias("person_id"), "group_size")
+
+
+# Reference SQL (DuckDB dialect, tables as views).
+SPLIT_AUDIT_ROUND_ROBIN_SQL = """
+SELECT log_id, CAST((row_number() OVER (ORDER BY log_id) - 1) % 4 AS INTEGER) AS bucket FROM audit_trail
+"""
+
+REFERENCE_SQL = {"split_audit_round_robin": SPLIT_AUDIT_ROUND_ROBIN_SQL}

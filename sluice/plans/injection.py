@@ -197,3 +197,51 @@ def roundtrip_wide_orders(spark: SparkSession, root: str) -> DataFrame:
     return (o.agg(F.lit("order").alias("kind"), F.count(F.lit(1)).alias("entities"), F.count_if(o_match).alias("matching"))
             .unionByName(pj.agg(F.lit("part").alias("kind"), F.count(F.lit(1)).alias("entities"),
                                 F.count_if(p_match).alias("matching"))))
+
+
+# Reference SQL (DuckDB dialect, tables as views).  u(S) is the draw rule:
+# the first 15 hex digits of md5('42:S:' || key) as an integer, over 16^15.
+INJECT_EXACT_DUPLICATES_SQL = """
+SELECT o.* FROM orders o, range(CASE WHEN CAST(('0x' || substr(md5('42:dup:' || CAST(o_orderkey AS VARCHAR)), 1, 15))
+                                     AS BIGINT) / 1152921504606846976.0 < 0.1 THEN 2 ELSE 1 END)
+"""
+
+INJECT_ORPHANS_SQL = """
+SELECT o_orderkey,
+       CASE WHEN u < 0.3 THEN 900000000 + CAST(floor(v * 100000) AS BIGINT) ELSE o_custkey END AS o_custkey,
+       u < 0.3 AS orphaned
+FROM (SELECT o_orderkey, o_custkey,
+        CAST(('0x' || substr(md5('42:orphan:' || CAST(o_orderkey AS VARCHAR)), 1, 15)) AS BIGINT) / 1152921504606846976.0 AS u,
+        CAST(('0x' || substr(md5('42:orphan_value:' || CAST(o_orderkey AS VARCHAR)), 1, 15)) AS BIGINT) / 1152921504606846976.0 AS v
+      FROM orders)
+"""
+
+INJECT_NULLS_SQL = """
+SELECT c_custkey,
+  CASE WHEN CAST(('0x' || substr(md5('42:null_c_name:' || CAST(c_custkey AS VARCHAR)), 1, 15)) AS BIGINT)
+            / 1152921504606846976.0 >= 0.10 THEN c_name END AS c_name,
+  CASE WHEN CAST(('0x' || substr(md5('42:null_c_nationkey:' || CAST(c_custkey AS VARCHAR)), 1, 15)) AS BIGINT)
+            / 1152921504606846976.0 >= 0.15 THEN c_nationkey END AS c_nationkey,
+  CASE WHEN CAST(('0x' || substr(md5('42:null_c_acctbal:' || CAST(c_custkey AS VARCHAR)), 1, 15)) AS BIGINT)
+            / 1152921504606846976.0 >= 0.20 THEN c_acctbal END AS c_acctbal,
+  CASE WHEN CAST(('0x' || substr(md5('42:null_c_mktsegment:' || CAST(c_custkey AS VARCHAR)), 1, 15)) AS BIGINT)
+            / 1152921504606846976.0 >= 0.25 THEN c_mktsegment END AS c_mktsegment
+FROM customer
+"""
+
+INJECT_PADDED_KEYS_SQL = """
+SELECT o_orderkey,
+       CASE WHEN pad THEN lpad(CAST(o_custkey AS VARCHAR), 10, '0') ELSE CAST(o_custkey AS VARCHAR) END AS custkey_str,
+       coalesce(pad, false) AS padded
+FROM (SELECT o_orderkey, o_custkey,
+        CAST(('0x' || substr(md5('42:pad:' || CAST(o_orderkey AS VARCHAR)), 1, 15)) AS BIGINT) / 1152921504606846976.0 < 0.4
+        AND length(CAST(o_custkey AS VARCHAR)) < 10 AS pad
+      FROM orders)
+"""
+
+REFERENCE_SQL = {
+    "inject_exact_duplicates": INJECT_EXACT_DUPLICATES_SQL,
+    "inject_orphans": INJECT_ORPHANS_SQL,
+    "inject_nulls": INJECT_NULLS_SQL,
+    "inject_padded_keys": INJECT_PADDED_KEYS_SQL,
+}

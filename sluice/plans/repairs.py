@@ -154,3 +154,15 @@ def canonical_refs(df: DataFrame, col: str = "order_ref") -> DataFrame:
 def canonicalize_order_refs(spark: SparkSession, root: str) -> DataFrame:
     """Padded or plain digit strings to integer order ids; anything else rejected."""
     return canonical_refs(read_table(spark, root, "payment_strings", ["order_ref"]))
+
+
+# Reference SQL (DuckDB dialect, tables as views).
+CANONICALIZE_ORDER_REFS_SQL = """
+SELECT order_ref,
+       CASE WHEN regexp_full_match(order_ref, '[0-9]+') THEN TRY_CAST(order_ref AS BIGINT) END AS order_id,
+       CASE WHEN order_ref IS NULL OR (regexp_full_match(order_ref, '[0-9]+') AND TRY_CAST(order_ref AS BIGINT) IS NOT NULL)
+            THEN 'ok' ELSE 'rejected' END AS route
+FROM payment_strings
+"""
+
+REFERENCE_SQL = {"canonicalize_order_refs": CANONICALIZE_ORDER_REFS_SQL}
