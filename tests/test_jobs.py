@@ -173,3 +173,12 @@ def test_pseudonymized_hash(spark):
     assert got[1].email_hash == hashlib.sha256(b"test-salta@x.io").hexdigest()
     assert (got[1].last_initial, got[1].country, str(got[1].subscribed_month)) == ("S", "US", "2024-03-01")
     assert got[2].email_hash is None and got[2].last_initial is None
+
+
+def test_log_source_health_adds_up(spark, small):
+    rows = logs.log_source_health(spark, small).collect()
+    raw = read_table(spark, small, "log_lines")
+    assert sum(r.records for r in rows) == raw.count()
+    assert all(r.syslog + r.events + r.dead_letter == r.records for r in rows)
+    parsed = logs.parsed_syslog(raw).filter("route = 'parsed'").count()
+    assert sum(r.syslog for r in rows) == parsed
