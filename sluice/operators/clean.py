@@ -35,17 +35,28 @@ def int_or_zero(c: Column) -> Column:
 
 # --- casing and white space -----------------------------------------------------
 
-def normalize_case(df: DataFrame, title=(), lower=(), upper=()) -> DataFrame:
-    """Title-case, lower-case and upper-case the named columns."""
+def normalize_case(df: DataFrame, title=(), lower=(), upper=(), audit: bool = False) -> DataFrame:
+    """Title-case, lower-case and upper-case the named columns; with ``audit``, add
+    ``<col>_changed`` flags (NULL equals NULL)."""
     exprs = {c: T.title_case(F.col(c)) for c in title}
     exprs.update({c: F.lower(F.col(c)) for c in lower})
     exprs.update({c: F.upper(F.col(c)) for c in upper})
+    if audit:
+        df = df.withColumns({f"{c}_changed": ~e.eqNullSafe(F.col(c)) for c, e in exprs.items()})
     return df.withColumns(exprs)
 
 
-def normalize_whitespace(df: DataFrame, cols) -> DataFrame:
-    """Trim Unicode white space at both ends, then collapse inner tab/CR/LF runs to a space."""
-    return df.withColumns({c: T.collapse_breaks(T.trim_unicode(F.col(c))) for c in cols})
+def normalize_whitespace(df: DataFrame, cols, audit: bool = False) -> DataFrame:
+    """Trim Unicode white space at both ends, then collapse inner tab/CR/LF runs to a space;
+    with ``audit``, add ``bytes_trimmed``, the UTF-8 bytes removed over all the columns."""
+    exprs = {c: T.collapse_breaks(T.trim_unicode(F.col(c))) for c in cols}
+    if audit:
+        removed = [F.coalesce(F.octet_length(F.col(c)) - F.octet_length(e), F.lit(0)) for c, e in exprs.items()]
+        total = removed[0]
+        for r in removed[1:]:
+            total = total + r
+        df = df.withColumn("bytes_trimmed", total)
+    return df.withColumns(exprs)
 
 
 # Control characters removed from text; tab, LF and CR are left to white-space cleaning.

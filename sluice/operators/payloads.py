@@ -152,3 +152,55 @@ def csv_fields(c: Column) -> Column:
         return F.when(quoted, inner).otherwise(f)
 
     return F.transform(F.split(c, CSV_SPLIT, -1), unquote)
+
+
+def unarchive(df: DataFrame, col: str, fmt: str) -> DataFrame:
+    """One row per element of a packed payload: ``json_array``, ``json_map``, ``lines`` or ``csv``.
+
+    Adds ``position`` (from 0), ``key`` (json_map only) and ``item``.  A payload
+    that does not parse stays as one row with ``item`` NULL and ``_error`` set.
+    """
+    v = F.col(col)
+    if fmt == "json_array":
+        parsed = F.from_json(v, "array<string>")
+    elif fmt == "json_map":
+        m = F.from_json(v, "map<string,string>")
+        parsed = F.when(m.isNotNull(), F.arrays_zip(F.map_keys(m).alias("k"), F.map_values(m).alias("v")))
+    elif fmt == "lines":
+        parsed = F.split(v, "\n", -1)
+    elif fmt == "csv":
+        parsed = F.transform(F.split(v, "\n", -1), lambda line: F.to_json(csv_fields(line)))
+    else:
+        raise ValueError(f"unknown format {fmt!r}")
+    staged = df.withColumn("_items", parsed)
+    staged = staged.withColumn("_error", F.when(v.isNotNull() & F.col("_items").isNull(), F.lit(f"not {fmt}")))
+    out = staged.select("*", F.posexplode_outer("_items").alias("position", "_item"))
+    if fmt == "json_map":
+        out = out.withColumn("key", F.col("_item.k")).withColumn("item", F.col("_item.v"))
+    else:
+        out = out.withColumn("item", F.col("_item"))
+    return out.drop("_items", "_item")
+
+
+def extract_patterns(df: DataFrame, col: str, patterns: dict[str, str]) -> DataFrame:
+    """One row per match of each named regex, left to right: (pattern, match_index from 1, match)."""
+    found = F.array(*[F.struct(F.lit(name).alias("pattern"), F.regexp_extract_all(F.col(col), F.lit(rx), 0).alias("m"))
+                      for name, rx in patterns.items()])
+    per = df.select("*", F.explode(found).alias("_f"))
+    return per.select(*df.columns, F.col("_f.pattern").alias("pattern"),
+                      F.posexplode(F.col("_f.m")).alias("_pos", "match")).withColumn(
+        "match_index", F.col("_pos") + 1).drop("_pos")
+
+
+def normalize_timestamps(c: Column, grain: str | None = None) -> Column:
+    """Mixed epoch numbers (seconds, milliseconds, microseconds by digit count) and ISO-8601
+    text with an offset or 'Z', as UTC instants, optionally truncated to ``grain``."""
+    digits = c.rlike(r"^-?[0-9]{1,19}\z")
+    n = c.try_cast("bigint")
+    size = F.length(F.regexp_replace(c, "^-", ""))
+    epoch = (F.when(size <= 11, F.timestamp_seconds(n)).when(size <= 14, F.timestamp_millis(n))
+             .otherwise(F.timestamp_micros(n)))
+    iso = F.coalesce(F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")),
+                     F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX")))
+    ts = F.when(digits, epoch).otherwise(iso)
+    return F.date_trunc(grain, ts) if grain else ts

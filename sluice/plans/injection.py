@@ -245,3 +245,36 @@ REFERENCE_SQL = {
     "inject_nulls": INJECT_NULLS_SQL,
     "inject_padded_keys": INJECT_PADDED_KEYS_SQL,
 }
+
+
+def dirty_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The whole dirty dataset, derived from the clean tables by the injectors: one table per defect class."""
+    return {
+        "orders_exact_duplicates": inject_exact_duplicates(spark, root),
+        "orders_orphan_keys": inject_orphans(spark, root),
+        "orders_string_types": inject_string_types(spark, root),
+        "customers_nulls": inject_nulls(spark, root),
+        "customers_entity_duplicates": inject_entity_duplicates(spark, root),
+        "orders_date_formats": inject_date_formats(spark, root),
+        "customers_casing": inject_casing(spark, root),
+        "parts_whitespace": inject_whitespace(spark, root),
+        "customers_bad_emails": inject_bad_emails(spark, root),
+        "sales_out_of_range": inject_out_of_range(spark, root),
+        "parts_packed_lists": inject_delimited_lists(spark, root),
+        "customers_special_text": inject_special_text(spark, root),
+        "orders_denormalized": denormalize_orders(spark, root),
+        "orders_padded_keys": inject_padded_keys(spark, root),
+    }
+
+
+def build_dirty_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Write every dirty table to a fresh folder and report rows per table, counted during the write."""
+    from sluice.sources.sinks import publish
+    from sluice.sources.tables import new_run_dir
+
+    base = new_run_dir(spark, "dirty_dataset")
+    rows = []
+    for name, df in dirty_tables(spark, root).items():
+        _, m = publish(df, name, route_col=None, path=f"{base}/{name}", metrics={"rows": F.count(F.lit(1))})
+        rows.append((name, m["rows"]))
+    return spark.createDataFrame(rows, "table_name string, rows bigint")
