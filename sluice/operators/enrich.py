@@ -10,7 +10,7 @@ from sluice.sources.tables import broadcast_if_small
 
 
 def lookup(df: DataFrame, table: DataFrame, key: str, values: list[str], defaults: dict | None = None,
-           found: str = "found", max_broadcast_rows: int = 1_000_000) -> DataFrame:
+           found: str = "found", max_broadcast_rows: int = 100_000) -> DataFrame:
     """Left-join ``values`` from ``table`` by ``key`` with fallbacks; ``found`` says whether the key exists.
 
     The table is reduced to one row per key first (its smallest row), so a

@@ -93,13 +93,30 @@ def later_occurrence_flags(df: DataFrame, checks: dict[str, str], order_by) -> D
         first = (distinct_rows.filter(F.col(key).isNotNull())
                  .groupBy(key).agg(F.min("_ord").alias(f"_first_{flag}")))
         out = out.join(first, key, "left")
-    out = out.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    out = expand_copies(out, "_copies", "_copy")
     for flag, key in checks.items():
         is_first = (F.col("_ord") == F.col(f"_first_{flag}")) & (F.col("_copy") == 1)
         out = out.withColumn(flag, F.col(key).isNotNull() & ~F.coalesce(is_first, F.lit(False)))
     return out.select(*cols, *checks.keys())
 
 
+def expand_copies(df: DataFrame, count_col: str, index_col: str, chunk: int = 100_000) -> DataFrame:
+    """One row per copy (``index_col`` = 1..count) of each row.
+
+    Copies are generated in chunks of at most ``chunk``; rows with more copies
+    than that are first spread over tasks by (row, chunk), so a row repeated a
+    billion times is neither one huge array nor one task's work.
+    """
+    n = F.col(count_col)
+    small = df.filter(n <= chunk).withColumn(index_col, F.explode(F.sequence(F.lit(1), n.cast("int"))))
+    hot = df.filter(n > chunk).withColumn("_chunk", F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("int"))))
+    hot = hot.repartition(F.xxhash64(*df.columns, "_chunk"))
+    first = F.col("_chunk").cast("bigint") * chunk + 1
+    last = F.least(first + chunk - 1, n)
+    hot = hot.withColumn(index_col, F.explode(F.sequence(first, last))).drop("_chunk")
+    return small.unionByName(hot.withColumn(index_col, F.col(index_col).cast("int")))
+
+
 def connected_components(edges: DataFrame, node: str, link: str, max_rounds: int = 200) -> DataFrame:
     """Group ``node`` ids that share any ``link`` value, transitively.
 

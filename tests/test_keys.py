@@ -69,3 +69,13 @@ def test_connected_components_brute_force(spark):
         groups.setdefault(find(n), []).append(n)
     expected = {n: min(g) for g in groups.values() for n in g}
     assert got == expected
+
+
+def test_expand_copies_chunks_hot_rows(spark):
+    from sluice.operators.keys import expand_copies
+
+    df = spark.createDataFrame([("a", 3), ("b", 25), ("c", 1)], "k string, n long")
+    out = expand_copies(df, "n", "i", chunk=10).groupBy("k").agg(F.count("*").alias("c"), F.min("i").alias("lo"),
+                                                                  F.max("i").alias("hi"), F.count_distinct("i").alias("d"))
+    got = {r.k: (r.c, r.lo, r.hi, r.d) for r in out.collect()}
+    assert got == {"a": (3, 1, 3, 3), "b": (25, 1, 25, 25), "c": (1, 1, 1, 1)}
