@@ -22,16 +22,16 @@ SEED = 42
 
 
 def inject_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    return G.exact_duplicates(read_table(spark, root, "orders"), "o_orderkey", SEED, 0.1)
+    return G.exact_duplicates(read_table(spark, root, "orders", spread=True), "o_orderkey", SEED, 0.1)
 
 
 def inject_orphans(spark: SparkSession, root: str) -> DataFrame:
-    orders = read_table(spark, root, "orders", ["o_orderkey", "o_custkey"])
+    orders = read_table(spark, root, "orders", ["o_orderkey", "o_custkey"], spread=True)
     return G.orphan_keys(orders, "o_orderkey", "o_custkey", SEED, 0.3)
 
 
 def string_typed_orders(spark: SparkSession, root: str, with_choices: bool = False) -> DataFrame:
-    orders = read_table(spark, root, "orders", ["o_orderkey", "o_totalprice", "o_orderdate", "o_orderstatus"])
+    orders = read_table(spark, root, "orders", ["o_orderkey", "o_totalprice", "o_orderdate", "o_orderstatus"], spread=True)
     out = G.string_types(orders.withColumn("amount", F.col("o_totalprice")).withColumn("order_date", F.col("o_orderdate")),
                          "o_orderkey", "amount", "order_date", F.col("o_orderstatus") == "F", SEED, with_choices)
     return out.withColumnRenamed("_flag", "is_final")
@@ -43,32 +43,32 @@ def inject_string_types(spark: SparkSession, root: str) -> DataFrame:
 
 def inject_nulls(spark: SparkSession, root: str) -> DataFrame:
     rates = {"c_name": 0.10, "c_nationkey": 0.15, "c_acctbal": 0.20, "c_mktsegment": 0.25}
-    df = read_table(spark, root, "customer", ["c_custkey", *rates])
+    df = read_table(spark, root, "customer", ["c_custkey", *rates], spread=True)
     return G.nulls(df, "c_custkey", rates, SEED)
 
 
 def inject_entity_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    df = read_table(spark, root, "customer", ["c_custkey", "c_name", "c_nationkey", "c_acctbal", "c_mktsegment"])
+    df = read_table(spark, root, "customer", ["c_custkey", "c_name", "c_nationkey", "c_acctbal", "c_mktsegment"], spread=True)
     return G.entity_duplicates(df, "c_custkey", SEED, 0.5, 3)
 
 
 def inject_date_formats(spark: SparkSession, root: str) -> DataFrame:
-    df = read_table(spark, root, "orders", ["o_orderkey", "o_orderdate"]).withColumn("order_date", F.col("o_orderdate"))
+    df = read_table(spark, root, "orders", ["o_orderkey", "o_orderdate"], spread=True).withColumn("order_date", F.col("o_orderdate"))
     return G.date_spellings(df, "o_orderkey", "order_date", seed=SEED).select("o_orderkey", "order_date", "format_index")
 
 
 def inject_casing(spark: SparkSession, root: str) -> DataFrame:
-    df = read_table(spark, root, "customer", ["c_custkey", "c_name", "c_mktsegment"])
+    df = read_table(spark, root, "customer", ["c_custkey", "c_name", "c_mktsegment"], spread=True)
     return G.casing(df, "c_custkey", ["c_name", "c_mktsegment"], SEED)
 
 
 def inject_whitespace(spark: SparkSession, root: str) -> DataFrame:
-    df = read_table(spark, root, "part", ["p_partkey", "p_name", "p_brand", "p_type"])
+    df = read_table(spark, root, "part", ["p_partkey", "p_name", "p_brand", "p_type"], spread=True)
     return G.whitespace(df, "p_partkey", ["p_name", "p_brand", "p_type"], SEED, 0.4)
 
 
 def inject_bad_emails(spark: SparkSession, root: str) -> DataFrame:
-    df = read_table(spark, root, "customer", ["c_custkey", "c_name"])
+    df = read_table(spark, root, "customer", ["c_custkey", "c_name"], spread=True)
     base = F.concat(F.regexp_replace(F.lower("c_name"), "[^a-z0-9]", ""), F.lit("@example.test"))
     return G.bad_emails(df, "c_custkey", base, SEED, 0.3).select("c_custkey", "email", "kind")
 
@@ -97,7 +97,7 @@ def sales_from_lineitems(lineitem: DataFrame, as_of_date: str = "2002-01-01", se
 def inject_out_of_range(spark: SparkSession, root: str) -> DataFrame:
     cols = ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_quantity", "l_extendedprice", "l_discount",
             "l_shipdate"]
-    return sales_from_lineitems(read_table(spark, root, "lineitem", cols))
+    return sales_from_lineitems(read_table(spark, root, "lineitem", cols, spread=True))
 
 
 def lineitem_sales_triage_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -105,23 +105,23 @@ def lineitem_sales_triage_counts(spark: SparkSession, root: str) -> DataFrame:
     as_of_date = "2002-01-01"
     cols = ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_quantity", "l_extendedprice", "l_discount",
             "l_shipdate"]
-    sales = sales_from_lineitems(read_table(spark, root, "lineitem", cols), as_of_date)
+    sales = sales_from_lineitems(read_table(spark, root, "lineitem", cols, spread=True), as_of_date)
     graded = triaged_sales(sales, f"{as_of_date} 00:00:00", as_of_date, id_col="l_orderkey")
     return graded.groupBy("route", "severity").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def inject_delimited_lists(spark: SparkSession, root: str) -> DataFrame:
-    df = read_table(spark, root, "part", ["p_partkey", "p_name", "p_type"])
+    df = read_table(spark, root, "part", ["p_partkey", "p_name", "p_type"], spread=True)
     return G.delimited_lists(df, "p_partkey", "p_name", "p_type", SEED).select("p_partkey", "tags", "categories", "related_ids")
 
 
 def inject_special_text(spark: SparkSession, root: str) -> DataFrame:
-    df = read_table(spark, root, "customer", ["c_custkey", "c_name"])
+    df = read_table(spark, root, "customer", ["c_custkey", "c_name"], spread=True)
     return G.special_text(df, "c_custkey", "c_name", SEED, 0.3)
 
 
 def inject_padded_keys(spark: SparkSession, root: str) -> DataFrame:
-    df = read_table(spark, root, "orders", ["o_orderkey", "o_custkey"])
+    df = read_table(spark, root, "orders", ["o_orderkey", "o_custkey"], spread=True)
     return G.padded_keys(df, "o_orderkey", "o_custkey", "custkey_str", SEED, 0.4, 10).select("o_orderkey", "custkey_str", "padded")
 
 

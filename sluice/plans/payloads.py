@@ -24,7 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def clean_web_pages(spark: SparkSession, root: str) -> DataFrame:
     """Plain text, title, title slug and URL parts of each raw page."""
-    df = read_table(spark, root, "pages")
+    df = read_table(spark, root, "pages", spread=True)
     title = X.html_title(F.col("html"))
     return df.select("page_id", X.html_text(F.col("html")).alias("text"), title.alias("title"),
                      X.slug(title).alias("slug"), *X.url_parts(F.col("url")))
@@ -32,7 +32,7 @@ def clean_web_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def flatten_event_props(spark: SparkSession, root: str) -> DataFrame:
     """One row per JSON leaf of each event's properties, with path, type and value."""
-    return X.flatten_json(read_table(spark, root, "events", ["event_id", "props"]), "event_id", "props")
+    return X.flatten_json(read_table(spark, root, "events", ["event_id", "props"], spread=True), "event_id", "props")
 
 
 def infer_json_contract(leaves: DataFrame, documents: int, required_share: float = 0.9,
@@ -91,7 +91,7 @@ def validate_event_props(spark: SparkSession, root: str, bounds: dict | None = N
     misses a required path, holds a path with another type, or breaks a
     caller-given numeric bound.  NULL properties pass.
     """
-    events = read_table(spark, root, "events", ["event_id", "props"])
+    events = read_table(spark, root, "events", ["event_id", "props"], spread=True)
     documents = events.filter(F.try_parse_json("props").isNotNull()).count()
     contract = infer_json_contract(X.flatten_json(events, "event_id", "props"), documents)
     return validated_json(events, "event_id", "props", contract, bounds)
@@ -116,7 +116,7 @@ def converted_payloads(df: DataFrame, id_col: str = "line_id", col: str = "value
 
 
 def convert_windows_events_to_json(spark: SparkSession, root: str) -> DataFrame:
-    return converted_payloads(read_table(spark, root, "log_lines", ["line_id", "value"]))
+    return converted_payloads(read_table(spark, root, "log_lines", ["line_id", "value"], spread=True))
 
 
 def pseudonymized(df: DataFrame, salt: str = "test-salt") -> DataFrame:

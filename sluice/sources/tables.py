@@ -18,15 +18,29 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns=None, where: Column | None = None,
-               schema=None) -> DataFrame:
-    """Projected scan of one table; ``where`` and ``columns`` reach the Parquet reader."""
+               schema=None, spread: bool = False) -> DataFrame:
+    """Projected scan of one table; ``where`` and ``columns`` reach the Parquet reader.
+
+    ``spread`` is for CPU-heavy per-row jobs: see ``spread_small_input``.
+    """
     reader = spark.read.schema(schema) if schema is not None else spark.read
     df = reader.parquet(table_path(root, name))
     if where is not None:
         df = df.filter(where)
     if columns:
         df = df.select(*columns)
-    return df
+    return spread_small_input(df) if spread else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin an input that scans as fewer partitions than the cluster has cores.
+
+    CPU-bound per-row work (hashing, regex and XML parsing, rendering) would
+    otherwise run on a handful of tasks; a large input already has many
+    splits and passes through without an extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def shared_root(spark: SparkSession) -> str:
