@@ -246,3 +246,19 @@ FROM (SELECT contact_id, email,
 """
 
 REFERENCE_SQL = {"validate_contact_emails": VALIDATE_CONTACT_EMAILS_SQL}
+
+DEDUPE_CUSTOMERS_SQL = """
+SELECT row_id, customer_id, first_name, last_name, email, phone, created_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, lower(email) ORDER BY created_at ASC NULLS LAST, row_id) AS rn
+  FROM customer_records) WHERE rn = 1
+"""
+
+NORMALIZE_WIDE_ORDERS_SQL = """
+SELECT 'customer' AS kind, customer_id AS entity_id, min(id) AS source_id,
+       count(DISTINCT customer_email) > 1 AS conflict FROM wide_orders GROUP BY customer_id
+UNION ALL SELECT 'product', product_id, min(id), false FROM wide_orders GROUP BY product_id
+UNION ALL SELECT 'order', order_id, min(id), count(DISTINCT customer_id) > 1 FROM wide_orders GROUP BY order_id
+UNION ALL SELECT 'line', id, id, false FROM wide_orders
+"""
+
+REFERENCE_SQL.update({"dedupe_customers": DEDUPE_CUSTOMERS_SQL, "normalize_wide_orders": NORMALIZE_WIDE_ORDERS_SQL})

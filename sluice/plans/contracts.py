@@ -103,3 +103,38 @@ SELECT order_id, len(v) = 0 AS passed, v AS violations FROM (
 """
 
 REFERENCE_SQL = {"check_order_references": CHECK_ORDER_REFERENCES_SQL}
+
+CHECK_CUSTOMER_UNIQUENESS_SQL = """
+WITH numbered AS (SELECT *, row_number() OVER () AS rid FROM customer_records),
+ranked AS (
+  SELECT row_id, customer_id, email,
+         row_number() OVER (PARTITION BY customer_id ORDER BY created_at NULLS LAST, row_id, rid) AS rn_id,
+         row_number() OVER (PARTITION BY email ORDER BY created_at NULLS LAST, row_id, rid) AS rn_email
+  FROM numbered)
+SELECT row_id, customer_id, email, len(v) = 0 AS passed, v AS violations FROM (
+  SELECT row_id, customer_id, email,
+         list_filter([CASE WHEN rn_id > 1 THEN 'duplicate_customer_id' END,
+                      CASE WHEN email IS NOT NULL AND rn_email > 1 THEN 'duplicate_email' END],
+                     lambda x: x IS NOT NULL) AS v
+  FROM ranked)
+"""
+
+CHECK_SALE_COLUMNS_SQL = """
+SELECT sale_id, len(v) = 0 AS passed, v AS violations FROM (
+  SELECT sale_id, list_filter([
+      CASE WHEN sale_id IS NULL THEN 'sale_id_not_null' END,
+      CASE WHEN product_name IS NULL THEN 'product_name_not_null' END,
+      CASE WHEN length(product_name) > 200 THEN 'product_name_length' END,
+      CASE WHEN unit_price IS NULL THEN 'unit_price_not_null' END,
+      CASE WHEN unit_price < 0 THEN 'unit_price_min' END,
+      CASE WHEN quantity IS NULL THEN 'quantity_not_null' END,
+      CASE WHEN quantity <= 0 THEN 'quantity_min' END,
+      CASE WHEN discount_percent < 0 OR discount_percent > 100 THEN 'discount_range' END,
+      CASE WHEN sale_date IS NULL THEN 'sale_date_not_null' END,
+      CASE WHEN sale_date > DATE '2025-07-01' THEN 'sale_date_max' END,
+      CASE WHEN customer_age < 1 OR customer_age > 120 THEN 'customer_age_range' END,
+      CASE WHEN rating < 1 OR rating > 5 THEN 'rating_range' END], lambda x: x IS NOT NULL) AS v
+  FROM sale_records)
+"""
+
+REFERENCE_SQL.update({"check_customer_uniqueness": CHECK_CUSTOMER_UNIQUENESS_SQL, "check_sale_columns": CHECK_SALE_COLUMNS_SQL})

@@ -147,3 +147,14 @@ def read_log_files(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_dir(spark, "log_files")
     write_logs(read_table(spark, root, "log_lines", ["line_id", "source", "value"]), path)
     return read_logs(spark, path)
+
+
+# Reference SQL (DuckDB dialect, tables as views).
+
+UPSERT_CUSTOMERS_SQL = """
+SELECT customer_id, row_id, first_name, last_name, email, phone, created_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY created_at DESC NULLS LAST, row_id DESC) AS rn
+  FROM customer_records) WHERE rn = 1
+"""
+
+REFERENCE_SQL = {"upsert_customers": UPSERT_CUSTOMERS_SQL}

@@ -15,7 +15,7 @@ from sluice.functions.dates import ALL_DATE_FORMATS, matching_formats
 from sluice.functions.text import digits_int
 from sluice.operators import diagnose as D
 from sluice.plans import AS_OF_DATE
-from sluice.sources.schemas import RAW_TABLES
+from sluice.sources.schemas import RAW_TABLE_DDL, RAW_TABLES
 from sluice.sources.tables import broadcast_if_small, read_table
 
 
@@ -318,3 +318,11 @@ REFERENCE_SQL = {
     "payment_order_join": PAYMENT_ORDER_JOIN_SQL,
     "padded_order_ref_count": PADDED_ORDER_REF_COUNT_SQL,
 }
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c.split()[0]}' AS column_name, count(*) AS rows, "
+    f"count(*) FILTER (WHERE \"{c.split()[0]}\" IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE \"{c.split()[0]}\" IS NULL) / count(*) AS null_share FROM {t}"
+    for t, ddl in RAW_TABLE_DDL.items() for c in ddl.split(", "))
+
+REFERENCE_SQL.update({"null_profile": NULL_PROFILE_SQL})

@@ -63,3 +63,24 @@ LEFT JOIN (SELECT product_id, min(product_name) AS product_name,
 """
 
 REFERENCE_SQL = {"enrich_orders_with_products": ENRICH_ORDERS_WITH_PRODUCTS_SQL}
+
+ATTACH_ORDERS_TO_CUSTOMERS_SQL = """
+SELECT c.customer_id, coalesce(o.orders, []) AS orders, CAST(len(coalesce(o.orders, [])) AS BIGINT) AS n_orders
+FROM (SELECT DISTINCT customer_id FROM customer_records WHERE customer_id IS NOT NULL) c
+LEFT JOIN (
+  SELECT customer_id,
+         list({'order_id': order_id, 'product_id': product_id, 'quantity': quantity, 'order_date': order_date}
+              ORDER BY order_date NULLS LAST, order_id) AS orders
+  FROM order_feed WHERE customer_id IS NOT NULL GROUP BY customer_id) o USING (customer_id)
+"""
+
+GROUP_AUDIT_BY_SESSION_SQL = """
+SELECT session_id, min(user_id) AS user_id, count(*) AS n_events,
+       count(*) FILTER (WHERE status IS DISTINCT FROM 'success') AS n_failures,
+       min(created_at) AS first_at, max(created_at) AS last_at,
+       list({'log_id': log_id, 'action_type': action_type, 'status': status, 'created_at': created_at}
+            ORDER BY created_at, log_id) AS events
+FROM audit_trail WHERE session_id IS NOT NULL GROUP BY session_id
+"""
+
+REFERENCE_SQL.update({"attach_orders_to_customers": ATTACH_ORDERS_TO_CUSTOMERS_SQL, "group_audit_by_session": GROUP_AUDIT_BY_SESSION_SQL})

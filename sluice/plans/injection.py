@@ -278,3 +278,33 @@ def build_dirty_dataset(spark: SparkSession, root: str) -> DataFrame:
         _, m = publish(df, name, route_col=None, path=f"{base}/{name}", metrics={"rows": F.count(F.lit(1))})
         rows.append((name, m["rows"]))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+INJECT_ENTITY_DUPLICATES_SQL = """
+SELECT 4 * c_custkey + r.j AS row_id, c_custkey, c_name, c_nationkey, c_acctbal, c_mktsegment
+FROM (SELECT *, CASE WHEN u1 < 0.5 THEN 1 + CAST(floor(u2 * 3) AS BIGINT) ELSE 0 END AS k
+      FROM (SELECT *,
+              CAST(('0x' || substr(md5('42:edup:' || CAST(c_custkey AS VARCHAR)), 1, 15)) AS BIGINT) / 1152921504606846976.0 AS u1,
+              CAST(('0x' || substr(md5('42:edup_n:' || CAST(c_custkey AS VARCHAR)), 1, 15)) AS BIGINT) / 1152921504606846976.0 AS u2
+            FROM customer)) t, range(t.k + 1) AS r(j)
+"""
+
+INJECT_BAD_EMAILS_SQL = """
+WITH b AS (
+  SELECT c_custkey, regexp_replace(lower(c_name), '[^a-z0-9]', '', 'g') || '@example.test' AS base,
+         CAST(('0x' || substr(md5('42:email:' || CAST(c_custkey AS VARCHAR)), 1, 15)) AS BIGINT) / 1152921504606846976.0 AS u,
+         CAST(floor(CAST(('0x' || substr(md5('42:email_kind:' || CAST(c_custkey AS VARCHAR)), 1, 15)) AS BIGINT)
+                    / 1152921504606846976.0 * 14) AS INTEGER) AS k
+  FROM customer),
+p AS (SELECT c_custkey, base, split_part(base, '@', 1) AS loc, split_part(base, '@', 2) AS dom,
+             CASE WHEN u < 0.3 THEN k END AS kind FROM b)
+SELECT c_custkey,
+  CASE kind WHEN 0 THEN '' WHEN 1 THEN 'n/a' WHEN 2 THEN replace(base, '@', '') WHEN 3 THEN replace(base, '@', '@@')
+    WHEN 4 THEN '@' || dom WHEN 5 THEN loc || '@' || replace(dom, '.', '') WHEN 6 THEN base || '.'
+    WHEN 7 THEN '.' || base WHEN 8 THEN loc || '@.' || dom WHEN 9 THEN loc || ' @' || dom
+    WHEN 10 THEN regexp_replace(base, '\\.test$', '') WHEN 11 THEN base || chr(10) WHEN 12 THEN ' ' || base || ' '
+    WHEN 13 THEN '555-0100' ELSE base END AS email,
+  kind
+FROM p
+"""
+
+REFERENCE_SQL.update({"inject_entity_duplicates": INJECT_ENTITY_DUPLICATES_SQL, "inject_bad_emails": INJECT_BAD_EMAILS_SQL})

@@ -166,3 +166,25 @@ FROM payment_strings
 """
 
 REFERENCE_SQL = {"canonicalize_order_refs": CANONICALIZE_ORDER_REFS_SQL}
+
+REPAIR_ORDER_REFERENCES_SQL = """
+WITH f AS (
+  SELECT order_id, customer_id, product_id,
+         customer_id IS NOT NULL AND customer_id NOT IN
+           (SELECT customer_id FROM customer_records WHERE customer_id IS NOT NULL) AS cb,
+         product_id IS NOT NULL AND product_id NOT IN
+           (SELECT product_id FROM product_catalog WHERE product_id IS NOT NULL) AS pb
+  FROM order_feed),
+b AS (SELECT *, list_filter([CASE WHEN cb THEN 'customer_id' END, CASE WHEN pb THEN 'product_id' END],
+                            lambda x: x IS NOT NULL) AS broken FROM f)
+SELECT order_id, 'quarantine' AS policy, customer_id, product_id,
+       CASE WHEN cb OR pb THEN 'quarantine' ELSE 'clean' END AS route, broken FROM b
+UNION ALL
+SELECT order_id, 'null', CASE WHEN cb THEN NULL ELSE customer_id END, CASE WHEN pb THEN NULL ELSE product_id END,
+       'clean', broken FROM b
+UNION ALL
+SELECT order_id, 'placeholder', CASE WHEN cb THEN 0 ELSE customer_id END, CASE WHEN pb THEN 0 ELSE product_id END,
+       'clean', broken FROM b
+"""
+
+REFERENCE_SQL.update({"repair_order_references": REPAIR_ORDER_REFERENCES_SQL})
