@@ -46,8 +46,9 @@ def pick(values, index: Column) -> Column:
 
 
 def composite_key(*cols: Column) -> Column:
-    """Row key made of several columns, joined with ':' in decimal/text form."""
-    return F.concat_ws(":", *[c.cast("string") for c in cols])
+    """Row key made of several columns, joined with ':' in decimal/text form; a NULL field is
+    empty, so every field keeps its position."""
+    return F.concat_ws(":", *[F.coalesce(c.cast("string"), F.lit("")) for c in cols])
 
 
 def with_draws(df, seed, key: Column, salts: dict[str, str], n: dict[str, int] | None = None):

@@ -82,7 +82,7 @@ def lineitem_key() -> F.Column:
 def sales_from_lineitems(lineitem: DataFrame, as_of_date: str = "2002-01-01", seed=SEED, rate: float = 0.2) -> DataFrame:
     """Derive one sale per line item and give a share of them one rule violation."""
     k = lineitem_key()
-    price = F.round((F.col("l_extendedprice") / F.col("l_quantity")).cast("decimal(38,10)"), 2).cast("decimal(10,2)")
+    price = F.round(F.try_divide(F.col("l_extendedprice"), F.col("l_quantity")).cast("decimal(38,10)"), 2).cast("decimal(10,2)")
     sales = lineitem.select(
         "l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", F.to_date("l_shipdate").alias("ship_date"),
         price.alias("unit_price"), F.col("l_quantity").cast("int").alias("quantity"),
@@ -308,3 +308,71 @@ FROM p
 """
 
 REFERENCE_SQL.update({"inject_entity_duplicates": INJECT_ENTITY_DUPLICATES_SQL, "inject_bad_emails": INJECT_BAD_EMAILS_SQL})
+
+# A row's sale key and draws, shared by the sales reference queries below.
+_SALES_DRAWS_SQL = """
+WITH k AS (
+  SELECT *, coalesce(CAST(l_orderkey AS VARCHAR), '') || ':' || coalesce(CAST(l_linenumber AS VARCHAR), '') || ':'
+            || coalesce(CAST(l_partkey AS VARCHAR), '') || ':' || coalesce(CAST(l_suppkey AS VARCHAR), '') || ':'
+            || coalesce(strftime(CAST(l_shipdate AS DATE), '%Y-%m-%d'), '') AS key
+  FROM lineitem),
+u AS (
+  SELECT *,
+    CAST(('0x' || substr(md5('42:age:' || key), 1, 15)) AS BIGINT) / 1152921504606846976.0 AS u_age,
+    CAST(('0x' || substr(md5('42:rating:' || key), 1, 15)) AS BIGINT) / 1152921504606846976.0 AS u_rating,
+    CAST(('0x' || substr(md5('42:bad:' || key), 1, 15)) AS BIGINT) / 1152921504606846976.0 AS u_bad,
+    CAST(('0x' || substr(md5('42:rule:' || key), 1, 15)) AS BIGINT) / 1152921504606846976.0 AS u_rule,
+    CAST(('0x' || substr(md5('42:value:' || key), 1, 15)) AS BIGINT) / 1152921504606846976.0 AS v
+  FROM k),
+s AS (
+  SELECT *, CASE WHEN u_bad < 0.2 THEN CAST(floor(u_rule * 6) AS INTEGER) END AS violation,
+         CAST(round(CAST(l_extendedprice / l_quantity AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS price0,
+         CAST(round(CAST(l_discount * 100 AS DECIMAL(38,10)), 2) AS DECIMAL(5,2)) AS discount0,
+         CAST(l_shipdate AS DATE) AS ship_date
+  FROM u),
+sales AS (
+  SELECT l_orderkey, l_linenumber, l_partkey, l_suppkey, ship_date,
+    CASE WHEN violation = 0 THEN -price0 ELSE price0 END AS unit_price,
+    CASE WHEN violation = 1 THEN -CAST(l_quantity AS INTEGER) ELSE CAST(l_quantity AS INTEGER) END AS quantity,
+    CASE WHEN violation = 2 THEN CAST(101 + floor(v * 400) AS DECIMAL(5,2)) ELSE discount0 END AS discount_percent,
+    CASE WHEN violation = 3 THEN CAST(DATE '2002-01-01' + CAST(1 + floor(v * 365) AS INTEGER) AS DATE)
+         ELSE ship_date END AS sale_date,
+    CASE WHEN violation = 4 THEN [-5, 0, 150, 999][CAST(floor(v * 4) AS INTEGER) + 1]
+         ELSE CAST(18 + floor(u_age * 70) AS INTEGER) END AS customer_age,
+    CASE WHEN violation = 5 THEN CAST([-1, 0, 6, 10][CAST(floor(v * 4) AS INTEGER) + 1] AS DECIMAL(3,1))
+         ELSE CAST((10 + floor(u_rating * 41)) / 10 AS DECIMAL(3,1)) END AS rating,
+    violation
+  FROM s)
+"""
+
+INJECT_OUT_OF_RANGE_SQL = _SALES_DRAWS_SQL + "SELECT * FROM sales"
+
+LINEITEM_SALES_TRIAGE_COUNTS_SQL = _SALES_DRAWS_SQL + """
+, graded AS (
+  SELECT CAST(coalesce(unit_price < 0, false) AS INTEGER) + CAST(coalesce(quantity < 0, false) AS INTEGER)
+       + CAST(coalesce(discount_percent > 100, false) AS INTEGER) + CAST(coalesce(sale_date > DATE '2002-01-01', false) AS INTEGER)
+       + CAST(coalesce(customer_age < 1 OR customer_age > 120, false) AS INTEGER)
+       + CAST(coalesce(rating < 1 OR rating > 5, false) AS INTEGER) AS n
+  FROM sales)
+SELECT CASE WHEN n = 0 THEN 'clean' WHEN n >= 4 THEN 'high_priority' ELSE 'review' END AS route,
+       CASE WHEN n = 0 THEN 'none' WHEN n = 1 THEN 'low' WHEN n <= 3 THEN 'medium' ELSE 'high' END AS severity,
+       count(*) AS rows
+FROM graded GROUP BY 1, 2
+"""
+
+INJECT_DATE_FORMATS_SQL = """
+SELECT o_orderkey,
+  CASE i WHEN 0 THEN strftime(d, '%Y-%m-%d') WHEN 1 THEN strftime(d, '%m/%d/%Y') WHEN 2 THEN strftime(d, '%d-%m-%Y')
+    WHEN 3 THEN strftime(d, '%B %d, %Y') WHEN 4 THEN strftime(d, '%Y%m%d') WHEN 5 THEN strftime(d, '%d/%m/%Y')
+    WHEN 6 THEN strftime(d, '%Y/%m/%d') WHEN 7 THEN strftime(d, '%m-%d-%Y') WHEN 8 THEN strftime(d, '%b %d, %Y')
+    WHEN 9 THEN strftime(d, '%d %B %Y') ELSE strftime(d, '%d.%m.%Y') END AS order_date,
+  i AS format_index
+FROM (SELECT o_orderkey, CAST(o_orderdate AS DATE) AS d,
+        CAST(floor(CAST(('0x' || substr(md5('42:date_fmt:' || CAST(o_orderkey AS VARCHAR)), 1, 15)) AS BIGINT)
+                   / 1152921504606846976.0 * 11) AS INTEGER) AS i
+      FROM orders)
+"""
+
+REFERENCE_SQL.update({"inject_out_of_range": INJECT_OUT_OF_RANGE_SQL,
+                      "lineitem_sales_triage_counts": LINEITEM_SALES_TRIAGE_COUNTS_SQL,
+                      "inject_date_formats": INJECT_DATE_FORMATS_SQL})
