@@ -76,13 +76,13 @@ def wide_order_contracts(wide: DataFrame) -> DataFrame:
                      .alias("own_fail"),
                      (F.coalesce("order_ok", F.lit(False)) & F.coalesce("prod_ok", F.lit(False))).alias("parent_ok")))
 
-    def verdict(df, kind, has_parent=True):
+    def outcome(df, kind, has_parent=True):
         parent = F.col("parent_ok") if has_parent else F.lit(True)
         reason = F.when(F.col("own_fail"), "own").when(~parent, "parent_rejected")
         return df.select(F.lit(kind).alias("kind"), "entity_id", reason.isNull().alias("passed"), reason.alias("reason"))
 
-    return (verdict(cust, "customer", False).unionByName(verdict(prod, "product", False))
-            .unionByName(verdict(orders, "order")).unionByName(verdict(lines, "line")))
+    return (outcome(cust, "customer", False).unionByName(outcome(prod, "product", False))
+            .unionByName(outcome(orders, "order")).unionByName(outcome(lines, "line")))
 
 
 def enforce_wide_order_contracts(spark: SparkSession, root: str) -> DataFrame:
