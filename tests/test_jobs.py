@@ -131,6 +131,7 @@ def test_render_then_parse(spark, small):
 
 
 def test_syslog_priority_decoding(spark):
+    # Made-up log lines, including a bad time, junk and a two-line record.
     df = spark.createDataFrame([(1, "<135>2024-01-01T00:00:00Z h NETWORK-DEVICE: %PORT-4-ERRORS: x (errors=3)"),
                                 (2, "<134>2024-01-01T00:00:00Z h cloudmgrd[77]: msg"),
                                 (3, "<134>2024-13-01T00:00:00Z h t: bad time"), (4, "not syslog"),
@@ -142,6 +143,7 @@ def test_syslog_priority_decoding(spark):
 
 
 def test_ip_extraction(spark):
+    # Made-up text with valid, out-of-range and over-long dotted numbers.
     df = spark.createDataFrame([(1, "a 10.0.0.1 b 256.1.1.1 c 1.2.3.4.5 d 01.002.3.4"), (2, "none")], "line_id long, value string")
     got = [r.ip for r in df.select(F.explode(ipv4_matches(F.col("value"))).alias("ip")).collect()]
     assert got == ["10.0.0.1", "01.002.3.4"]
@@ -166,6 +168,7 @@ def test_log_files_round_trip(spark, small):
 
 
 def test_pseudonymized_hash(spark):
+    # A made-up contact with a padded, mixed-case address.
     df = spark.createDataFrame([(1, " A@X.io ", "  smith", " us ", "2024-03-15 10:00:00"), (2, " ", None, None, None)],
                                "contact_id long, email string, last_name string, country string, subscribed_at string")
     df = df.withColumn("subscribed_at", F.col("subscribed_at").cast("timestamp_ntz"))
