@@ -16,6 +16,7 @@ from sluice.operators import logs as L
 from sluice.operators import payloads as X
 from sluice.operators.payloads import json_leaves
 from sluice.plans.cleaning import contact_case_exprs
+from sluice.sources.sinks import publish
 from sluice.sources.tables import read_table
 
 # Python helpers here run inside tasks; ship them by value so workers need no install.
@@ -132,8 +133,10 @@ def pseudonymized(df: DataFrame, salt: str = "test-salt") -> DataFrame:
 
 
 def pseudonymize_contacts(spark: SparkSession, root: str) -> DataFrame:
-    return pseudonymized(read_table(spark, root, "contacts",
-                                    ["contact_id", "email", "last_name", "country", "subscribed_at"]))
+    """Write only the pseudonymized table; raw names and emails are never selected into it."""
+    out = pseudonymized(read_table(spark, root, "contacts", ["contact_id", "email", "last_name", "country", "subscribed_at"]))
+    written, _ = publish(out, "contacts_pseudonymized", route_col=None)
+    return written
 
 
 DIFF_COLUMNS = ["first_name", "last_name", "email", "company", "country"]

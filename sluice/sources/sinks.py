@@ -87,3 +87,13 @@ def upsert_snapshot(snapshot: DataFrame | None, updates: DataFrame, keys: list[s
 
 def count_rows(df: DataFrame) -> int:
     return df.select(F.count(F.lit(1))).first()[0]
+
+
+def write_lines(df: DataFrame, col: str, path: str, blank_line_after: bool = False,
+                compression: str | None = None) -> None:
+    """Write one text record per row; with ``blank_line_after`` each record is followed by an empty line."""
+    value = F.concat(F.col(col), F.lit("\n")) if blank_line_after else F.col(col)
+    writer = df.select(value.alias("value")).write.mode("overwrite").option("lineSep", "\n")
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.text(path)
