@@ -91,14 +91,16 @@ def run_cleaning(spark: SparkSession, root: str, base: str) -> list[tuple]:
     scanned twice for the report.
     """
     raw_dir = f"{base}/raw"
-    raw = {}
+    raw, source_rows = {}, {}
     for name in sorted(set(CLEANING_INPUTS.values())):
         schema = declared_schema(name)
         src = spark.read.schema(schema).parquet(table_path(root, name))
-        raw[name], _ = publish(src, f"raw_{name}", route_col=None, path=f"{raw_dir}/{name}")
+        raw[name], m = publish(src, f"raw_{name}", route_col=None, path=f"{raw_dir}/{name}",
+                               metrics={"rows": F.count(F.lit(1))})
+        source_rows[name] = m["rows"]
     rows = []
     for job, (out, route_col, clean_routes, rejected_routes) in _cleaning_outputs(raw).items():
-        source = raw[CLEANING_INPUTS[job]].count()
+        source = source_rows[CLEANING_INPUTS[job]]
         metrics = {"all": F.count(F.lit(1))}
         if route_col:
             metrics["clean"] = F.count_if(F.col(route_col).isin(*clean_routes))
