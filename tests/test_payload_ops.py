@@ -43,3 +43,16 @@ def test_audit_options(spark):
     assert c.n == "John" and c.n_changed is True
     w = normalize_whitespace(df, ["w"], audit=True).first()
     assert w.w == "a" and w.bytes_trimmed == 2
+
+
+def test_protect_columns_policies(spark):
+    from sluice.operators.privacy import decrypt_column, protect_columns
+
+    # A made-up contact; the key is a test value.
+    key = "0123456789abcdef"
+    df = spark.createDataFrame([(1, "Ann", " A@X.io ", "smith", "2024-03-15")], "id int, first string, email string, last string, d string")
+    out = protect_columns(df, {"first": ("drop", None), "email": ("encrypt", key), "last": ("initial", None),
+                               "d": ("month", None)})
+    r = out.first()
+    assert out.columns == ["id", "email", "last", "d"] and r.last == "S" and str(r.d) == "2024-03-01"
+    assert out.select(decrypt_column(F.col("email"), key).alias("e")).first().e == " A@X.io "
