@@ -224,9 +224,11 @@ def wide_order_summary(df: DataFrame) -> DataFrame:
 
 def normalize_wide_orders(spark: SparkSession, root: str) -> DataFrame:
     """Write the four entity tables and return the per-entity summary with conflict flags."""
+    from sluice.sources.sinks import run_concurrently
+
     wide = read_table(spark, root, "wide_orders")
-    for name, table in wide_order_entities(wide).items():
-        publish(table, f"wide_{name}", route_col=None)
+    run_concurrently({name: (lambda n=name, t=table: publish(t, f"wide_{n}", route_col=None))
+                      for name, table in wide_order_entities(wide).items()})
     return wide_order_summary(wide)
 
 

@@ -272,12 +272,15 @@ def build_dirty_dataset(spark: SparkSession, root: str) -> DataFrame:
     from sluice.sources.sinks import publish
     from sluice.sources.tables import new_run_dir
 
+    from sluice.sources.sinks import run_concurrently
+
     base = new_run_dir(spark, "dirty_dataset")
-    rows = []
-    for name, df in dirty_tables(spark, root).items():
-        _, m = publish(df, name, route_col=None, path=f"{base}/{name}", metrics={"rows": F.count(F.lit(1))})
-        rows.append((name, m["rows"]))
-    return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+    def write(name, df):
+        return publish(df, name, route_col=None, path=f"{base}/{name}", metrics={"rows": F.count(F.lit(1))})[1]["rows"]
+
+    counts = run_concurrently({name: (lambda n=name, d=df: write(n, d)) for name, df in dirty_tables(spark, root).items()})
+    return spark.createDataFrame(list(counts.items()), "table_name string, rows bigint")
 
 INJECT_ENTITY_DUPLICATES_SQL = """
 SELECT 4 * c_custkey + r.j AS row_id, c_custkey, c_name, c_nationkey, c_acctbal, c_mktsegment

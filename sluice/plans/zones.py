@@ -10,7 +10,7 @@ from sluice.operators.clean import EMAIL_REASONS
 from sluice.plans import cleaning as J
 from sluice.sources import zones as Z
 from sluice.sources.schemas import RAW_TABLES, declared_schema
-from sluice.sources.sinks import publish
+from sluice.sources.sinks import publish, run_concurrently
 from sluice.sources.tables import new_run_dir, table_path
 
 
@@ -24,19 +24,17 @@ def ingest(spark: SparkSession, root: str, zone_dir: str, tables=RAW_TABLES) ->
     The file schema comes from the Parquet footers only; row counts are
     observed during the copy, so each table is scanned once.
     """
-    report = []
-    for name in tables:
+    def load(name):
         path = table_path(root, name)
         declared = declared_schema(name)
         ok = _same_schema(spark.read.parquet(path).schema, declared)
         if ok:
             _, m = publish(spark.read.schema(declared).parquet(path), f"raw_{name}", route_col=None,
                            path=f"{zone_dir}/{name}", metrics={"rows": F.count(F.lit(1))})
-            rows = m["rows"]
-        else:
-            rows = spark.read.parquet(path).count()
-        report.append((name, rows, ok))
-    return report
+            return name, m["rows"], ok
+        return name, spark.read.parquet(path).count(), ok
+
+    return list(run_concurrently({name: (lambda n=name: load(n)) for name in tables}).values())
 
 
 def ingest_raw_zone(spark: SparkSession, root: str) -> DataFrame:
@@ -91,21 +89,27 @@ def run_cleaning(spark: SparkSession, root: str, base: str) -> list[tuple]:
     scanned twice for the report.
     """
     raw_dir = f"{base}/raw"
-    raw, source_rows = {}, {}
-    for name in sorted(set(CLEANING_INPUTS.values())):
-        schema = declared_schema(name)
-        src = spark.read.schema(schema).parquet(table_path(root, name))
-        raw[name], m = publish(src, f"raw_{name}", route_col=None, path=f"{raw_dir}/{name}",
-                               metrics={"rows": F.count(F.lit(1))})
-        source_rows[name] = m["rows"]
-    rows = []
-    for job, (out, route_col, clean_routes, rejected_routes) in _cleaning_outputs(raw).items():
-        source = source_rows[CLEANING_INPUTS[job]]
+    def copy(name):
+        src = spark.read.schema(declared_schema(name)).parquet(table_path(root, name))
+        return publish(src, f"raw_{name}", route_col=None, path=f"{raw_dir}/{name}", metrics={"rows": F.count(F.lit(1))})
+
+    copies = run_concurrently({name: (lambda n=name: copy(n)) for name in sorted(set(CLEANING_INPUTS.values()))})
+    raw = {name: df for name, (df, _) in copies.items()}
+    source_rows = {name: m["rows"] for name, (_, m) in copies.items()}
+
+    def write(job, out, route_col, clean_routes, rejected_routes):
         metrics = {"all": F.count(F.lit(1))}
         if route_col:
             metrics["clean"] = F.count_if(F.col(route_col).isin(*clean_routes))
             metrics["rejected"] = F.count_if(F.col(route_col).isin(*rejected_routes)) if rejected_routes else F.lit(0)
-        _, m = publish(out, job, route_col=route_col, path=f"{base}/zones/{job}", metrics=metrics)
+        return publish(out, job, route_col=route_col, path=f"{base}/zones/{job}", metrics=metrics)[1]
+
+    outputs = _cleaning_outputs(raw)
+    observed = run_concurrently({job: (lambda j=job, spec=spec: write(j, *spec)) for job, spec in outputs.items()})
+    rows = []
+    for job, (out, route_col, clean_routes, rejected_routes) in outputs.items():
+        source = source_rows[CLEANING_INPUTS[job]]
+        m = observed[job]
         clean = m["clean"] if route_col else m["all"]
         rejected = m.get("rejected", 0)
         dropped = source - m["all"] if job == "dedupe_customers" else 0

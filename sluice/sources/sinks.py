@@ -97,3 +97,17 @@ def write_lines(df: DataFrame, col: str, path: str, blank_line_after: bool = Fal
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
+
+
+def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
+    """Run independent Spark actions (name -> zero-argument callable) as concurrent jobs.
+
+    Spark schedules jobs submitted from several threads of one session side by
+    side, so many small writes overlap instead of queueing.  Results keep the
+    order of ``tasks``; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
