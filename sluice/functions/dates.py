@@ -58,10 +58,6 @@ def matching_formats(c: Column, formats=ALL_DATE_FORMATS) -> Column:
     return F.array_compact(F.array(*[F.when(parse_date(c, f).isNotNull(), F.lit(f)) for f in formats]))
 
 
-def render_date(d: Column, fmt: str) -> Column:
-    return F.date_format(d, fmt)
-
-
 UTC_SECOND_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
 
 

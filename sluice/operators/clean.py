@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions import text as T
-from sluice.functions.dates import first_date
 
 # --- numbers, booleans ---------------------------------------------------------
 

@@ -28,11 +28,6 @@ def lookup(df: DataFrame, table: DataFrame, key: str, values: list[str], default
     return out.drop("_hit")
 
 
-def sorted_structs(items: Column, sort_fields: list[Column], payload: list[str]) -> Column:
-    """Sort an array of structs by leading sort fields, then keep only the payload fields."""
-    return F.transform(F.array_sort(items), lambda x: F.struct(*[x["p"][f].alias(f) for f in payload]))
-
-
 def nest(df: DataFrame, key: str, fields: list[str], order: list[Column], name: str) -> DataFrame:
     """One row per key with all its rows as an ordered array of structs.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import constraints as K
-from sluice.operators.keys import keep_first, nulls_last
+from sluice.operators.keys import nulls_last
 from sluice.plans import AS_OF_DATE
 from sluice.plans.cleaning import wide_order_entities
 from sluice.sources.sinks import publish
