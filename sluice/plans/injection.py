@@ -379,3 +379,63 @@ FROM (SELECT o_orderkey, CAST(o_orderdate AS DATE) AS d,
 REFERENCE_SQL.update({"inject_out_of_range": INJECT_OUT_OF_RANGE_SQL,
                       "lineitem_sales_triage_counts": LINEITEM_SALES_TRIAGE_COUNTS_SQL,
                       "inject_date_formats": INJECT_DATE_FORMATS_SQL})
+
+
+def _u_sql(salt: str, key: str) -> str:
+    """The draw rule u(salt) in DuckDB SQL for a key column."""
+    return (f"(CAST(('0x' || substr(md5('42:{salt}:' || CAST({key} AS VARCHAR)), 1, 15)) AS BIGINT)"
+            " / 1152921504606846976.0)")
+
+
+INJECT_STRING_TYPES_SQL = f"""
+WITH d AS (
+  SELECT o_orderkey, o_orderdate, o_orderstatus, round(CAST(o_totalprice AS DECIMAL(38,10)), 2) AS p,
+         CAST(floor({_u_sql('amount', 'o_orderkey')} * 4) AS INTEGER) AS a,
+         CAST(floor({_u_sql('date', 'o_orderkey')} * 5) AS INTEGER) AS dd,
+         CAST(floor({_u_sql('bool', 'o_orderkey')} * 4) AS INTEGER) AS b
+  FROM orders)
+SELECT o_orderkey,
+  CASE a WHEN 0 THEN CAST(CAST(p AS DECIMAL(38,2)) AS VARCHAR) WHEN 1 THEN '$' || CAST(CAST(p AS DECIMAL(38,2)) AS VARCHAR)
+         WHEN 2 THEN CAST(CAST(p AS DECIMAL(38,4)) AS VARCHAR) ELSE CAST(CAST(round(p, 0) AS BIGINT) AS VARCHAR) END AS amount,
+  CASE dd WHEN 0 THEN strftime(o_orderdate, '%Y-%m-%d') WHEN 1 THEN strftime(o_orderdate, '%m/%d/%Y')
+          WHEN 2 THEN strftime(o_orderdate, '%d-%m-%Y') WHEN 3 THEN strftime(o_orderdate, '%B %d, %Y')
+          ELSE strftime(o_orderdate, '%Y%m%d') END AS order_date,
+  CASE WHEN o_orderstatus = 'F' THEN ['true', 'True', '1', 'yes'][b + 1] ELSE ['false', 'False', '0', 'no'][b + 1] END
+    AS is_final
+FROM d
+"""
+
+INJECT_DELIMITED_LISTS_SQL = f"""
+WITH d AS (
+  SELECT p_partkey, p_name, p_type,
+         1 + CAST(floor({_u_sql('ntags', 'p_partkey')} * 5) AS INTEGER) AS nt,
+         1 + CAST(floor({_u_sql('ncat', 'p_partkey')} * 3) AS INTEGER) AS nc,
+         CAST(floor({_u_sql('nrel', 'p_partkey')} * 6) AS INTEGER) AS m,
+         {_u_sql('reldup', 'p_partkey')} AS ud
+  FROM part)
+SELECT p_partkey,
+  array_to_string(string_split(p_name, ' ')[1:nt], ',') AS tags,
+  array_to_string(string_split(p_type, ' ')[1:nc], ', ') AS categories,
+  CASE WHEN m = 0 THEN '' ELSE array_to_string(
+    CASE WHEN m >= 2 AND ud < 0.2 THEN list_concat(generate_series(p_partkey + 1, p_partkey + m - 1), [p_partkey + 1])
+         ELSE generate_series(p_partkey + 1, p_partkey + m) END, ',') END AS related_ids
+FROM d
+"""
+
+_PADS_SQL = "[" + ", ".join("''" if p == "" else " || ".join(f"chr({ord(ch)})" for ch in p) for p in G.PADS) + "]"
+
+
+def _padded_sql(col: str) -> str:
+    left = (f"CASE WHEN {_u_sql('ws_left_' + col, 'p_partkey')} < 0.4 THEN {_PADS_SQL}"
+            f"[CAST(floor({_u_sql('ws_left_pad_' + col, 'p_partkey')} * 7) AS INTEGER) + 1] ELSE '' END")
+    right = (f"CASE WHEN {_u_sql('ws_right_' + col, 'p_partkey')} < 0.4 THEN {_PADS_SQL}"
+             f"[CAST(floor({_u_sql('ws_right_pad_' + col, 'p_partkey')} * 7) AS INTEGER) + 1] ELSE '' END")
+    return f"{left} || {col} || {right} AS {col}"
+
+
+INJECT_WHITESPACE_SQL = ("SELECT p_partkey, " + ", ".join(_padded_sql(c) for c in ["p_name", "p_brand", "p_type"])
+                         + " FROM part")
+
+REFERENCE_SQL.update({"inject_string_types": INJECT_STRING_TYPES_SQL,
+                      "inject_delimited_lists": INJECT_DELIMITED_LISTS_SQL,
+                      "inject_whitespace": INJECT_WHITESPACE_SQL})
