@@ -45,8 +45,15 @@ def is_blank(c: Column) -> Column:
 
 
 def title_case(c: Column) -> Column:
-    """Upper-case the first letter of each U+0020-separated word, lower the rest."""
-    return F.initcap(c)
+    """Upper-case the first character of each U+0020-separated word and lower-case the rest.
+
+    Spark's ``initcap`` applies Unicode title case, which leaves some scripts
+    (Georgian, for one) unchanged, so words are cased explicitly instead.
+    """
+    words = F.split(c, " ", -1)
+    return F.array_join(F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)),
+                                                             F.lower(w.substr(F.lit(2), F.length(w))))),
+                        " ")
 
 
 def whole_int(c: Column, type_name: str = "bigint") -> Column:

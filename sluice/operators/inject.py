@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.dates import ALL_DATE_FORMATS, STANDARD_DATE_FORMATS
 from sluice.functions.draws import draw, draw_index, pick, with_draws
+from sluice.functions.text import title_case
 
 
 def _key(key) -> Column:
@@ -102,8 +103,8 @@ def casing(df: DataFrame, key, cols, seed=42) -> DataFrame:
         chars = F.transform(positions, lambda i: F.when(
             draw(seed, F.concat(F.lit(f"case_{c}:"), i.cast("string")), k) < 0.5, F.upper(v.substr(i, F.lit(1))))
             .otherwise(F.lower(v.substr(i, F.lit(1)))))
-        random_case = F.when(F.length(v) == 0, v).otherwise(F.array_join(chars, ""))
-        out[c] = (F.when(style == 0, F.lower(v)).when(style == 1, F.upper(v)).when(style == 2, F.initcap(v))
+        random_case = F.when(v.isNull() | (F.length(v) == 0), v).otherwise(F.array_join(chars, ""))
+        out[c] = (F.when(style == 0, F.lower(v)).when(style == 1, F.upper(v)).when(style == 2, title_case(v))
                   .when(style == 3, random_case).otherwise(v))
     return df.withColumns(out).drop(*[f"_style_{c}" for c in cols])
 

@@ -264,3 +264,17 @@ UNION ALL SELECT 'line', id, id, false FROM wide_orders
 """
 
 REFERENCE_SQL.update({"dedupe_customers": DEDUPE_CUSTOMERS_SQL, "normalize_wide_orders": NORMALIZE_WIDE_ORDERS_SQL})
+
+
+def _title_sql(c: str) -> str:
+    """Title case split on U+0020 only, as the casing rules define it."""
+    return f"array_to_string(list_transform(string_split(lower({c}), ' '), lambda w: upper(substr(w, 1, 1)) || substr(w, 2)), ' ')"
+
+
+NORMALIZE_CONTACT_CASING_SQL = f"""
+SELECT contact_id, {_title_sql('first_name')} AS first_name, {_title_sql('last_name')} AS last_name,
+       lower(email) AS email, {_title_sql('company')} AS company, upper(country) AS country
+FROM contacts
+"""
+
+REFERENCE_SQL["normalize_contact_casing"] = NORMALIZE_CONTACT_CASING_SQL

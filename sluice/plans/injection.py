@@ -439,3 +439,22 @@ INJECT_WHITESPACE_SQL = ("SELECT p_partkey, " + ", ".join(_padded_sql(c) for c i
 REFERENCE_SQL.update({"inject_string_types": INJECT_STRING_TYPES_SQL,
                       "inject_delimited_lists": INJECT_DELIMITED_LISTS_SQL,
                       "inject_whitespace": INJECT_WHITESPACE_SQL})
+
+
+def _title_sql(c: str) -> str:
+    """Title case split on U+0020 only, as the casing rules define it."""
+    return f"array_to_string(list_transform(string_split(lower({c}), ' '), lambda w: upper(substr(w, 1, 1)) || substr(w, 2)), ' ')"
+
+
+def _cased_sql(col: str) -> str:
+    style = f"CAST(floor({_u_sql('case_' + col, 'c_custkey')} * 5) AS INTEGER)"
+    per_char = (f"array_to_string(list_transform(range(1, length({col}) + 1), lambda i: CASE WHEN "
+                f"(CAST(('0x' || substr(md5('42:case_{col}:' || CAST(i AS VARCHAR) || ':' || CAST(c_custkey AS VARCHAR)), 1, 15))"
+                f" AS BIGINT) / 1152921504606846976.0) < 0.5 THEN upper(substr({col}, i, 1)) ELSE lower(substr({col}, i, 1)) END), '')")
+    return (f"CASE {style} WHEN 0 THEN lower({col}) WHEN 1 THEN upper({col}) WHEN 2 THEN {_title_sql(col)} "
+            f"WHEN 3 THEN CASE WHEN length({col}) = 0 THEN {col} ELSE {per_char} END ELSE {col} END AS {col}")
+
+
+INJECT_CASING_SQL = "SELECT c_custkey, " + ", ".join(_cased_sql(c) for c in ["c_name", "c_mktsegment"]) + " FROM customer"
+
+REFERENCE_SQL["inject_casing"] = INJECT_CASING_SQL

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.dates import ALL_DATE_FORMATS, STANDARD_DATE_FORMATS, first_date, matching_formats
 from sluice.functions.draws import draw
-from sluice.functions.text import collapse_breaks, trim_unicode
+from sluice.functions.text import collapse_breaks, title_case, trim_unicode
 from sluice.operators import clean as C
 
 
@@ -74,11 +74,12 @@ def test_whitespace_trim_and_collapse(spark):
 
 
 def test_title_case_rules(spark):
-    rows = [("jOHN",), ("acme AND sons",), ("o'brien smith-jones",), ("\tjohn doe",)]
-    out = spark.createDataFrame(rows, "s string").select("s", F.initcap("s").alias("t")).collect()
+    rows = [("jOHN",), ("acme AND sons",), ("o'brien smith-jones",), ("\tjohn doe",), ("ქეთევან ბერიძე",),
+            ("a  b",), ("",), (None,)]
+    out = spark.createDataFrame(rows, "s string").select("s", title_case(F.col("s")).alias("t")).collect()
     got = {r.s: r.t for r in out}
     assert got == {"jOHN": "John", "acme AND sons": "Acme And Sons", "o'brien smith-jones": "O'brien Smith-jones",
-                   "\tjohn doe": "\tjohn Doe"}
+                   "\tjohn doe": "\tjohn Doe", "ქეთევან ბერიძე": "Ქეთევან Ბერიძე", "a  b": "A  B", "": "", None: None}
 
 
 def test_email_rejection_order(spark):
