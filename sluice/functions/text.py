@@ -69,3 +69,12 @@ def digits_int(c: Column) -> Column:
 def json_of(*cols) -> Column:
     """The named columns as one JSON object, NULL fields kept."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+
+
+# The Unicode White_Space characters, as an RE2 class for SQL engines whose \s is ASCII-only.
+UNICODE_SPACE_CLASS_SQL = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def trim_unicode_sql(c: str) -> str:
+    """SQL (RE2) for ``trim_unicode``."""
+    return f"regexp_replace({c}, '^{UNICODE_SPACE_CLASS_SQL}+|{UNICODE_SPACE_CLASS_SQL}+$', '', 'g')"

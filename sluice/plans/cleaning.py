@@ -278,3 +278,9 @@ FROM contacts
 """
 
 REFERENCE_SQL["normalize_contact_casing"] = NORMALIZE_CONTACT_CASING_SQL
+
+
+TRIM_STOCK_WHITESPACE_SQL = "SELECT " + ", ".join(
+    f"regexp_replace({T.trim_unicode_sql(c)}, '[\\t\\n\\r]+', ' ', 'g') AS {c}" for c in STOCK_TEXT_COLUMNS) + " FROM stock_list"
+
+REFERENCE_SQL["trim_stock_whitespace"] = TRIM_STOCK_WHITESPACE_SQL

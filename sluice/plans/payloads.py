@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.text import trim_unicode
+from sluice.functions.text import trim_unicode, trim_unicode_sql
 from sluice.operators import logs as L
 from sluice.operators import payloads as X
 from sluice.operators.payloads import json_leaves
@@ -175,3 +175,27 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str, side: str = "a
 def diff_contact_cleaning(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "contacts", ["contact_id", *DIFF_COLUMNS])
     return contact_changes(raw)
+
+
+PSEUDONYMIZE_CONTACTS_SQL = f"""
+SELECT contact_id,
+       CASE WHEN {trim_unicode_sql('email')} <> '' THEN sha256('test-salt' || lower({trim_unicode_sql('email')})) END AS email_hash,
+       CASE WHEN upper(substr({trim_unicode_sql('last_name')}, 1, 1)) <> ''
+            THEN upper(substr({trim_unicode_sql('last_name')}, 1, 1)) END AS last_initial,
+       upper({trim_unicode_sql('country')}) AS country,
+       CAST(date_trunc('month', subscribed_at) AS DATE) AS subscribed_month
+FROM contacts
+"""
+
+
+def _title_sql(c: str) -> str:
+    return (f"array_to_string(list_transform(string_split({c}, ' '), "
+            "lambda w: upper(substr(w, 1, 1)) || lower(substr(w, 2))), ' ')")
+
+
+DIFF_CONTACT_CLEANING_SQL = "\nUNION ALL\n".join(
+    f"SELECT contact_id, '{c}' AS column_name, {c} AS before, {e} AS after FROM contacts WHERE {c} IS DISTINCT FROM {e}"
+    for c, e in [("first_name", _title_sql("first_name")), ("last_name", _title_sql("last_name")),
+                 ("email", "lower(email)"), ("company", _title_sql("company")), ("country", "upper(country)")])
+
+REFERENCE_SQL = {"pseudonymize_contacts": PSEUDONYMIZE_CONTACTS_SQL, "diff_contact_cleaning": DIFF_CONTACT_CLEANING_SQL}

@@ -188,3 +188,25 @@ SELECT order_id, 'placeholder', CASE WHEN cb THEN 0 ELSE customer_id END, CASE W
 """
 
 REFERENCE_SQL.update({"repair_order_references": REPAIR_ORDER_REFERENCES_SQL})
+
+
+def _blank_sql(c: str) -> str:
+    return f"({c} IS NULL OR regexp_full_match({c}, '{T.UNICODE_SPACE_CLASS_SQL}*'))"
+
+
+ROUTE_MISSING_CUSTOMER_FIELDS_SQL = f"""
+SELECT row_id, CASE WHEN len(m) > 0 THEN 'rejected' ELSE 'clean' END AS route, m AS missing,
+       coalesce(phone, 'unknown') AS phone, coalesce(created_at, TIMESTAMP '2025-07-01 00:00:00') AS created_at
+FROM (SELECT *, list_filter([CASE WHEN {_blank_sql('first_name')} THEN 'first_name' END,
+                             CASE WHEN {_blank_sql('last_name')} THEN 'last_name' END,
+                             CASE WHEN {_blank_sql('email')} THEN 'email' END], lambda x: x IS NOT NULL) AS m
+      FROM customer_records)
+"""
+
+FIX_CONTACT_ENCODING_SQL = "SELECT contact_id, " + ", ".join(
+    f"CASE WHEN regexp_replace({c}, '[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x7F]', '', 'g') IN ('NULL', 'null') THEN NULL "
+    f"ELSE regexp_replace({c}, '[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x7F]', '', 'g') END AS {c}"
+    for c in ["first_name", "last_name", "company"]) + " FROM contacts"
+
+REFERENCE_SQL["route_missing_customer_fields"] = ROUTE_MISSING_CUSTOMER_FIELDS_SQL
+REFERENCE_SQL["fix_contact_encoding"] = FIX_CONTACT_ENCODING_SQL
