@@ -70,3 +70,33 @@ def parse_utc_second(c: Column) -> Column:
 def format_utc_second(ts: Column) -> Column:
     """Render a timestamp as ``yyyy-MM-ddTHH:mm:ssZ`` without any zone shift."""
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
+# Date pattern tokens rendered as strftime directives, for SQL engines.
+_STRFTIME = [("MMMM", "%B"), ("MMM", "%b"), ("yyyy", "%Y"), ("MM", "%m"), ("dd", "%d")]
+_RE2_SHAPES = [("MMMM", "[A-Za-z]+"), ("MMM", "[A-Za-z]{3}"), ("yyyy", "[0-9]{4}"), ("MM", "[0-9]{2}"), ("dd", "[0-9]{2}")]
+
+
+def _translate(fmt: str, table, literal) -> str:
+    out, i = [], 0
+    while i < len(fmt):
+        for token, repl in table:
+            if fmt.startswith(token, i):
+                out.append(repl)
+                i += len(token)
+                break
+        else:
+            out.append(literal(fmt[i]))
+            i += 1
+    return "".join(out)
+
+
+def parse_date_sql(c: str, fmt: str) -> str:
+    """SQL (DuckDB) for ``parse_date``: exact shape, then a strict parse."""
+    shape = _translate(fmt, _RE2_SHAPES, lambda ch: "\\." if ch == "." else ch)
+    return (f"CASE WHEN regexp_full_match({c}, '{shape}') "
+            f"THEN CAST(try_strptime({c}, '{_translate(fmt, _STRFTIME, lambda ch: ch)}') AS DATE) END")
+
+
+def first_date_sql(c: str, formats) -> str:
+    return "coalesce(" + ", ".join(parse_date_sql(c, f) for f in formats) + ")"

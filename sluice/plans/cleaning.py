@@ -284,3 +284,37 @@ TRIM_STOCK_WHITESPACE_SQL = "SELECT " + ", ".join(
     f"regexp_replace({T.trim_unicode_sql(c)}, '[\\t\\n\\r]+', ' ', 'g') AS {c}" for c in STOCK_TEXT_COLUMNS) + " FROM stock_list"
 
 REFERENCE_SQL["trim_stock_whitespace"] = TRIM_STOCK_WHITESPACE_SQL
+
+
+def _payment_sql() -> str:
+    from sluice.functions.dates import first_date_sql
+
+    amount = "replace(replace(amount, '$', ''), ',', '')"
+    return f"""
+WITH p AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(transaction_id, '-?[0-9]+') THEN TRY_CAST(transaction_id AS BIGINT) END AS tid,
+    TRY_CAST(round(CASE WHEN regexp_full_match({amount}, '-?[0-9]+(\\.[0-9]+)?')
+                        THEN TRY_CAST({amount} AS DECIMAL(38,18)) END, 2) AS DECIMAL(10,2)) AS amt
+  FROM payment_strings),
+q AS (SELECT *, tid IS NOT NULL AND amt IS NOT NULL AS ok FROM p)
+SELECT CASE WHEN ok THEN 'typed' ELSE 'rejected' END AS route,
+  CASE WHEN ok THEN tid END AS transaction_id, CASE WHEN ok THEN amt END AS amount,
+  CASE WHEN ok THEN coalesce(CAST({first_date_sql('transaction_date', STANDARD_DATE_FORMATS)} AS TIMESTAMP),
+                             TIMESTAMP '2025-07-01 00:00:00') END AS transaction_date,
+  CASE WHEN ok THEN coalesce(CASE WHEN regexp_full_match(quantity, '-?[0-9]+') THEN TRY_CAST(quantity AS INTEGER) END, 0) END
+    AS quantity,
+  CASE WHEN ok THEN coalesce(lower(is_refund) IN ('true', '1', 'yes'), false) END AS is_refund,
+  CASE WHEN ok THEN coalesce(CASE WHEN regexp_full_match(customer_age, '-?[0-9]+') THEN TRY_CAST(customer_age AS INTEGER) END, 0)
+    END AS customer_age,
+  CASE WHEN NOT ok THEN to_json({{'transaction_id': transaction_id, 'order_ref': order_ref, 'amount': amount,
+      'transaction_date': transaction_date, 'quantity': quantity, 'is_refund': is_refund, 'customer_age': customer_age}}) END
+    AS original_data,
+  CASE WHEN NOT ok THEN 'Failed to parse one or more fields' END AS rejection_reason,
+  CASE WHEN NOT ok THEN TIMESTAMP '2025-07-01 00:00:00' END AS rejected_at
+FROM q
+"""
+
+
+FIX_PAYMENT_TYPES_SQL = _payment_sql()
+REFERENCE_SQL["fix_payment_types"] = FIX_PAYMENT_TYPES_SQL

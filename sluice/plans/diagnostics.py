@@ -326,3 +326,39 @@ NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     for t, ddl in RAW_TABLE_DDL.items() for c in ddl.split(", "))
 
 REFERENCE_SQL.update({"null_profile": NULL_PROFILE_SQL})
+
+
+def _event_formats_sql() -> str:
+    from sluice.functions.dates import parse_date_sql
+
+    formats = ", ".join(f"CASE WHEN {parse_date_sql('start_date', f)} IS NOT NULL THEN '{f}' END" for f in ALL_DATE_FORMATS)
+    return f"""
+SELECT start_date, count, list_filter([{formats}], lambda x: x IS NOT NULL) AS formats FROM (
+  SELECT start_date, count(*) AS count FROM event_schedule GROUP BY start_date
+  ORDER BY count DESC, start_date ASC NULLS FIRST LIMIT 30)
+"""
+
+
+EVENT_DATE_FORMATS_SQL = _event_formats_sql()
+
+PAYMENT_VALUE_FREQUENCIES_SQL = """
+SELECT column_name, value, count, CAST(row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value ASC NULLS FIRST)
+       AS INTEGER) AS rank FROM (
+  (SELECT 'transaction_date' AS column_name, transaction_date AS value, count(*) AS count FROM payment_strings
+   GROUP BY transaction_date ORDER BY count DESC, value ASC NULLS FIRST LIMIT 20)
+  UNION ALL
+  (SELECT 'amount', amount, count(*) AS count FROM payment_strings GROUP BY amount ORDER BY count DESC, amount ASC NULLS FIRST
+   LIMIT 20))
+"""
+
+CONTACT_ENCODING_REPORT_SQL = """
+SELECT column_name, value, CAST(length(value) AS INTEGER) AS length, count(*) AS rows FROM (
+  SELECT 'first_name' AS column_name, first_name AS value FROM contacts
+  UNION ALL SELECT 'last_name', last_name FROM contacts)
+WHERE contains(value, chr(65533)) OR contains(value, chr(10)) OR contains(value, chr(9))
+GROUP BY column_name, value
+"""
+
+REFERENCE_SQL.update({"event_date_formats": EVENT_DATE_FORMATS_SQL,
+                      "payment_value_frequencies": PAYMENT_VALUE_FREQUENCIES_SQL,
+                      "contact_encoding_report": CONTACT_ENCODING_REPORT_SQL})

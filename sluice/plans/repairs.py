@@ -210,3 +210,21 @@ FIX_CONTACT_ENCODING_SQL = "SELECT contact_id, " + ", ".join(
 
 REFERENCE_SQL["route_missing_customer_fields"] = ROUTE_MISSING_CUSTOMER_FIELDS_SQL
 REFERENCE_SQL["fix_contact_encoding"] = FIX_CONTACT_ENCODING_SQL
+
+
+def _recover_sql() -> str:
+    from sluice.functions.dates import first_date_sql
+
+    primary = first_date_sql("start_date", STANDARD_DATE_FORMATS)
+    extra = first_date_sql("start_date", EXTRA_DATE_FORMATS)
+    return f"""
+SELECT event_id, start_date, coalesce(p, r) AS start_date_parsed,
+       CASE WHEN p IS NOT NULL THEN 'primary' WHEN r IS NOT NULL THEN 'recovered' ELSE 'failed' END AS stage,
+       CASE WHEN p IS NULL AND r IS NULL THEN CASE WHEN start_date IS NULL THEN 'missing date' ELSE 'unparsable date' END END
+         AS error
+FROM (SELECT event_id, start_date, {primary} AS p, CASE WHEN {primary} IS NULL THEN {extra} END AS r FROM event_schedule)
+"""
+
+
+RECOVER_EVENT_START_DATES_SQL = _recover_sql()
+REFERENCE_SQL["recover_event_start_dates"] = RECOVER_EVENT_START_DATES_SQL
