@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.text import UNICODE_SPACE_CLASS_SQL
 from sluice.operators.clean import EMAIL_PATTERN
 from sluice.operators.keys import nulls_oldest
 from sluice.plans.cleaning import normalized_contacts
@@ -158,3 +159,17 @@ SELECT customer_id, row_id, first_name, last_name, email, phone, created_at FROM
 """
 
 REFERENCE_SQL = {"upsert_customers": UPSERT_CUSTOMERS_SQL}
+
+
+CLUSTER_AUDIT_LAYOUT_SQL = "SELECT *, CAST(created_at AS DATE) AS event_date FROM audit_trail"
+
+WRITE_LOG_FILES_SQL = """
+SELECT source, count(*) AS records, CAST(sum(octet_length(encode(value))) AS BIGINT) AS bytes FROM log_lines GROUP BY source
+"""
+
+READ_LOG_FILES_SQL = f"""
+SELECT source, value FROM log_lines
+WHERE NOT regexp_full_match(value, '{UNICODE_SPACE_CLASS_SQL}*') AND (ends_with(source, '.xml') OR NOT contains(value, chr(10)))
+"""
+
+REFERENCE_SQL.update({"cluster_audit_layout": CLUSTER_AUDIT_LAYOUT_SQL, "write_log_files": WRITE_LOG_FILES_SQL, "read_log_files": READ_LOG_FILES_SQL})

@@ -458,3 +458,17 @@ def _cased_sql(col: str) -> str:
 INJECT_CASING_SQL = "SELECT c_custkey, " + ", ".join(_cased_sql(c) for c in ["c_name", "c_mktsegment"]) + " FROM customer"
 
 REFERENCE_SQL["inject_casing"] = INJECT_CASING_SQL
+
+
+ROUNDTRIP_STRING_TYPES_SQL = f"""
+WITH d AS (
+  SELECT CAST(floor({_u_sql('amount', 'o_orderkey')} * 4) AS INTEGER) AS a,
+         CAST(floor({_u_sql('date', 'o_orderkey')} * 5) AS INTEGER) AS dd,
+         CAST(floor({_u_sql('bool', 'o_orderkey')} * 4) AS INTEGER) AS b, o_totalprice, o_orderdate
+  FROM orders)
+SELECT 'amount' AS field, a AS spelling, count(*) AS rows, count(o_totalprice) AS recovered FROM d GROUP BY a
+UNION ALL SELECT 'order_date', dd, count(*), count(o_orderdate) FROM d GROUP BY dd
+UNION ALL SELECT 'is_final', b, count(*), count(*) FROM d GROUP BY b
+"""
+
+REFERENCE_SQL.update({"roundtrip_string_types": ROUNDTRIP_STRING_TYPES_SQL})

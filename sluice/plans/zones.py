@@ -138,3 +138,20 @@ def observe_cleaning_metrics(spark: SparkSession, root: str) -> DataFrame:
     _, m = publish(out, "subscribers_observed", metrics=metrics)
     rows = [("rows_seen", m["rows_seen"]), ("valid", m["valid"])] + [(r, m[r]) for r in EMAIL_REASONS if m[r] > 0]
     return spark.createDataFrame(rows, "metric string, value bigint")
+
+
+# Reference SQL (DuckDB dialect, tables as views).
+INGEST_RAW_ZONE_SQL = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS rows, true AS schema_ok FROM {t}"
+                                            for t in RAW_TABLES)
+
+MANAGE_ZONES_SQL = "\nUNION ALL\n".join(f"SELECT 'raw' AS zone, '{t}' AS table_name, count(*) AS rows FROM {t}"
+                                         for t in RAW_TABLES)
+
+OBSERVE_CLEANING_METRICS_SQL = f"""
+WITH v AS ({J.VALIDATE_CONTACT_EMAILS_SQL})
+SELECT 'rows_seen' AS metric, count(*) AS value FROM v
+UNION ALL SELECT 'valid', count(*) FROM v WHERE route = 'valid'
+UNION ALL SELECT rejection_reason, count(*) FROM v WHERE rejection_reason IS NOT NULL GROUP BY rejection_reason
+"""
+
+REFERENCE_SQL = {"ingest_raw_zone": INGEST_RAW_ZONE_SQL, "manage_zones": MANAGE_ZONES_SQL, "observe_cleaning_metrics": OBSERVE_CLEANING_METRICS_SQL}

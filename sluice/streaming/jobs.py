@@ -204,15 +204,17 @@ def resource_state_stream(stream: DataFrame, snapshot: str, checkpoint: str, del
     matters, and updates add up.  Deleted resources stay in the state (so a
     late older event cannot revive them) and are hidden when served.
     """
-    dedup = deduplicated(stream, "log_id", "created_at", delay, marker_col)
-    counted = dedup.filter((F.col("status") == "success") & F.col("resource_id").isNotNull()
-                           & F.col("action_type").isin(*STATE_ACTIONS))
-    events = counted.select("resource_type", "resource_id", "created_at", "log_id", "action_type", "user_id")
+    events = deduplicated(stream, "log_id", "created_at", delay, marker_col).select(
+        "resource_type", "resource_id", "created_at", "log_id", "action_type", "user_id", "status")
     state_schema = StructType.fromDDL(STATE_SCHEMA)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
+        # Filtering here, not in the streaming plan: a filter on the dedupe keys would be pushed
+        # below the watermark and could hide end-of-input rows from it.
         spark = batch.sparkSession
-        step = batch.select("resource_type", "resource_id",
+        counted = batch.filter((F.col("status") == "success") & F.col("resource_id").isNotNull()
+                               & F.col("action_type").isin(*STATE_ACTIONS))
+        step = counted.select("resource_type", "resource_id",
                             F.struct(F.col("created_at"), F.col("log_id"), F.col("action_type").alias("action"),
                                      F.col("user_id")).alias("last"),
                             F.col("action_type").isin("create", "update").cast("bigint").alias("updates"))
