@@ -318,3 +318,27 @@ FROM q
 
 FIX_PAYMENT_TYPES_SQL = _payment_sql()
 REFERENCE_SQL["fix_payment_types"] = FIX_PAYMENT_TYPES_SQL
+
+
+def _article_sql() -> str:
+    def items(col):
+        return f"CASE WHEN {col} IS NULL OR {col} = '' THEN [] ELSE string_split({col}, ',') END"
+
+    trimmed = T.trim_unicode_sql("x")
+    return f"""
+SELECT 'article' AS kind, article_id, title, author, CAST(NULL AS VARCHAR) AS value,
+       CAST(NULL AS BIGINT) AS related_article_id FROM article_feed
+UNION ALL
+SELECT DISTINCT 'tag', article_id, NULL, NULL, {trimmed}, NULL FROM article_feed, unnest({items('tags')}) AS t(x)
+UNION ALL
+SELECT DISTINCT 'category', article_id, NULL, NULL, {trimmed}, NULL FROM article_feed, unnest({items('categories')}) AS t(x)
+UNION ALL
+SELECT DISTINCT 'relation', article_id, NULL, NULL, NULL, r FROM (
+  SELECT article_id, coalesce(CASE WHEN regexp_full_match({trimmed}, '-?[0-9]+') THEN TRY_CAST({trimmed} AS BIGINT) END, 0) AS r
+  FROM article_feed, unnest({items('related_ids')}) AS t(x)) WHERE r > 0
+"""
+
+
+NORMALIZE_ARTICLE_LISTS_SQL = _article_sql()
+REFERENCE_SQL["normalize_article_lists"] = NORMALIZE_ARTICLE_LISTS_SQL
+

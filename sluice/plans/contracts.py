@@ -138,3 +138,26 @@ SELECT sale_id, len(v) = 0 AS passed, v AS violations FROM (
 """
 
 REFERENCE_SQL.update({"check_customer_uniqueness": CHECK_CUSTOMER_UNIQUENESS_SQL, "check_sale_columns": CHECK_SALE_COLUMNS_SQL})
+
+ENFORCE_WIDE_ORDER_CONTRACTS_SQL = """
+WITH firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY id) AS rc,
+            row_number() OVER (PARTITION BY product_id ORDER BY id) AS rp,
+            row_number() OVER (PARTITION BY order_id ORDER BY id) AS ro
+  FROM wide_orders),
+cust AS (SELECT customer_id AS k, customer_first_name IS NULL OR customer_last_name IS NULL OR customer_email IS NULL AS own
+         FROM firsts WHERE rc = 1),
+prod AS (SELECT product_id AS k, product_name IS NULL AS own FROM firsts WHERE rp = 1),
+ord AS (SELECT f.order_id AS k, f.customer_id IS NULL OR f.order_date IS NULL AS own, coalesce(NOT c.own, false) AS parent_ok
+        FROM firsts f LEFT JOIN cust c ON f.customer_id = c.k WHERE f.ro = 1),
+line AS (SELECT w.id AS k, w.order_id IS NULL OR w.product_id IS NULL OR w.quantity IS NULL OR w.quantity <= 0 AS own,
+                coalesce(NOT o.own AND o.parent_ok, false) AND coalesce(NOT p.own, false) AS parent_ok
+         FROM wide_orders w LEFT JOIN ord o ON w.order_id = o.k LEFT JOIN prod p ON w.product_id = p.k)
+SELECT 'customer' AS kind, k AS entity_id, NOT own AS passed, CASE WHEN own THEN 'own' END AS reason FROM cust
+UNION ALL SELECT 'product', k, NOT own, CASE WHEN own THEN 'own' END FROM prod
+UNION ALL SELECT 'order', k, NOT own AND parent_ok, CASE WHEN own THEN 'own' WHEN NOT parent_ok THEN 'parent_rejected' END FROM ord
+UNION ALL SELECT 'line', k, NOT own AND parent_ok, CASE WHEN own THEN 'own' WHEN NOT parent_ok THEN 'parent_rejected' END FROM line
+"""
+
+REFERENCE_SQL["enforce_wide_order_contracts"] = ENFORCE_WIDE_ORDER_CONTRACTS_SQL
+
