@@ -117,28 +117,54 @@ def expand_copies(df: DataFrame, count_col: str, index_col: str, chunk: int = 10
     return small.unionByName(hot.withColumn(index_col, F.col(index_col).cast("int")))
 
 
-def connected_components(edges: DataFrame, node: str, link: str, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
     """Group ``node`` ids that share any ``link`` value, transitively.
 
     Returns (node, component) with component = the smallest node id of the
-    group.  Labels spread by alternating min-aggregations over the two sides
-    of the bipartite graph until no label changes; each round's labels are
-    written out to keep the lineage short.
+    group.  Each link value ties its nodes to its smallest one; NULL links tie
+    nothing.  Rows without a link stay groups of their own.
+    """
+    pairs = edges.select(node, link).filter(F.col(link).isNotNull() & F.col(node).isNotNull()).distinct()
+    leaders = pairs.groupBy(link).agg(F.min(node).alias("_leader"), F.count(F.lit(1)).alias("_n"))
+    ties = (pairs.join(leaders.filter("_n > 1"), link).filter(F.col(node) != F.col("_leader"))
+            .select(node, "_leader"))
+    groups = linked_components(ties, node, "_leader").withColumnRenamed("node", node)
+    return (edges.select(node).distinct().join(groups, node, "left")
+            .select(node, F.coalesce("component", node).alias("component")))
+
+
+def linked_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Connected components of an edge table: (node, component), component = smallest node id.
+
+    Only nodes with an edge to another node appear.  Every round turns each
+    neighbourhood into a star around its smallest member, first over the larger
+    neighbours and then over the smaller ones, so a chain of n links settles in
+    about log2(n) rounds.  Edges are rewritten to the shared folder each round,
+    which cuts the lineage; the loop ends when a round changes no edge.
     """
     spark = edges.sparkSession
     run_dir = new_run_dir(spark, "components")
-    pairs = edges.select(node, link).filter(F.col(link).isNotNull()).distinct()
-    pairs = materialize(pairs, f"{run_dir}/edges")
-    labels = edges.select(node).distinct().withColumn("label", F.col(node))
-    labels = materialize(labels, f"{run_dir}/labels-0")
-    for rnd in range(1, max_rounds + 1):
-        link_label = pairs.join(labels, node).groupBy(link).agg(F.min("label").alias("link_label"))
-        proposed = pairs.join(link_label, link).groupBy(node).agg(F.min("link_label").alias("proposed"))
-        updated = (labels.join(proposed, node, "left")
-                   .select(node, F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("changed")))
-        updated = materialize(updated, f"{run_dir}/labels-{rnd}")
-        labels = updated.select(node, "label")
-        if updated.filter("changed").limit(1).count() == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
+    current = (edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+               .filter("u <> v").distinct())
+    current = materialize(current, f"{run_dir}/edges-0")
+    mark, rnd = _edge_mark(current), 0
+    while mark[0]:
+        rnd += 1
+        both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = both.join(lowest, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = (larger.join(lowest, "u")
+                   .select(F.explode(F.array(F.struct(F.col("u"), F.col("m").alias("v")),
+                                             F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+                   .select("e.*").filter("u <> v").distinct())
+        current = materialize(smaller, f"{run_dir}/edges-{rnd}")
+        before, mark = mark, _edge_mark(current)
+        if mark == before:
+            break
+    return current.select(F.col("u").alias("node"), F.col("v").alias("component"))
+
+
+def _edge_mark(edges: DataFrame) -> tuple:
+    """Count and order-free fingerprint of an edge table."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
