@@ -44,12 +44,12 @@ WORDINGS = {
         Software.""",
 }
 #: Punctuation as white space.
-PLAIN = dict.fromkeys(map(ord, string.punctuation), " ")
+PLAIN = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 def plain_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes as in ``word_hashes``, with punctuation read as white space."""
-    return word_hashes([(t or "").translate(PLAIN) for t in texts])
+    return word_hashes(texts, PLAIN)
 
 
 def rising_run(values: list[int]) -> list[int]:
@@ -99,7 +99,7 @@ def aligned(a: list[int], b: list[int]) -> list[tuple[int, int]]:
 def telling_words(text: str, least: float) -> np.ndarray:
     """Words of a wording, long ones first as the rarer; a match of ``least`` of it can't miss them all."""
     hashes = plain_words([text])[0]
-    lengths = [len(w) for w in text.translate(PLAIN).split()]
+    lengths = [len(w) for w in text.encode().translate(PLAIN).split()]
     order = np.argsort(-np.array(lengths), kind="stable")
     return np.unique(hashes[order[:len(hashes) - int(np.ceil(least * len(hashes))) + 1]])
 

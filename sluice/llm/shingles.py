@@ -28,12 +28,13 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[str | None], table: bytes | None = None) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, and where each text's words begin (one more entry for the end).
 
     Words are runs of characters other than ASCII white space; A-Z count as a-z.
+    ``table`` replaces bytes of the UTF-8 texts first, see ``bytes.translate``.
     """
-    raw = [(t or "").encode("utf-8", "surrogatepass").lower() for t in texts]
+    raw = [(t or "").encode("utf-8", "surrogatepass").translate(table).lower() for t in texts]
     data = np.frombuffer(b" " + b" ".join(raw) + b" ", np.uint8)
     blank = (data == 32) | ((data >= 9) & (data <= 13))
     edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
