@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.disclosure import protect_documents
+from sluice.llm.membership import without_listed
 from sluice.llm.packing import pack_documents
 from sluice.llm.quality import score_quality
 from sluice.llm.queries import quality_model, vocabulary
@@ -27,8 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one document of each group of near copies: the one with the smallest id."""
     groups = link_similar_texts(docs, words=5, percent=80)
-    others = groups.filter("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return without_listed(docs, "doc_id", groups.filter("doc_id <> component_id").select("doc_id"))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from sluice.llm.disclosure import KINDS, protect_documents
 from sluice.llm.inner_product import largest_products
 from sluice.llm.licenses import find_licenses
 from sluice.llm.main_text import extract_main_text, with_length
+from sluice.llm.membership import only_listed
 from sluice.llm.nearest import nearest_vectors
 from sluice.llm.packing import pack_documents
 from sluice.llm.quality import score_quality, train_quality
@@ -50,7 +51,8 @@ def held_out(doc_id: Column) -> Column:
 def quality_model(docs: DataFrame, labels: DataFrame) -> tuple:
     """Trained on all labelled documents that aren't held out."""
     labels = labels.filter("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("label"))
-    return train_quality(docs.select("doc_id", "text").filter(~held_out(F.col("doc_id"))).join(labels, "doc_id"))
+    texts = only_listed(docs.select("doc_id", "text").filter(~held_out(F.col("doc_id"))), "doc_id", labels.select("doc_id"))
+    return train_quality(texts.join(labels.hint("merge"), "doc_id"))
 
 
 def score_document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.llm.membership import only_listed
 from sluice.llm.shingles import mix, shingle_sets, sorted_groups, text_slices
 from sluice.operators.keys import linked_components
 from sluice.sources.tables import materialize, new_run_dir
@@ -236,7 +237,7 @@ def _cell_links(docs: DataFrame, classes: DataFrame, members: DataFrame, words:
         F.transform(seq(number(above)), lambda s: side(name(here, F.col("own"), above, s), F.lit(0))),
         F.transform(seq(number(below)), lambda s: side(name(below, s, here, F.col("own")), F.lit(1)))))
     placed = placed.select(F.col("node").alias("doc_id"), tasks.alias("tasks"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(placed, "doc_id")
+    texts = only_listed(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", sized.select("node")).join(placed, "doc_id")
     spread = texts.select("doc_id", "text", F.explode("tasks").alias("t")).select("doc_id", "text", "t.*")
 
     def verify(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
