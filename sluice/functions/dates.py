@@ -69,7 +69,8 @@ def parse_utc_second(c: Column) -> Column:
 
 def format_utc_second(ts: Column) -> Column:
     """Render a timestamp as ``yyyy-MM-ddTHH:mm:ssZ`` without any zone shift."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    text = ts.cast("timestamp_ntz").cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("Z"))
 
 
 # Date pattern tokens rendered as strftime directives, for SQL engines.

@@ -36,8 +36,8 @@ def decode_entities(c: Column) -> Column:
         out = F.when(F.lit(False), F.lit(None).cast("string"))
         for ent, ch in NAMED_ENTITIES.items():
             out = out.when(t == ent, F.lit(ch))
-        dec = F.regexp_extract(t, r"^&#([0-9]+);\z", 1)
-        hexa = F.regexp_extract(t, r"^&#[xX]([0-9a-fA-F]+);\z", 1)
+        dec = F.regexp_extract(t, r"^&#0*([0-9]+);\z", 1)
+        hexa = F.regexp_extract(t, r"^&#[xX]0*([0-9a-fA-F]+);\z", 1)
         out = out.when(dec != "", _code_point(F.when(F.length(dec) <= 7, dec.cast("bigint")).otherwise(F.lit(-1))))
         out = out.when(hexa != "", _code_point(F.when(F.length(hexa) <= 6, F.conv(hexa, 16, 10).cast("bigint"))
                                                .otherwise(F.lit(-1))))
@@ -87,22 +87,40 @@ def url_parts(url: Column) -> list[Column]:
 LEAF_SCHEMA = "path string, type string, value string"
 
 
+class Number(str):
+    """A JSON number as written, so that no digit is lost."""
+
+
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
 def _json_type(v) -> str:
     if v is None:
         return "null"
     if isinstance(v, bool):
         return "boolean"
-    if isinstance(v, (int, float)):
+    if isinstance(v, Number):
         return "number"
     if isinstance(v, str):
         return "string"
     return "object" if isinstance(v, dict) else "array"
 
 
+def _storable(text: str) -> str:
+    """Half of a surrogate pair has no UTF-8 form; U+FFFD stands in for it."""
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def _compact(v) -> str:
+    text = json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+    return text if text.isascii() or _storable(text) == text else json.dumps(v, separators=(",", ":"))
+
+
 def json_leaves(text: str):
     """(path, type, compact JSON value) for every leaf of a JSON document."""
     try:
-        doc = json.loads(text)
+        doc = json.loads(text, parse_int=Number, parse_float=Number, parse_constant=_refuse)
     except (ValueError, RecursionError):
         return [(None, "invalid", None)]
     out, stack = [], [("", doc)]
@@ -115,7 +133,7 @@ def json_leaves(text: str):
             for i in range(len(v) - 1, -1, -1):
                 stack.append((f"{path}[{i}]", v[i]))
         else:
-            out.append((path, _json_type(v), json.dumps(v, separators=(",", ":"), ensure_ascii=False)))
+            out.append((_storable(path), _json_type(v), v if isinstance(v, Number) else _compact(v)))
     return out
 
 
@@ -141,17 +159,22 @@ def variant_kind(v: Column) -> Column:
 
 # --- CSV fields -----------------------------------------------------------------
 
-CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma between fields while a line is taken apart; a noncharacter, so no text holds it.
+FIELD_END = "\uffff"
 
 
 def csv_fields(c: Column) -> Column:
-    """Comma-separated fields, honoring double quotes; quoted fields are unquoted."""
+    """Comma-separated fields, honoring double quotes; quoted fields are unquoted.
+
+    Every second stretch between double quotes is quoted, so a line is read once, whatever its length.
+    """
     def unquote(f):
         quoted = f.rlike(r'^".*"\z')
         inner = F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"\z', 1), '""', '"')
         return F.when(quoted, inner).otherwise(f)
 
-    return F.transform(F.split(c, CSV_SPLIT, -1), unquote)
+    marked = F.transform(F.split(c, '"', -1), lambda s, i: F.when(i % 2 == 0, F.translate(s, ",", FIELD_END)).otherwise(s))
+    return F.transform(F.split(F.array_join(marked, '"'), FIELD_END, -1), unquote)
 
 
 def unarchive(df: DataFrame, col: str, fmt: str) -> DataFrame:

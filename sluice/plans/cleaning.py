@@ -15,9 +15,9 @@ from sluice.functions import text as T
 from sluice.functions.dates import STANDARD_DATE_FORMATS, first_date
 from sluice.operators import clean as C
 from sluice.operators.keys import keep_first, nulls_last
-from sluice.operators.routing import dead_letter_columns
+from sluice.operators.routing import dead_letter_columns, switch
 from sluice.plans import AS_OF, AS_OF_DATE
-from sluice.sources.sinks import publish
+from sluice.sources.sinks import fan_out, publish
 from sluice.sources.tables import read_table
 
 PARSE_FAILURE = "Failed to parse one or more fields"
@@ -64,6 +64,12 @@ def first_signups(df: DataFrame) -> DataFrame:
     return keep_first(df, [F.col("customer_id"), F.lower(F.col("email"))], order)
 
 
+def repeated_signups(df: DataFrame) -> int:
+    """Rows beyond the first of their (customer_id, lower(email))."""
+    groups = df.groupBy("customer_id", F.lower("email")).agg(F.count(F.lit(1)).alias("n"))
+    return groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0))).first()[0]
+
+
 def dedupe_customers(spark: SparkSession, root: str) -> DataFrame:
     out, _ = publish(first_signups(read_table(spark, root, "customer_records")), "users_unique", route_col=None)
     return out
@@ -91,8 +97,8 @@ def normalize_contact_casing(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def validated_emails(df: DataFrame, as_of: str = AS_OF) -> DataFrame:
-    """Valid subscribers with lower-cased email, invalid ones with the first failing reason."""
+def validated_emails(df: DataFrame, as_of: str = AS_OF, keep=()) -> DataFrame:
+    """Valid subscribers with lower-cased email, invalid ones with the first failing reason; ``keep`` adds columns."""
     reason = C.email_rejection(F.col("email"))
     bad = reason.isNotNull()
     return df.select(
@@ -102,12 +108,15 @@ def validated_emails(df: DataFrame, as_of: str = AS_OF) -> DataFrame:
         F.col("email").alias("original_email"),
         reason.alias("rejection_reason"),
         F.when(bad, F.lit(as_of).cast("timestamp_ntz")).alias("rejected_at"),
+        *keep,
     )
 
 
 def validate_contact_emails(spark: SparkSession, root: str) -> DataFrame:
-    out, _ = publish(validated_emails(read_table(spark, root, "contacts")), "subscribers")
-    return out
+    """Subscribers and invalid addresses, written with the rest of each contact."""
+    rest = ["first_name", "last_name", "company", "country", "subscribed_at"]
+    out, _ = publish(validated_emails(read_table(spark, root, "contacts"), keep=rest), "subscribers")
+    return out.drop(*rest)
 
 
 # --- inventory ------------------------------------------------------------------
@@ -131,8 +140,11 @@ SALE_COLUMNS = ["sale_id", "product_name", "unit_price", "quantity", "discount_p
 
 
 def triaged_sales(df: DataFrame, as_of: str = AS_OF, as_of_date: str = AS_OF_DATE,
-                  id_col: str = "sale_id") -> DataFrame:
-    """Rule violations, severity and destination per sale; rejected rows keep the source as JSON."""
+                  id_col: str = "sale_id", keep=()) -> DataFrame:
+    """Rule violations, severity and destination per sale; rejected rows keep the source as JSON.
+
+    ``keep`` adds columns of the sale.
+    """
     rules = C.sale_rules(as_of_date)
     src = [F.col(c) for c in SALE_COLUMNS if c in df.columns]
     staged = df.withColumn("validation_errors", C.violated(rules)).withColumn(
@@ -146,12 +158,14 @@ def triaged_sales(df: DataFrame, as_of: str = AS_OF, as_of_date: str = AS_OF_DAT
         F.when(rejected, F.array_join("validation_errors", ",")).alias("error_list"),
         F.when(rejected, T.json_of(*src)).alias("original_data"),
         F.when(rejected, F.lit(as_of).cast("timestamp_ntz")).alias("rejected_at"),
+        *keep,
     )
 
 
 def validate_sale_ranges(spark: SparkSession, root: str) -> DataFrame:
-    out, _ = publish(triaged_sales(read_table(spark, root, "sale_records")), "sales_validated")
-    return out
+    """Sales graded by their rule violations, written whole and apart by destination."""
+    out, _ = publish(triaged_sales(read_table(spark, root, "sale_records"), keep=SALE_COLUMNS[1:]), "sales_validated")
+    return out.drop(*SALE_COLUMNS[1:])
 
 
 # --- articles -------------------------------------------------------------------
@@ -232,6 +246,35 @@ def normalize_wide_orders(spark: SparkSession, root: str) -> DataFrame:
     return wide_order_summary(wide)
 
 
+#: Written table of each entity.
+WIDE_ORDER_SINKS = {"customers": "customers_normalized", "products": "products_normalized", "orders": "orders_normalized",
+                    "lines": "order_line_items"}
+
+
+def fan_out_wide_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Feed four normalized tables from one scan of the wide export; one row per table with its rows."""
+    rows = {}
+
+    def sink(entity: str, name: str):
+        def write(wide: DataFrame) -> None:
+            table = wide_order_entities(wide)[entity]
+            rows[name] = publish(table, name, route_col=None, metrics={"rows": F.count(F.lit(1))})[1]["rows"]
+        return write
+
+    fan_out(read_table(spark, root, "wide_orders"), {name: sink(entity, name) for entity, name in WIDE_ORDER_SINKS.items()})
+    return spark.createDataFrame(list(rows.items()), "sink string, rows bigint")
+
+
+# --- refunds --------------------------------------------------------------------
+
+def switch_payment_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """Typed payments with refunds negated and other zero amounts flagged; the first case that holds applies."""
+    typed = type_payments(read_table(spark, root, "payment_strings")).filter("route = 'typed'").select(
+        "transaction_id", "amount", "transaction_date", "quantity", "is_refund", "customer_age", F.lit(None).cast("string").alias("flag"))
+    return switch(typed, [(F.col("is_refund"), {"amount": (-F.col("amount")).cast("decimal(10,2)")}),
+                          (F.col("amount") == 0, {"flag": F.lit("zero amount")})])
+
+
 # Reference SQL (DuckDB dialect, tables as views).
 VALIDATE_CONTACT_EMAILS_SQL = """
 SELECT contact_id, CASE WHEN reason IS NULL THEN 'valid' ELSE 'invalid' END AS route,
@@ -342,3 +385,18 @@ SELECT DISTINCT 'relation', article_id, NULL, NULL, NULL, r FROM (
 NORMALIZE_ARTICLE_LISTS_SQL = _article_sql()
 REFERENCE_SQL["normalize_article_lists"] = NORMALIZE_ARTICLE_LISTS_SQL
 
+
+FAN_OUT_WIDE_ORDERS_SQL = """
+SELECT 'customers_normalized' AS sink, count(*) AS rows FROM (SELECT DISTINCT customer_id FROM wide_orders)
+UNION ALL SELECT 'products_normalized', count(*) FROM (SELECT DISTINCT product_id FROM wide_orders)
+UNION ALL SELECT 'orders_normalized', count(*) FROM (SELECT DISTINCT order_id FROM wide_orders)
+UNION ALL SELECT 'order_line_items', count(*) FROM wide_orders
+"""
+
+SWITCH_PAYMENT_REFUNDS_SQL = f"""
+SELECT transaction_id, CAST(CASE WHEN is_refund THEN -amount ELSE amount END AS DECIMAL(10,2)) AS amount, transaction_date,
+       quantity, is_refund, customer_age, CASE WHEN NOT is_refund AND amount = 0 THEN 'zero amount' END AS flag
+FROM ({FIX_PAYMENT_TYPES_SQL}) WHERE route = 'typed'
+"""
+
+REFERENCE_SQL.update({"fan_out_wide_orders": FAN_OUT_WIDE_ORDERS_SQL, "switch_payment_refunds": SWITCH_PAYMENT_REFUNDS_SQL})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import constraints as K
@@ -30,9 +30,9 @@ def sale_contract(as_of_date: str = AS_OF_DATE) -> list:
 
 def check_sale_columns(spark: SparkSession, root: str) -> DataFrame:
     """Not-null, length and range constraints of sales; passing and failing rows written apart."""
-    out = K.check_columns(read_table(spark, root, "sale_records"), sale_contract(), ["sale_id"])
-    written, _ = publish(out, "sales_contract", route_col="passed")
-    return written
+    sales = read_table(spark, root, "sale_records")
+    written, _ = publish(K.check_columns(sales, sale_contract(), sales.columns), "sales_contract", route_col="passed")
+    return written.select("sale_id", "passed", "violations")
 
 
 def check_customer_uniqueness(spark: SparkSession, root: str) -> DataFrame:
@@ -52,41 +52,43 @@ def check_order_references(spark: SparkSession, root: str) -> DataFrame:
                                        "product_id": ("product_fk", products)}, ["order_id"])
 
 
-def wide_order_contracts(wide: DataFrame) -> DataFrame:
-    """Own rules per entity, then parents first: a rejected or absent parent rejects its children."""
-    ents = wide_order_entities(wide)
-    c = F.col
-
-    def status(df, key, own):
-        return df.select(F.col(key).alias("entity_id"), F.coalesce(own, F.lit(False)).alias("own_fail"))
-
-    cust = status(ents["customers"], "customer_id",
-                  c("first_name").isNull() | c("last_name").isNull() | c("email").isNull())
-    prod = status(ents["products"], "product_id", c("name").isNull())
-    orders = ents["orders"].select("order_id", "customer_id", (c("customer_id").isNull() | c("order_date").isNull()).alias("own_fail"))
-    cust_ok = cust.select(F.col("entity_id").alias("customer_id"), (~c("own_fail")).alias("cust_ok"))
-    orders = orders.join(cust_ok, "customer_id", "left").select(
-        F.col("order_id").alias("entity_id"), "own_fail", F.coalesce("cust_ok", F.lit(False)).alias("parent_ok"))
-    order_ok = orders.select(F.col("entity_id").alias("order_id"),
-                             (~c("own_fail") & c("parent_ok")).alias("order_ok"))
-    prod_ok = prod.select(F.col("entity_id").alias("product_id"), (~c("own_fail")).alias("prod_ok"))
-    lines = (ents["lines"].join(order_ok, "order_id", "left").join(broadcast_if_small(prod_ok), "product_id", "left")
-             .select(F.col("id").alias("entity_id"),
-                     (c("order_id").isNull() | c("product_id").isNull() | c("quantity").isNull() | (c("quantity") <= 0))
-                     .alias("own_fail"),
-                     (F.coalesce("order_ok", F.lit(False)) & F.coalesce("prod_ok", F.lit(False))).alias("parent_ok")))
-
-    def outcome(df, kind, has_parent=True):
-        parent = F.col("parent_ok") if has_parent else F.lit(True)
-        reason = F.when(F.col("own_fail"), "own").when(~parent, "parent_rejected")
-        return df.select(F.lit(kind).alias("kind"), "entity_id", reason.isNull().alias("passed"), reason.alias("reason"))
-
-    return (outcome(cust, "customer", False).unionByName(outcome(prod, "product", False))
-            .unionByName(outcome(orders, "order")).unionByName(outcome(lines, "line")))
+def ruled(entities: DataFrame, broken: Column, parent_ok: Column | None = None) -> DataFrame:
+    """Adds ``passed`` and ``reason``: an own rule broken, else a parent rejected or absent."""
+    reason = F.when(F.coalesce(broken, F.lit(False)), "own")
+    if parent_ok is not None:
+        reason = reason.when(~F.coalesce(parent_ok, F.lit(False)), "parent_rejected")
+    return entities.withColumn("reason", reason).withColumn("passed", F.col("reason").isNull())
 
 
 def enforce_wide_order_contracts(spark: SparkSession, root: str) -> DataFrame:
-    out, _ = publish(wide_order_contracts(read_table(spark, root, "wide_orders")), "wide_contracts", route_col="passed")
+    """Checks the entities of the wide export, parents first: a rejected or absent parent rejects its children.
+
+    Each entity table is written whole, passing and rejected rows apart, before
+    its children are checked against it.
+    """
+    tables = wide_order_entities(read_table(spark, root, "wide_orders"))
+    c = F.col
+
+    def written(kind: str, checked: DataFrame) -> DataFrame:
+        return publish(checked, f"wide_{kind}_checked", route_col="passed")[0]
+
+    def outcome_of(parents: DataFrame, key: str, name: str) -> DataFrame:
+        return parents.select(key, c("passed").alias(name))
+
+    customers = written("customer", ruled(tables["customers"], c("first_name").isNull() | c("last_name").isNull() | c("email").isNull()))
+    products = written("product", ruled(tables["products"], c("name").isNull()))
+    orders = tables["orders"].join(outcome_of(customers, "customer_id", "customer_ok"), "customer_id", "left")
+    orders = written("order", ruled(orders, c("customer_id").isNull() | c("order_date").isNull(), c("customer_ok")).drop("customer_ok"))
+    lines = (tables["lines"].join(outcome_of(orders, "order_id", "order_ok"), "order_id", "left")
+             .join(outcome_of(products, "product_id", "product_ok"), "product_id", "left"))
+    broken = c("order_id").isNull() | c("product_id").isNull() | c("quantity").isNull() | (c("quantity") <= 0)
+    lines = written("line", ruled(lines, broken, c("order_ok") & c("product_ok")).drop("order_ok", "product_ok"))
+
+    out = None
+    for kind, key, table in (("customer", "customer_id", customers), ("product", "product_id", products),
+                             ("order", "order_id", orders), ("line", "id", lines)):
+        part = table.select(F.lit(kind).alias("kind"), c(key).alias("entity_id"), "passed", "reason")
+        out = part if out is None else out.unionByName(part)
     return out
 
 

@@ -32,11 +32,11 @@ def apply_batches(spark: SparkSession, batches: list[DataFrame], base: str, keys
 
 
 def upsert_customers(spark: SparkSession, root: str, on_conflict: str = "update") -> DataFrame:
-    """Sign-ups merged into a customer snapshot in two batches, the second applied twice."""
+    """Sign-ups merged into a customer snapshot in two batches."""
     rows = read_table(spark, root, "customer_records")
     early = F.coalesce(F.col("created_at") < F.lit("2025-01-01 00:00:00").cast("timestamp_ntz"), F.lit(True))
     first, second = rows.filter(early), rows.filter(~early)
-    return apply_batches(spark, [first, second, second], new_run_dir(spark, "customer_snapshot"),
+    return apply_batches(spark, [first, second], new_run_dir(spark, "customer_snapshot"),
                          on_conflict=on_conflict).select("customer_id", *[c for c in rows.columns if c != "customer_id"])
 
 

@@ -14,7 +14,8 @@ from sluice.sources.tables import read_table
 
 def with_sequence_and_content_key(df: DataFrame, order_cols: list[str], id_col: str) -> DataFrame:
     content = F.sha2(json_of(*[F.col(c) for c in df.columns if c != id_col]), 256)
-    return dense_sequence(df.withColumn("content_key", content), order_cols, "seq")
+    narrow = df.select(*dict.fromkeys([id_col, *order_cols]), content.alias("content_key"))
+    return dense_sequence(narrow, order_cols, "seq")
 
 
 def add_audit_sequence(spark: SparkSession, root: str) -> DataFrame:

@@ -20,13 +20,17 @@ PLACEHOLDER_PARENT_ID = 0
 
 
 def repaired_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Each order under the three policies: quarantine, null the broken key, or point it at a placeholder."""
+    """Each order under the three policies: quarantine, null the broken key, or point it at a placeholder.
+
+    Further columns of the orders follow the outcome.
+    """
+    further = [c for c in orders.columns if c not in ("order_id", "customer_id", "product_id")]
     flagged = orphan_flags(orders, {"customer_id": customers, "product_id": products})
     c_broken = F.col("customer_id").isNotNull() & F.col("customer_id_orphan")
     p_broken = F.col("product_id").isNotNull() & F.col("product_id_orphan")
     broken = F.array_compact(F.array(F.when(c_broken, F.lit("customer_id")), F.when(p_broken, F.lit("product_id"))))
     base = flagged.select("order_id", "customer_id", "product_id", c_broken.alias("cb"), p_broken.alias("pb"),
-                          broken.alias("broken"))
+                          broken.alias("broken"), *further)
     ph = F.lit(PLACEHOLDER_PARENT_ID).cast("bigint")
     policies = F.array(
         F.struct(F.lit("quarantine").alias("policy"), F.col("customer_id").alias("c"), F.col("product_id").alias("p"),
@@ -36,20 +40,21 @@ def repaired_orders(orders: DataFrame, customers: DataFrame, products: DataFrame
         F.struct(F.lit("placeholder").alias("policy"), F.when(F.col("cb"), ph).otherwise(F.col("customer_id")).alias("c"),
                  F.when(F.col("pb"), ph).otherwise(F.col("product_id")).alias("p"), F.lit("clean").alias("route")),
     )
-    return base.select("order_id", "broken", F.explode(policies).alias("x")).select(
-        "order_id", "x.policy", F.col("x.c").alias("customer_id"), F.col("x.p").alias("product_id"), "x.route", "broken")
+    return base.select("order_id", "broken", *further, F.explode(policies).alias("x")).select(
+        "order_id", "x.policy", F.col("x.c").alias("customer_id"), F.col("x.p").alias("product_id"), "x.route", "broken", *further)
 
 
 def repair_order_references(spark: SparkSession, root: str) -> DataFrame:
-    orders = read_table(spark, root, "order_feed", ["order_id", "customer_id", "product_id"])
+    """Orders under each policy, written whole and apart by policy and route, with the placeholder parents."""
+    orders = read_table(spark, root, "order_feed")
     customers = read_table(spark, root, "customer_records", ["customer_id"])
     products = broadcast_if_small(read_table(spark, root, "product_catalog", ["product_id"]))
     out = repaired_orders(orders, customers, products)
-    written, _ = publish(out, "orders_repaired", route_col="policy")
-    placeholder = spark.range(1).select(F.lit(PLACEHOLDER_PARENT_ID).cast("bigint").alias("product_id"),
-                                        F.lit("unknown").alias("product_name"))
-    publish(placeholder, "placeholder_products", route_col=None)
-    return written
+    written, _ = publish(out, "orders_repaired", route_col=["policy", "route"])
+    for name, key, label in (("customers", "customer_id", "last_name"), ("products", "product_id", "product_name")):
+        parent = spark.range(1).select(F.lit(PLACEHOLDER_PARENT_ID).cast("bigint").alias(key), F.lit("unknown").alias(label))
+        publish(parent, f"placeholder_{name}", route_col=None)
+    return written.select("order_id", "policy", "customer_id", "product_id", "route", "broken")
 
 
 # --- missing fields -------------------------------------------------------------
@@ -58,16 +63,17 @@ REQUIRED_CUSTOMER_FIELDS = ["first_name", "last_name", "email"]
 
 
 def routed_missing_fields(df: DataFrame, as_of: str = AS_OF) -> DataFrame:
-    """Defaults for optional fields; rows missing a required field are rejected, naming them."""
+    """Whole rows with defaults for optional fields; rows missing a required field are rejected, naming them."""
     missing = F.array_compact(F.array(*[F.when(T.is_blank(F.col(c)), F.lit(c)) for c in REQUIRED_CUSTOMER_FIELDS]))
     return df.select("row_id", F.when(F.size(missing) > 0, "rejected").otherwise("clean").alias("route"),
                      missing.alias("missing"), F.coalesce("phone", F.lit("unknown")).alias("phone"),
-                     F.coalesce("created_at", F.lit(as_of).cast("timestamp_ntz")).alias("created_at"))
+                     F.coalesce("created_at", F.lit(as_of).cast("timestamp_ntz")).alias("created_at"),
+                     "customer_id", *REQUIRED_CUSTOMER_FIELDS)
 
 
 def route_missing_customer_fields(spark: SparkSession, root: str) -> DataFrame:
     out, _ = publish(routed_missing_fields(read_table(spark, root, "customer_records")), "customers_filled")
-    return out
+    return out.select("row_id", "route", "missing", "phone", "created_at")
 
 
 # --- dates ----------------------------------------------------------------------

@@ -51,8 +51,8 @@ def manage_zones(spark: SparkSession, root: str) -> DataFrame:
     for name in RAW_TABLES:
         Z.save_to_zone(spark.read.schema(declared_schema(name)).parquet(table_path(root, name)), "raw", name)
     listing = Z.list_zones(spark)
-    Z.drop_zones(spark)
-    Z.drop_zones(spark)
+    Z.drop_zones(spark, base)
+    Z.drop_zones(spark, base)
     if Z.list_zones(spark):
         raise RuntimeError("zones still list tables after teardown")
     return spark.createDataFrame(listing, Z.LISTING_SCHEMA)
@@ -66,55 +66,53 @@ CLEANING_INPUTS = {
 }
 
 
-def _cleaning_outputs(raw: dict[str, DataFrame]) -> dict:
-    """job -> (output, route column, clean routes, rejected routes)."""
-    wide = raw["wide_orders"]
-    lines = J.wide_order_entities(wide)["lines"]
+def cleaning_outputs(raw: dict[str, DataFrame]) -> dict[str, tuple[dict[str, DataFrame], dict[str, DataFrame]]]:
+    """job -> (clean tables, rejected tables); the first clean table has one row per accepted input row."""
+    def split(graded: DataFrame, name: str, accepted: str) -> tuple[dict, dict]:
+        return {name: graded.filter(F.col("route") == accepted)}, {name: graded.filter(F.col("route") != accepted)}
+
+    articles = J.article_tables(raw["article_feed"])
+    wide = J.wide_order_entities(raw["wide_orders"])
     return {
-        "fix_payment_types": (J.type_payments(raw["payment_strings"]), "route", ["typed"], ["rejected"]),
-        "dedupe_customers": (J.first_signups(raw["customer_records"]), None, None, []),
-        "normalize_contact_casing": (J.normalized_contacts(raw["contacts"]), None, None, []),
-        "trim_stock_whitespace": (J.trimmed_stock(raw["stock_list"]), None, None, []),
-        "validate_contact_emails": (J.validated_emails(raw["contacts"]), "route", ["valid"], ["invalid"]),
-        "validate_sale_ranges": (J.triaged_sales(raw["sale_records"]), "route", ["clean"], ["review", "high_priority"]),
-        "normalize_article_lists": (J.article_tables(raw["article_feed"]), "kind", ["article"], []),
-        "normalize_wide_orders": (lines.withColumn("kind", F.lit("line")), "kind", ["line"], []),
+        "fix_payment_types": split(J.type_payments(raw["payment_strings"]), "payments", "typed"),
+        "dedupe_customers": ({"customers": J.first_signups(raw["customer_records"])}, {}),
+        "normalize_contact_casing": ({"contacts": J.normalized_contacts(raw["contacts"])}, {}),
+        "trim_stock_whitespace": ({"stock": J.trimmed_stock(raw["stock_list"])}, {}),
+        "validate_contact_emails": split(J.validated_emails(raw["contacts"], keep=["first_name", "last_name", "subscribed_at"]),
+                                         "subscribers", "valid"),
+        "validate_sale_ranges": split(J.triaged_sales(raw["sale_records"], keep=J.SALE_COLUMNS[1:]), "sales", "clean"),
+        "normalize_article_lists": ({"articles": articles.filter("kind = 'article'"),
+                                     "article_links": articles.filter("kind <> 'article'")}, {}),
+        "normalize_wide_orders": ({J.WIDE_ORDER_SINKS[e]: wide[e] for e in ("lines", "customers", "products", "orders")}, {}),
     }
 
 
+def reconciled(job: str, source: int, clean: int, rejected: int, dropped: int) -> tuple:
+    """One report row; input rows that no count explains are unaccounted."""
+    return job, source, clean, rejected, dropped, source - clean - rejected - dropped
+
+
 def run_cleaning(spark: SparkSession, root: str, base: str) -> list[tuple]:
-    """Every cleaning job: raw zone copy, clean and rejected outputs, and reconciled counts.
+    """Every cleaning job from a raw zone copy into the clean and rejected zones, with reconciled counts.
 
-    Counts are observed while each output is written, so no job's data is
-    scanned twice for the report.
+    Rows are counted while each table is written; repeated sign-ups are counted
+    on their own, so that a row lost on the way shows.
     """
-    raw_dir = f"{base}/raw"
+    rows = {"rows": F.count(F.lit(1))}
+
     def copy(name):
         src = spark.read.schema(declared_schema(name)).parquet(table_path(root, name))
-        return publish(src, f"raw_{name}", route_col=None, path=f"{raw_dir}/{name}", metrics={"rows": F.count(F.lit(1))})
+        return publish(src, name, route_col=None, path=f"{base}/raw/{name}", metrics=rows)
 
     copies = run_concurrently({name: (lambda n=name: copy(n)) for name in sorted(set(CLEANING_INPUTS.values()))})
-    raw = {name: df for name, (df, _) in copies.items()}
-    source_rows = {name: m["rows"] for name, (_, m) in copies.items()}
-
-    def write(job, out, route_col, clean_routes, rejected_routes):
-        metrics = {"all": F.count(F.lit(1))}
-        if route_col:
-            metrics["clean"] = F.count_if(F.col(route_col).isin(*clean_routes))
-            metrics["rejected"] = F.count_if(F.col(route_col).isin(*rejected_routes)) if rejected_routes else F.lit(0)
-        return publish(out, job, route_col=route_col, path=f"{base}/zones/{job}", metrics=metrics)[1]
-
-    outputs = _cleaning_outputs(raw)
-    observed = run_concurrently({job: (lambda j=job, spec=spec: write(j, *spec)) for job, spec in outputs.items()})
-    rows = []
-    for job, (out, route_col, clean_routes, rejected_routes) in outputs.items():
-        source = source_rows[CLEANING_INPUTS[job]]
-        m = observed[job]
-        clean = m["clean"] if route_col else m["all"]
-        rejected = m.get("rejected", 0)
-        dropped = source - m["all"] if job == "dedupe_customers" else 0
-        rows.append((job, source, clean, rejected, dropped, source - clean - rejected - dropped))
-    return rows
+    outputs = cleaning_outputs({name: df for name, (df, _) in copies.items()})
+    writes = {(job, zone, name): (lambda z=zone, n=name, t=table: publish(t, n, route_col=None, path=f"{base}/{z}/{n}", metrics=rows)[1]["rows"])
+              for job, zones in outputs.items() for zone, tables in zip(("clean", "rejected"), zones) for name, table in tables.items()}
+    written = run_concurrently(writes)
+    repeats = J.repeated_signups(copies["customer_records"][0])
+    return [reconciled(job, copies[CLEANING_INPUTS[job]][1]["rows"], written[job, "clean", next(iter(clean))],
+                       sum(written[job, "rejected", name] for name in rejected), repeats if job == "dedupe_customers" else 0)
+            for job, (clean, rejected) in outputs.items()]
 
 
 RECONCILIATION_DDL = ("job string, source_rows bigint, clean_rows bigint, rejected_rows bigint, "

@@ -15,7 +15,7 @@ def read_back(spark, path: str, schema: StructType, fmt: str = "parquet") -> Dat
     return spark.read.schema(schema).format(fmt).load(path).select(*schema.fieldNames())
 
 
-def publish(df: DataFrame, name: str, route_col: str | None = "route",
+def publish(df: DataFrame, name: str, route_col: str | list[str] | None = "route",
             path: str | None = None, metrics: dict | None = None) -> tuple[DataFrame, dict]:
     """Write ``df`` (one folder per route) and return it read back, plus any metrics.
 
@@ -30,7 +30,7 @@ def publish(df: DataFrame, name: str, route_col: str | None = "route",
         observed = df.observe(obs, *[m.alias(k) for k, m in metrics.items()])
     writer = observed.write.mode("overwrite")
     if route_col:
-        writer = writer.partitionBy(route_col)
+        writer = writer.partitionBy(*([route_col] if isinstance(route_col, str) else route_col))
     writer.parquet(path)
     values = dict(obs.get) if obs is not None else {}
     return read_back(spark, path, df.schema), values
@@ -64,7 +64,7 @@ def write_with_fallback(df: DataFrame, sinks: list[tuple[str, Callable[[DataFram
             attempts.append((name, True, None))
             return attempts
         except Exception as exc:  # a sink may refuse for any reason; pass it on
-            reason = f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
+            reason = f"{type(exc).__name__}: {exc}"
             attempts.append((name, False, reason))
     raise RuntimeError(f"every sink refused the batch; last error: {reason}")
 

@@ -17,6 +17,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(root: str, name: str) -> str:
+    """Path pattern of a table that a file stream can read, whether the table is one file or a folder of files."""
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, root: str, name: str, columns=None, where: Column | None = None,
                schema=None, spread: bool = False) -> DataFrame:
     """Projected scan of one table; ``where`` and ``columns`` reach the Parquet reader.

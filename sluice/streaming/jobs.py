@@ -25,18 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from sluice.operators.logs import parse_event_xml, parse_syslog
 from sluice.plans.cleaning import validated_emails
-from sluice.plans.logs import parsed_events, parsed_syslog
 from sluice.sources.sinks import upsert_snapshot
 
 
-def table_stream(spark: SparkSession, path: str, schema: StructType, file_glob: str | None = None,
-                 max_files: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files as a stream, optionally only files matching ``file_glob``
-    and a few files per batch."""
+def table_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """Read the Parquet files of a folder or path pattern as a stream, optionally a few files per batch."""
     reader = spark.readStream.schema(schema).format("parquet")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(path)
@@ -75,24 +71,13 @@ def read_clean_contacts(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def parse_logs_stream(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Each record to exactly one sink: syslog, event or dead letter."""
+    """Each record with its text to exactly one sink: syslog, event or dead letter."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        cached = batch.select("line_id", "value").persist()
-        try:
-            sys_ = parsed_syslog(cached)
-            ev = parsed_events(cached)
-            both = (sys_.select("line_id", F.col("route").alias("s_route"), F.col("host").alias("s_host"),
-                                F.col("event_time").alias("s_time"))
-                    .join(ev.select("line_id", F.col("route").alias("e_route"), F.col("computer").alias("e_host"),
-                                    F.col("event_time").alias("e_time")), "line_id"))
-            sink_col = (F.when(F.col("s_route") == "parsed", "syslog").when(F.col("e_route") == "parsed", "event")
-                        .otherwise("dead_letter"))
-            out = both.select("line_id", sink_col.alias("sink"),
-                              F.when(sink_col == "syslog", F.col("s_host")).when(sink_col == "event", F.col("e_host")).alias("host"),
-                              F.when(sink_col == "syslog", F.col("s_time")).when(sink_col == "event", F.col("e_time")).alias("event_time"))
-            out.write.mode("overwrite").partitionBy("sink").parquet(_batch_path(f"{sink}/records", batch_id))
-        finally:
-            cached.unpersist()
+        parsed = batch.select("line_id", "value", parse_syslog(F.col("value")).alias("s"), parse_event_xml(F.col("value")).alias("e"))
+        either = lambda syslog, event: F.when(F.col("s.ok"), F.col(syslog)).when(F.col("e.ok"), F.col(event))
+        out = parsed.select("line_id", F.when(F.col("s.ok"), "syslog").when(F.col("e.ok"), "event").otherwise("dead_letter").alias("sink"),
+                            either("s.host", "e.computer").alias("host"), either("s.event_time", "e.event_time").alias("event_time"), "value")
+        out.write.mode("overwrite").partitionBy("sink").parquet(_batch_path(f"{sink}/records", batch_id))
 
     return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 

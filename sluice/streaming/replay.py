@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.sources.schemas import declared_schema
-from sluice.sources.tables import new_run_dir
+from sluice.sources.tables import new_run_dir, table_pattern
 from sluice.streaming import jobs as S
 
 
@@ -22,14 +22,14 @@ def run_to_end(query) -> None:
 
 def stream_clean_contacts(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     run_dir = run_dir or new_run_dir(spark, "stream_contacts")
-    source = S.table_stream(spark, root, declared_schema("contacts"), "contacts.parquet")
+    source = S.table_stream(spark, table_pattern(root, "contacts"), declared_schema("contacts"))
     run_to_end(S.clean_contacts_stream(source, f"{run_dir}/sink", f"{run_dir}/checkpoint"))
     return S.read_clean_contacts(spark, f"{run_dir}/sink")
 
 
 def stream_parse_logs(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     run_dir = run_dir or new_run_dir(spark, "stream_logs")
-    source = S.table_stream(spark, root, declared_schema("log_lines"), "log_lines.parquet")
+    source = S.table_stream(spark, table_pattern(root, "log_lines"), declared_schema("log_lines"))
     run_to_end(S.parse_logs_stream(source, f"{run_dir}/sink", f"{run_dir}/checkpoint"))
     return S.read_parsed_logs(spark, f"{run_dir}/sink")
 
@@ -37,7 +37,7 @@ def stream_parse_logs(spark: SparkSession, root: str, run_dir: str | None = None
 def stream_upsert_customers(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     run_dir = run_dir or new_run_dir(spark, "stream_customers")
     schema = declared_schema("customer_records")
-    source = S.table_stream(spark, root, schema, "customer_records.parquet")
+    source = S.table_stream(spark, table_pattern(root, "customer_records"), schema)
     run_to_end(S.upsert_customers_stream(source, f"{run_dir}/snapshot", f"{run_dir}/checkpoint"))
     snap = S.latest_snapshot(spark, f"{run_dir}/snapshot", schema)
     return snap.select("customer_id", *[c for c in schema.fieldNames() if c != "customer_id"])
