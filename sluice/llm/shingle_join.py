@@ -8,11 +8,17 @@ exactly.
 
 Hashed counts of unrelated texts of like length are alike, so one tree over a
 whole corpus would compare nearly all of them.  The corpus is therefore first
-divided without losing a link.  Sets at or above the threshold differ in few
-shingles; dealt into more groups than that, at least one group of theirs is
-equal in content.  Texts with an equal group fall into one cell, and a tree is
-built and searched per cell.  Large cells are cut into blocks of near size that
-meet pairwise in separate tasks.
+divided into cells of texts with a key in common, and a tree is built and
+searched per cell.  Large cells are cut into blocks of near size that meet
+pairwise in separate tasks.  Two kinds of keys serve high and low thresholds:
+
+- Sets at or above a high threshold differ in few shingles.  Dealt into more
+  groups than that, at least one group of theirs is equal in content, so no link
+  is lost.
+- Below ``GROUPS_FROM`` percent such groups hold so few shingles that any shared
+  passage makes some equal.  There a key is the smallest shingles under several
+  hash functions.  It takes so many keys that a link goes unseen with a
+  probability of at most ``MISS``.
 """
 
 from __future__ import annotations
@@ -37,6 +43,10 @@ CLASS_RATIO = 1.5
 BLOCK_ROWS = 128
 #: Coordinates of a point, and entries of an R-tree node.
 GROUPS, FANOUT = 64, 16
+#: Threshold in percent from which groups of shingles make the keys.
+GROUPS_FROM = 85
+#: Smallest shingles in one key, and the chance that a pair right at the threshold has no key in common.
+MINIMA, MISS = 6, 1e-9
 
 
 def size_class(n: int) -> int:
@@ -91,6 +101,22 @@ def group_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def minimum_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of one set from its smallest shingles under many hash functions."""
+    if not len(hashes):
+        return np.zeros(0, np.uint64)
+    count = math.ceil(math.log(MISS) / math.log(1 - (percent / 100) ** MINIMA))
+    factors = mix(np.arange(1, count * MINIMA + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
+    for at in range(0, len(short), 512):
+        np.minimum(least, (factors[:, None] * short[at:at + 512]).min(1), out=least)
+    keys = np.arange(count, dtype=np.uint64)
+    for column in least.reshape(count, MINIMA).T:
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
+    return keys
+
+
 def points_of(sets: list[np.ndarray]) -> np.ndarray:
     """Count of shingles per hash group, one row per set."""
     return np.stack([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets])
@@ -166,7 +192,9 @@ def local_links(ids: list, sets: list[np.ndarray], sides: np.ndarray, percent: i
 
 
 def text_classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, set_key, group_keys) of every text; set_key is NULL for an empty set."""
+    """(doc_id, n_shingles, set_key, near_keys) of every text; set_key is NULL for an empty set."""
+    near_keys = group_keys if percent >= GROUPS_FROM else minimum_keys
+
     def classify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
@@ -177,11 +205,11 @@ def text_classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[part.start:part.stop], pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(keys, pa.binary()),
-                     pa.array([group_keys(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "set_key", "group_keys"])
+                     pa.array([near_keys(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "set_key", "near_keys"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        classify, "doc_id long, n_shingles long, set_key binary, group_keys array<long>")
+        classify, "doc_id long, n_shingles long, set_key binary, near_keys array<long>")
 
 
 def link_similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -196,10 +224,10 @@ def link_similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     """
     run_dir = new_run_dir(docs.sparkSession, "shingle-join")
     classes = materialize(text_classes(docs, words, percent), f"{run_dir}/classes")
-    heads = (classes.filter("set_key is not null and doc_id is not null")
-             .groupBy("set_key").agg(F.min("doc_id").alias("head")))
-    keyed = (classes.filter("size(group_keys) > 0").join(heads, (classes.doc_id == heads["head"]) & (classes.set_key == heads.set_key))
-             .select("head", "n_shingles", F.explode("group_keys").alias("key")))
+    heads = (classes.filter("set_key is not null").groupBy("set_key")
+             .agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("copies")))
+    keyed = (classes.filter("size(near_keys) > 0").join(heads, (classes.doc_id == heads["head"]) & (classes.set_key == heads.set_key))
+             .select("head", "n_shingles", F.explode("near_keys").alias("key")))
     first = F.first("head").over(Window.partitionBy("key").orderBy("head"))
     near = keyed.select("head", first.alias("other")).filter("head <> other")
     cells = linked_components(near, "head", "other")
@@ -207,9 +235,15 @@ def link_similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
         cells.select(F.col("component").alias("node"), "component").distinct())
     links = materialize(_cell_links(docs, classes, members, words, percent), f"{run_dir}/links")
     joined = linked_components(links, "a", "b")
-    heads = (heads.join(joined, heads["head"] == joined["node"], "left")
-             .select("set_key", F.coalesce("component", "head").alias("component_id")))
-    return (classes.select("doc_id", "n_shingles", "set_key").join(heads, "set_key", "left")
+    heads = materialize(heads.join(joined, heads["head"] == joined["node"], "left")
+                        .select("set_key", "copies", F.coalesce("component", "head").alias("component_id")), f"{run_dir}/heads")
+    # fewer than a thousand classes can each hold a thousandth of all rows; these don't meet in a shuffle
+    is_common = F.col("copies") * 1000 > classes.count()
+    common = heads.filter(is_common).select("set_key", F.struct("component_id").alias("common"))
+    rows = classes.select("doc_id", "n_shingles", "set_key").join(F.broadcast(common), "set_key", "left")
+    settled = F.col("common").isNotNull() | F.col("set_key").isNull()
+    rare = rows.filter(~settled).join(heads.filter(~is_common), "set_key")
+    return (rows.filter(settled).withColumn("component_id", F.col("common.component_id")).unionByName(rare.drop("copies"))
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
