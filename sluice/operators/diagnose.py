@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.operators.keys import left_join_by_key
+
 
 def _c(x):
     return F.col(x) if isinstance(x, str) else x
@@ -81,21 +83,17 @@ def profile_table(df: DataFrame, table_name: str, extra: dict[str, tuple[str, st
     return metrics_to_rows(totals, labels, table_name)
 
 
-def orphan_flags(child: DataFrame, references: dict[str, DataFrame], null_spread: int = 512) -> DataFrame:
+def orphan_flags(child: DataFrame, references: dict[str, DataFrame]) -> DataFrame:
     """Add ``<fk>_orphan``: the key is NULL or matches no parent key.
 
     ``references`` maps a child column to a one-column DataFrame of parent
     keys (repeats allowed).  Parents are reduced to distinct keys before the
-    join, so repeated parents never multiply child rows.  NULL child keys can
-    never match, so they are spread over ``null_spread`` join partitions by a
-    row hash instead of all landing in one.
+    join, so repeated parents never multiply child rows.
     """
     out = child
     for fk, parents in references.items():
         keys = (parents.select(F.col(parents.columns[0]).alias(fk)).filter(F.col(fk).isNotNull()).distinct()
-                .withColumn("_spread", F.lit(0)).withColumn(f"_{fk}_hit", F.lit(True)))
-        salted = out.withColumn("_spread", F.when(F.col(fk).isNull(), F.pmod(F.xxhash64(*child.columns), F.lit(null_spread)))
-                                .otherwise(F.lit(0)))
-        out = salted.join(keys, [fk, "_spread"], "left").drop("_spread")
+                .withColumn(f"_{fk}_hit", F.lit(True)))
+        out = left_join_by_key(out, keys, fk)
         out = out.withColumn(f"{fk}_orphan", F.col(f"_{fk}_hit").isNull()).drop(f"_{fk}_hit")
     return out

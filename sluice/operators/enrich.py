@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.operators.keys import left_join_by_key
 from sluice.sources.tables import broadcast_if_small
 
 
@@ -20,7 +21,7 @@ def lookup(df: DataFrame, table: DataFrame, key: str, values: list[str], default
     defaults = defaults or {}
     one = (table.filter(F.col(key).isNotNull()).groupBy(key)
            .agg(F.min(F.struct(*values)).alias("_v")).select(key, "_v.*", F.lit(True).alias("_hit")))
-    joined = df.join(broadcast_if_small(one, max_broadcast_rows), key, "left")
+    joined = left_join_by_key(df, broadcast_if_small(one, max_broadcast_rows), key)
     out = joined.withColumn(found, F.coalesce(F.col("_hit"), F.lit(False)))
     for v in values:
         if v in defaults:

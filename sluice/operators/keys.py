@@ -75,6 +75,17 @@ def dense_sequence(df: DataFrame, order_cols: list[str], name: str = "seq",
             .drop("_part", "_local", "_offset"))
 
 
+def left_join_by_key(df: DataFrame, other: DataFrame, key: str, null_spread: int = 512) -> DataFrame:
+    """Left join on ``key``.
+
+    Rows with a NULL key can't match, so a hash of the row deals them over
+    ``null_spread`` join partitions instead of one.
+    """
+    spread = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(null_spread))).otherwise(0)
+    return (df.withColumn("_spread", spread)
+            .join(other.withColumn("_spread", F.lit(0).cast("bigint")), [key, "_spread"], "left").drop("_spread"))
+
+
 def later_occurrence_flags(df: DataFrame, checks: dict[str, str], order_by) -> DataFrame:
     """Flag each row whose key already appeared on an earlier row.
 
@@ -92,7 +103,7 @@ def later_occurrence_flags(df: DataFrame, checks: dict[str, str], order_by) -> D
     for flag, key in checks.items():
         first = (distinct_rows.filter(F.col(key).isNotNull())
                  .groupBy(key).agg(F.min("_ord").alias(f"_first_{flag}")))
-        out = out.join(first, key, "left")
+        out = left_join_by_key(out, first, key)
     out = expand_copies(out, "_copies", "_copy")
     for flag, key in checks.items():
         is_first = (F.col("_ord") == F.col(f"_first_{flag}")) & (F.col("_copy") == 1)

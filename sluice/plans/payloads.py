@@ -3,24 +3,15 @@ conversion, pseudonymization and cell-level change logs."""
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.text import trim_unicode, trim_unicode_sql
 from sluice.operators import logs as L
 from sluice.operators import payloads as X
-from sluice.operators.payloads import json_leaves
 from sluice.plans.cleaning import contact_case_exprs
 from sluice.sources.sinks import publish
-from sluice.sources.tables import read_table
-
-# Python helpers here run inside tasks; ship them by value so workers need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from sluice.sources.tables import materialize, new_run_dir, read_table
 
 
 def clean_web_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -36,66 +27,52 @@ def flatten_event_props(spark: SparkSession, root: str) -> DataFrame:
     return X.flatten_json(read_table(spark, root, "events", ["event_id", "props"], spread=True), "event_id", "props")
 
 
-def infer_json_contract(leaves: DataFrame, documents: int, required_share: float = 0.9,
-                        max_paths: int = 10_000) -> dict[str, tuple[str, bool]]:
-    """Table-wide contract from leaf rows: path -> (dominant type, required).
+#: Lowest and highest value of event properties; None leaves a side open.
+PROPERTY_BOUNDS = {"k": (0, None)}
 
-    One aggregation over all leaves; the result has one row per distinct
-    path and is refused beyond ``max_paths``, so it can travel to the tasks.
-    """
-    per_type = (leaves.filter(F.col("type") != "invalid").groupBy("path", "type")
-                .agg(F.count(F.lit(1)).alias("n")))
-    per_path = per_type.groupBy("path").agg(F.sum("n").alias("present"), F.max_by("type", "n").alias("type"))
-    rows = per_path.limit(max_paths + 1).collect()
-    if len(rows) > max_paths:
-        raise ValueError(f"more than {max_paths} distinct JSON paths; pass an explicit contract")
-    return {r["path"]: (r["type"], documents > 0 and r["present"] >= required_share * documents) for r in rows}
-
-
-def _check_document(text, contract, bounds):
-    leaves = json_leaves(text)
-    if leaves and leaves[0][1] == "invalid":
-        return ["invalid_json"]
-    seen = {p: (t, v) for p, t, v in leaves}
-    errors = [f"missing:{p}" for p, (_, req) in contract.items() if req and p not in seen]
-    for p, (t, v) in seen.items():
-        want = contract.get(p)
-        if want is not None and t != want[0] and t != "null":
-            errors.append(f"type:{p}")
-        if p in bounds and t == "number":
-            lo, hi = bounds[p]
-            x = json.loads(v)
-            if (lo is not None and x < lo) or (hi is not None and x > hi):
-                errors.append(f"bound:{p}")
-    return errors
-
-
-def validated_json(df: DataFrame, id_col: str, col: str, contract: dict, bounds: dict | None = None) -> DataFrame:
-    """Check each document against the contract: required paths, types and numeric bounds."""
-    bounds = bounds or {}
-    id_type = df.schema[id_col].dataType.simpleString()
-
-    def check(batches):
-        for pdf in batches:
-            errs = [[] if t is None else _check_document(t, contract, bounds) for t in pdf[col]]
-            yield pd.DataFrame({id_col: pdf[id_col], "route": ["rejected" if e else "valid" for e in errs],
-                                "errors": errs})
-
-    return df.select(id_col, col).mapInPandas(check, f"{id_col} {id_type}, route string, errors array<string>")
-
-
-def validate_event_props(spark: SparkSession, root: str, bounds: dict | None = None) -> DataFrame:
-    """Infer a table-wide schema for event properties, then reject rows breaking it.
-
-    A leaf path is required when at least 90% of documents have it; its type
-    is the commonest type seen.  A row is rejected when it is not valid JSON,
-    misses a required path, holds a path with another type, or breaks a
-    caller-given numeric bound.  NULL properties pass.
+
+def validated_json(df: DataFrame, id_col: str, col: str, bounds: dict | None = None, required_share: float = 0.9) -> DataFrame:
+    """(id, route, errors) per row: documents that break the schema which most of them follow are ``rejected``.
+
+    Errors read ``invalid_json``; ``missing:<path>`` for a leaf path that at
+    least ``required_share`` of the documents have; ``type:<path>`` for another
+    type than the commonest there, JSON null aside; and ``bound:<path>`` for a
+    number outside ``bounds``, which maps paths to (lowest, highest).  NULL
+    documents pass.  Equal texts are judged once, by their digest.
     """
-    events = read_table(spark, root, "events", ["event_id", "props"], spread=True)
-    documents = events.filter(F.try_parse_json("props").isNotNull()).count()
-    contract = infer_json_contract(X.flatten_json(events, "event_id", "props"), documents)
-    return validated_json(events, "event_id", "props", contract, bounds)
+    docs = df.select(id_col, col, F.md5(col).alias("_doc"))
+    leaves = materialize(X.flatten_json(docs, "_doc", col), new_run_dir(df.sparkSession, "json-leaves"))
+    is_invalid = F.col("type") == "invalid"
+    documents = docs.filter(F.col(col).isNotNull()).count() - leaves.filter(is_invalid).count()
+    types = leaves.filter(~is_invalid).groupBy("path", "type").agg(F.count(F.lit(1)).alias("n"))
+    known = F.when(F.col("type") != "null", F.struct("n", "type"))
+    paths = types.groupBy("path").agg(F.sum("n").alias("present"), F.max(known)["type"].alias("usual"), F.count(known).alias("types"))
+    # no more paths than an average document has leaves, over the share
+    required = [r["path"] for r in paths.filter(F.col("present") >= required_share * documents).select("path").collect()]
+    # only paths of several types can hold a wrong one
+    mixed = paths.filter("types > 1").select("path", "usual")
+    outside = F.lit(False)
+    for path, (low, high) in (bounds or {}).items():
+        x = F.col("value").try_cast("double")
+        broken = (x < low if low is not None else F.lit(False)) | (x > high if high is not None else F.lit(False))
+        outside = outside | ((F.col("path") == path) & (F.col("type") == "number") & broken)
+    error = lambda kind, when: F.collect_set(F.when(when, F.concat(F.lit(f"{kind}:"), "path")))
+    judged = (leaves.join(mixed, "path", "left").groupBy("_doc")
+              .agg(F.max(is_invalid).alias("invalid"), F.collect_set(F.when(F.col("path").isin(required), F.col("path"))).alias("present"),
+                   F.array_sort(F.concat(error("type", (F.col("type") != F.col("usual")) & ~F.col("type").isin("null", "invalid")),
+                                         error("bound", outside))).alias("broken")))
+    wanted = F.array(*map(F.lit, sorted(required))).cast("array<string>")
+    none = F.array().cast("array<string>")
+    missing = F.transform(F.array_except(wanted, F.coalesce("present", none)), lambda p: F.concat(F.lit("missing:"), p))
+    errors = (F.when(F.col(col).isNull(), none).when(F.col("invalid"), F.array(F.lit("invalid_json")))
+              .otherwise(F.concat(missing, F.coalesce("broken", none))))
+    return (docs.join(judged, "_doc", "left").withColumn("errors", errors)
+            .select(id_col, F.when(F.size("errors") > 0, "rejected").otherwise("valid").alias("route"), "errors"))
+
+
+def validate_event_props(spark: SparkSession, root: str) -> DataFrame:
+    """Infer a table-wide schema for event properties, then reject rows breaking it or ``PROPERTY_BOUNDS``."""
+    return validated_json(read_table(spark, root, "events", ["event_id", "props"], spread=True), "event_id", "props", PROPERTY_BOUNDS)
 
 
 def converted_payloads(df: DataFrame, id_col: str = "line_id", col: str = "value") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators.clean import normalize_case, normalize_whitespace
 from sluice.operators.payloads import extract_patterns, normalize_timestamps, unarchive
+from sluice.plans.payloads import validated_json
 
 
 def test_unarchive_formats_and_bad_payloads(spark):
@@ -56,3 +57,21 @@ def test_protect_columns_policies(spark):
     r = out.first()
     assert out.columns == ["id", "email", "last", "d"] and r.last == "S" and str(r.d) == "2024-03-01"
     assert out.select(decrypt_column(F.col("email"), key).alias("e")).first().e == " A@X.io "
+
+
+def test_validated_json_rejects_what_breaks_the_common_schema(spark):
+    usual = [(i, f'{{"k": {i}, "tag": "a"}}') for i in range(40)]
+    # made-up documents that each break one rule, then some that break none
+    odd = [(100, '{"k": "7", "tag": "a"}'), (101, '{"tag": "a"}'), (102, '{"k": -1, "tag": "a"}'), (103, "{"),
+           (104, None), (105, '{"k": null, "tag": "a"}'), (106, '{"k": 1, "tag": "a", "more": [1]}'), (None, '{"k": 1, "tag": "a"}')]
+    rows = spark.createDataFrame([*usual, *odd, odd[0]], "id int, doc string")
+    found = validated_json(rows, "id", "doc", {"k": (0, None)}).collect()
+    assert len(found) == len(usual) + len(odd) + 1
+    assert {(r["id"], *r["errors"]) for r in found if r["route"] == "rejected"} == {
+        (100, "type:k"), (101, "missing:k"), (102, "bound:k"), (103, "invalid_json")}
+
+
+def test_validated_json_takes_any_number_of_paths(spark):
+    # made-up list with more elements than any table has columns
+    rows = spark.createDataFrame([(1, str(list(range(12_000)))), (2, "[1]"), (3, "[1]")], "id int, doc string")
+    assert {r["id"]: r["route"] for r in validated_json(rows, "id", "doc").collect()} == {1: "valid", 2: "valid", 3: "valid"}
