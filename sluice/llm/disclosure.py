@@ -2,13 +2,14 @@
 
 Addresses and numbers are found by pattern.  A word can reveal such an entity
 even where the entity itself is removed, so co-occurrence over the whole corpus
-estimates how much a nearby word tells about it: the pointwise mutual
+estimates how much a nearby word tells about it: the smoothed pointwise mutual
 information of word and entity, as a share of the information in the entity.
 Words above the threshold are removed from the documents that hold the entity.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterable, Iterator
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from sluice.llm.membership import mark_likely, only_listed
 from sluice.sources.tables import materialize, new_run_dir
 
 KINDS = ("email", "ip", "card", "phone")
@@ -65,52 +67,85 @@ def entity_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def near_words(text: str, start: int, end: int) -> list[str]:
+    """Lower-case words of ``text[start:end]``, without those that its edges cut."""
+    return [m[0].lower() for m in WORD.finditer(text, start, end)
+            if not (m.start() == start > 0 and text[start - 1].isalpha() or m.end() == end < len(text) and text[end].isalpha())]
+
+
 def contexts(text: str, spans: list[tuple[str, int, int]], near: int) -> list[dict]:
-    """Each (word, entity) pair of a text once, with the neighbours of the word as its phrasing."""
-    pairs = {}
+    """Each (word, entity) pair of a text once, with a digest of all words around the entity as its passage."""
+    around: dict[str, list[str]] = {}
     for kind, a, b in spans:
-        entity = f"{kind}:{text[a:b].lower()}"
-        for side in (text[max(0, a - near):a], text[b:b + near]):
-            words = [w.lower() for w in WORD.findall(side)]
-            for before, word, after in zip(["", *words], words, [*words[1:], ""]):
-                pairs.setdefault((word, entity), f"{before} {after}")
-    return [{"term": t, "entity": e, "phrasing": p} for (t, e), p in pairs.items()]
+        words = around.setdefault(f"{kind}:{text[a:b].lower()}", [])
+        words += [*near_words(text, max(0, a - near), a), "", *near_words(text, b, min(len(text), b + near)), ""]
+    found = []
+    for entity, words in around.items():
+        digest = hashlib.blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=8).digest()
+        passage = int.from_bytes(digest, "little", signed=True)
+        found += [{"term": t, "entity": entity, "passage": passage} for t in dict.fromkeys(words)]
+    return found
 
 
-def disclosing_terms(docs: DataFrame, near: int, phrasings: int, threshold: float) -> DataFrame:
+def words_of_texts(docs: DataFrame, copied: DataFrame) -> DataFrame:
+    """(term, texts): in how many distinct texts each word stands; ``copied`` lists the hashes of texts with copies."""
+    marked = mark_likely(docs.select("text", F.xxhash64("text").alias("_hash")), "_hash", copied, "_copied")
+    once = marked.filter("not _copied").select("text").unionByName(marked.filter("_copied").select("text").distinct())
+    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
+    return once.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
+
+
+def disclosing_terms(docs: DataFrame, near: int, threshold: float, doubt: float) -> DataFrame:
     """(doc_id, terms): the words to remove from each document.
 
-    Evidence for a word needs as many distinct phrasings, so that copies of one
-    passage, however many, don't turn all its words into evidence.
+    The chance of the entity where the word stands is smoothed by ``doubt`` rows
+    in which the entity is as frequent as anywhere.  So one document can be
+    evidence, for a word that hardly stands elsewhere, once there are enough
+    texts to tell that (270 by default).  Copies of a passage, and of a text,
+    count once.
     """
     run_dir = new_run_dir(docs.sparkSession, "disclosure")
-    item = "struct<term:string,entity:string,phrasing:string>"
+    docs = docs.filter(F.col("text").isNotNull())
 
     def look(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("term", pa.string()), ("entity", pa.string()), ("phrasing", pa.string())]))
+        kind = pa.list_(pa.struct([("term", pa.string()), ("entity", pa.string()), ("passage", pa.int64())]))
         for batch in batches:
             found = [contexts(t, entity_spans(t), near) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, kind)], ["doc_id", "pairs"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("hash"), pa.array(found, kind)], ["doc_id", "hash", "pairs"])
 
-    pairs = (may_hold_entities(docs.select(F.col("doc_id").cast("long"), "text"), True)
-             .mapInArrow(look, f"doc_id long, pairs array<{item}>").select("doc_id", F.inline("pairs")))
+    pairs = (may_hold_entities(docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("hash")), True)
+             .mapInArrow(look, "doc_id long, hash long, pairs array<struct<term:string,entity:string,passage:long>>")
+             .select("doc_id", "hash", F.inline("pairs")))
     pairs = materialize(pairs, f"{run_dir}/pairs")
-    together = (pairs.groupBy("term", "entity")
-                .agg(F.countDistinct("phrasing").alias("phrasings"), F.count(F.lit(1)).alias("both"))
-                .filter(F.col("phrasings") >= phrasings))
-    together = materialize(together, f"{run_dir}/together")
-    holding = pairs.select("doc_id", "entity").distinct()
-    with_entity = holding.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    with_term = (docs.select(F.explode(words).alias("term")).join(together.select("term").distinct(), "term")
-                 .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
-    rows = F.lit(float(max(2, docs.count())))
-    information = F.log(rows / F.col("with_entity"))
-    told = F.log(F.col("both") * rows / (F.col("with_term") * F.col("with_entity")))
-    revealing = (together.join(with_term, "term").join(with_entity, "entity")
-                 .filter((information > 0) & (told >= threshold * information)).select("term", "entity"))
-    return materialize(holding.join(revealing, "entity").groupBy("doc_id").agg(F.collect_set("term").alias("terms")),
-                       f"{run_dir}/terms")
+    texts = materialize(docs.groupBy(F.xxhash64("text").alias("hash")).agg(F.count(F.lit(1)).alias("copies")), f"{run_dir}/texts")
+    rows = float(max(2, texts.count()))
+    together = (pairs.filter("term <> ''").select("term", "entity", "passage", "hash").distinct().groupBy("term", "entity")
+                .agg(F.countDistinct("passage").alias("both"), F.count(F.lit(1)).alias("both_texts")))
+    together = materialize(together.withColumn("_term", F.xxhash64("term")), f"{run_dir}/together")
+
+    # (chance of the entity where the word stands) >= (chance anywhere) ** (1 - threshold) is the score passing the threshold
+    given = lambda both, elsewhere, chance: (both + doubt * chance) / (both + F.greatest(elsewhere, F.lit(0)) + doubt)
+    # words too common to reveal even the rarest entity go first, as they stand near very many
+    most = together.groupBy("term").agg(F.max("both").alias("most"), F.max("both_texts").alias("most_texts"))
+    rare = (most.join(words_of_texts(docs, texts.filter("copies > 1").select("hash")), "term", "left")
+            .withColumn("texts", F.coalesce("texts", "most_texts"))
+            .filter(given(F.col("most"), F.col("texts") - F.col("most_texts"), F.lit(1.0)) >= rows ** (threshold - 1)))
+    rare = materialize(rare.select("term", "texts"), f"{run_dir}/rare")
+    holding = pairs.groupBy("doc_id", "entity", "passage").agg(F.lit(1)).select("doc_id", "entity", "passage")
+    entities = materialize(holding.groupBy("entity").agg(F.countDistinct("passage").alias("passages"), F.count(F.lit(1)).alias("docs")),
+                           f"{run_dir}/entities")
+    chance = F.col("passages") / rows
+    revealing = (only_listed(together, "_term", rare.select(F.xxhash64("term"))).join(rare, "term").join(entities, "entity")
+                 .filter((chance < 1) & (given(F.col("both"), F.col("texts") - F.col("both_texts"), chance) >= F.pow(chance, F.lit(1 - threshold))))
+                 .groupBy("entity", "docs").agg(F.collect_set("term").alias("terms")))
+    revealing = materialize(revealing, f"{run_dir}/revealing")
+    # entities with over a thousandth of the rows are fewer than 1000 and go to all tasks
+    often = F.col("docs") > (entities.agg(F.sum("docs")).first()[0] or 0) / 1000 + 1
+    holding = holding.select("doc_id", "entity")
+    seldom = holding.join(F.broadcast(entities.filter(often).select("entity")), "entity", "left_anti")
+    told = (holding.join(F.broadcast(revealing.filter(often)), "entity")
+            .unionByName(seldom.join(revealing.filter(~often), "entity")))
+    return materialize(told.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms")), f"{run_dir}/terms")
 
 
 def may_hold_entities(docs: DataFrame, yes: bool) -> DataFrame:
@@ -131,7 +166,7 @@ def remove_spans(text: str, spans: list[tuple[str, int, int]]) -> str:
     return "".join([*out, text[at:]])
 
 
-def protect_documents(docs: DataFrame, near: int = 100, phrasings: int = 3, threshold: float = 0.9) -> DataFrame:
+def protect_documents(docs: DataFrame, near: int = 100, threshold: float = 0.9, doubt: float = 0.75) -> DataFrame:
     """``docs`` with personal data removed from ``text``, and ``spans`` telling what was found where.
 
     Spans are (kind, start, end) in code points of the original text, by kind
@@ -140,7 +175,7 @@ def protect_documents(docs: DataFrame, near: int = 100, phrasings: int = 3, thre
     and have no spans; every row gives one row.
     """
     docs = docs.drop("spans")
-    terms = disclosing_terms(docs, near, phrasings, threshold).withColumnRenamed("doc_id", "_doc").withColumnRenamed("terms", "_terms")
+    terms = disclosing_terms(docs, near, threshold, doubt).withColumnRenamed("doc_id", "_doc").withColumnRenamed("terms", "_terms")
     schema = StructType([*docs.schema.fields, StructField("spans", SPANS)])
 
     def sanitise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,6 +194,9 @@ def protect_documents(docs: DataFrame, near: int = 100, phrasings: int = 3, thre
             columns = {n: batch.column(n) for n in batch.schema.names} | {"text": pa.array(texts, pa.string()), "spans": pa.array(spans, kind)}
             yield pa.RecordBatch.from_arrays([columns[f.name] for f in schema], [f.name for f in schema])
 
-    held = may_hold_entities(docs, True)
-    held = held.join(terms, held["doc_id"] == terms["_doc"], "left").drop("_doc").mapInArrow(sanitise, schema)
+    held = mark_likely(may_hold_entities(docs, True), "doc_id", terms.select("_doc"), "_likely")
+    listed = held.filter("_likely").drop("_likely")
+    listed = listed.join(terms, listed["doc_id"] == terms["_doc"], "left").drop("_doc")
+    held = listed.unionByName(held.filter("not _likely").drop("_likely").withColumn("_terms", F.lit(None).cast("array<string>")))
+    held = held.mapInArrow(sanitise, schema)
     return held.unionByName(may_hold_entities(docs, False).withColumn("spans", F.array().cast(SPANS)))

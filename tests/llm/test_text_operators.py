@@ -155,6 +155,20 @@ def test_revealing_words_are_removed(spark):
     assert rows[66]["text"] is None and rows[68]["text"] == "call <PHONE> now"
 
 
+def test_words_near_rare_entities_are_removed(spark):
+    rng = random.Random(11)
+    # invented people and numbers: one in a single text, one in fixed wording, one in copies of a text beside a common word
+    texts = [f"{words(rng, 40)} the {words(rng, 20)}" for _ in range(400)]
+    texts += [f"the {words(rng, 3)} Quimbly the +1 (222) 555-0102 the"]
+    texts += [f"{words(rng, 30)} the call Anna Schmidt at +1 (222) 555-0103 the {words(rng, 30)}" for _ in range(4)]
+    texts += ["Vexley asks the office at +1 (222) 555-0104"] * 50 + [f"the office {words(rng, 9)}" for _ in range(30)]
+    rows = {r["doc_id"]: r["text"] for r in disclosure.protect_documents(frame(spark, texts)).collect()}
+    assert len(rows) == len(texts)
+    assert "Quimbly" not in rows[400] and rows[400].startswith("the ")
+    assert all("Schmidt" not in rows[i] and " the " in rows[i] for i in range(401, 405))
+    assert len({rows[i] for i in range(405, 455)}) == 1 and "Vexley" not in rows[405] and "the office" in rows[405]
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(8)
     rows = [(words(rng, 60) if i % 4 else re.sub(" ", "!! ", words(rng, 60)), int(i % 4 > 0)) for i in range(400)]
