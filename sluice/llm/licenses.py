@@ -104,28 +104,60 @@ def telling_words(text: str, least: float) -> np.ndarray:
     return np.unique(hashes[order[:len(hashes) - int(np.ceil(least * len(hashes))) + 1]])
 
 
+def tightened(words: list[int], pairs: list[tuple[int, int]], wording: list[int]) -> list[tuple[int, int]]:
+    """The same match with its words as near to each other as the text has them."""
+    places = [i for i, _ in pairs]
+    for k in range(len(pairs) - 2, -1, -1):
+        places[k] = max(i for i in range(places[k], places[k + 1]) if words[i] == wording[pairs[k][1]])
+    for k in range(1, len(pairs)):
+        places[k] = next(i for i in range(places[k - 1] + 1, places[k] + 1) if words[i] == wording[pairs[k][1]])
+    return [(i, j) for i, (_, j) in zip(places, pairs)]
+
+
+def matches(words: list[int], wording: list[int], start: int, end: int, need: int) -> Iterator[list[tuple[int, int]]]:
+    """Matches of at least ``need`` words around ``words[start:end]``, which widens as long as that adds words."""
+    n = len(wording)
+    align = lambda a, b: [(a + i, j) for i, j in aligned(words[a:b], wording)]
+    pairs = align(start, end)
+    while start > 0 or end < len(words):
+        wide = max(0, start - n), min(len(words), end + n)
+        more = align(*wide)
+        if len(more) <= len(pairs):
+            break
+        (start, end), pairs = wide, more
+    todo = [(start, end, pairs)]
+    while todo:
+        start, end, pairs = todo.pop()
+        if len(pairs) >= need:
+            pairs = tightened(words, pairs, wording)
+            yield pairs
+            for a, b in ((start, pairs[0][0]), (pairs[-1][0] + 1, end)):
+                if b - a >= need:
+                    todo.append((a, b, align(a, b)))
+
+
 def statements(words: np.ndarray, wordings: dict[str, tuple[np.ndarray, np.ndarray]], least: float) -> list[tuple[str, int, int, float]]:
-    """(license, first word, word after the last, coverage) of each statement; where some overlap, the best covered.
+    """(license, first word, word after the last, coverage) of each statement; where some overlap, the one of most words.
 
     ``wordings`` has the words and the telling words of each license.
     """
-    found = []
+    found, text = set(), words.tolist()
     for name, (wording, telling) in wordings.items():
         told = np.concatenate(([0], np.cumsum(np.isin(words, telling))))
         if not told[-1]:
             continue
         n, need = len(wording), int(np.ceil(least * len(wording)))
         hits = np.concatenate(([0], np.cumsum(np.isin(words, wording))))
-        # any passage as long as the wording lies whole in one of these windows
-        starts = np.arange(0, max(1, len(words) - n + 1), n)
-        ends = np.minimum(starts + 2 * n, len(words))
+        # windows only tell where to look: any passage up to three times as long as the wording lies whole in one
+        starts = np.arange(0, max(1, len(words)), n)
+        ends = np.minimum(starts + 4 * n, len(words))
         full = (hits[ends] - hits[starts] >= need) & (told[ends] > told[starts])
-        for start in starts[full].tolist():
-            pairs = aligned(words[start:start + 2 * n].tolist(), wording.tolist())
-            if len(pairs) >= need:
-                found.append((-len(pairs) / n, -len(pairs), start + pairs[0][0], start + pairs[-1][0] + 1, name))
+        for start, end in zip(starts[full].tolist(), ends[full].tolist()):
+            for pairs in matches(text, wording.tolist(), start, end, need):
+                a, b = pairs[0][0], pairs[-1][0] + 1
+                found.add((-len(pairs), -len(pairs) / n, b - a, a, b, name))
     kept: list[tuple[str, int, int, float]] = []
-    for coverage, _, a, b, name in sorted(found):
+    for _, coverage, _, a, b, name in sorted(found):
         if all(b <= x or y <= a for _, x, y, _ in kept):
             kept.append((name, a, b, -coverage))
     return sorted(kept, key=lambda s: s[1])

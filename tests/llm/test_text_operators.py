@@ -225,6 +225,13 @@ def test_licenses(spark):
     assert found == {2: {"mit": 1}, 3: {"all-rights-reserved": 3}, 4: {"mit-notice": 1}, 6: {"cc-by-4.0": 1}}
 
 
+def test_statement_with_insertions_at_every_offset(spark):
+    line = "Released under the terms and conditions of the MIT License"
+    texts = ["so " * k + line + " ok" * (k % 7) for k in range(25)]
+    found = licenses.find_licenses(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["license"], r["start_word"], r["end_word"], r["coverage"]) for r in found] == [(k, "mit", k, k + 10, 1.0) for k in range(25)]
+
+
 @pytest.mark.parametrize("a,b,n", [("abcde", "abxde", 4), ("xxabc", "abc", 3), ("aabb", "ab", 2), ("", "a", 0), ("abab", "abab", 4)])
 def test_alignment(a, b, n):
     pairs = licenses.aligned(list(a), list(b))
