@@ -232,6 +232,25 @@ def test_statement_with_insertions_at_every_offset(spark):
     assert [(r["doc_id"], r["license"], r["start_word"], r["end_word"], r["coverage"]) for r in found] == [(k, "mit", k, k + 10, 1.0) for k in range(25)]
 
 
+def test_licenses_and_their_relatives(spark):
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = licenses.WORDINGS["bsd-3-clause-text"]
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": "gpl-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl-3.0",
+        "This work is licensed under the GNU General Public License, version 9.": None,
+        gnu.format("General", 3): "gpl-3.0-notice", gnu.format("General", 2): "gpl-2.0-notice",
+        gnu.format("Lesser General", "2.1"): "lgpl-2.1-notice", gnu.format("Affero General", 3): "agpl-3.0-notice",
+        "Licensed under CC BY-ND 4.0": "cc-by-nd-4.0", "Licensed under CC BY 4.0": "cc-by-4.0", "Licensed under CC BY 3.0": "cc-by-3.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.": "mpl-2.0-notice",
+        bsd: "bsd-3-clause-text", licenses.WORDINGS["bsd-2-clause-text"]: "bsd-2-clause-text", "Licensed under CC0 1.0": "cc0-1.0",
+    }
+    found = {i: [] for i in range(len(texts))}
+    for r in licenses.find_licenses(frame(spark, list(texts))).collect():
+        found[r["doc_id"]].append(r["license"])
+    assert list(found.values()) == [[name] if name else [] for name in texts.values()]
+
+
 @pytest.mark.parametrize("a,b,n", [("abcde", "abxde", 4), ("xxabc", "abc", 3), ("aabb", "ab", 2), ("", "a", 0), ("abab", "abab", 4)])
 def test_alignment(a, b, n):
     pairs = licenses.aligned(list(a), list(b))
