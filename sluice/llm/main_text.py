@@ -5,7 +5,9 @@ block of the page is a line with a ratio of text to tags; Gaussian smoothing
 spreads it over neighbours, and a threshold between the two clusters of ratios
 tells content from clutter.  Regions of the page with a line above it are kept
 whole, so that short headings and paragraphs stay with their article.  Parts
-that their markup names as something else than content never count.
+that their markup names as something else than content don't count.  A class, id,
+role or form tag may also lie around a whole page, so an article inside such a
+part counts unless another one lies in fewer of them.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +31,15 @@ summary table tbody td tfoot th thead tr ul""".split())
 NESTED = frozenset("""article aside audio body button canvas datalist details dialog div dl fieldset figure footer form head header
 iframe main map menu nav noscript object ol script search section select style svg table td template textarea title ul video""".split())
 #: Elements that never hold main text.
-CLUTTER = frozenset("""aside audio button canvas datalist dialog footer form head iframe map menu nav noscript object script search
+CLUTTER = frozenset("""aside audio button canvas datalist dialog footer head iframe map menu nav noscript object script search
 select style svg template textarea title video""".split())
-#: Words in class or id that name such a part, and roles that do.
-CLUTTER_NAMES = frozenset("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent
-cookie cookies disqus menu modal navbar navigation newsletter notice notices popup promo promotion related replies respond share
-sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Classes and ids of such parts, and roles that name them.
+CLUTTER_NAMES = frozenset("""ad ad-container ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
+comment-form comment-list comment-respond comments comments-area consent cookie cookie-banner cookie-bar cookie-consent cookie-notice
+cookies disqus disqus_thread footer-widgets main-menu main-nav main-navigation menu modal nav-links nav-menu navbar navigation
+newsletter newsletter-signup notice notices popup post-navigation promo promotion related related-articles related-posts replies
+respond share share-buttons sharing sidebar site-navigation social social-links social-share sponsor sponsored subscribe toolbar
+widget widget-area""".split())
 CLUTTER_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
 #: Elements that mark an article as such.
 ARTICLES = frozenset(("article", "main"))
@@ -41,20 +47,40 @@ ARTICLES = frozenset(("article", "main"))
 GAUSSIAN = np.exp(-np.arange(-2, 3) ** 2 / 2.0)
 
 
+class Element(NamedTuple):
+    """An open element: whether it is clutter by its kind or by its names, its region, and how many parts named so it lies in."""
+
+    tag: str = ""
+    never: bool = False
+    named: bool = False
+    region: int = 0
+    depth: int = 0
+    article: str = ""
+
+
+class Line(NamedTuple):
+    region: int
+    text: str
+    tags: int
+    depth: int
+    article: str
+
+
 class PageLines(HTMLParser):
-    """Collects the blocks of a page as (region, text, tags); a region is an article or the nearest container."""
+    """Collects the blocks of a page as lines; a region is an article or the nearest container."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[int, str, int]] = []
-        self.open: list[tuple[str, bool, int]] = []
+        self.lines: list[Line] = []
+        self.open: list[Element] = []
         self.text: list[str] = []
         self.tags = self.regions = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((self.open[-1][2] if self.open else 0, text, self.tags))
+            inside = self.open[-1] if self.open else Element()
+            self.lines.append(Line(inside.region, text, self.tags, inside.depth if inside.article else 0, inside.article))
             self.tags = 0
         self.text = []
 
@@ -65,30 +91,33 @@ class PageLines(HTMLParser):
         elif tag in ("br", "img"):
             self.text.append(" ")
         if tag in NESTED:
-            _, hidden, region = self.open[-1] if self.open else ("", False, 0)
-            in_article = any(t in ARTICLES for t, _, _ in self.open)
-            if not in_article:
+            _, never, named, region, depth, article = self.open[-1] if self.open else Element()
+            if not article:
                 self.regions += 1
                 region = self.regions
-            self.open.append((tag, hidden or self.is_clutter(tag, dict(attrs), in_article), region))
+            values = dict(attrs)
+            never = never or tag in CLUTTER or tag == "header" and not article or "hidden" in values
+            if tag in ARTICLES:
+                named, article = values.get("role") in CLUTTER_ROLES, tag
+            elif self.is_named_clutter(tag, values):
+                named, depth = True, depth + 1
+            self.open.append(Element(tag, never, named, region, depth, article))
 
     @staticmethod
-    def is_clutter(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
-        if tag in CLUTTER or tag == "header" and not in_article or attrs.get("role") in CLUTTER_ROLES or "hidden" in attrs:
-            return True
-        names = re.findall(r"[a-z]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())
-        return tag not in ARTICLES and tag != "body" and not CLUTTER_NAMES.isdisjoint(names)
+    def is_named_clutter(tag: str, attrs: dict[str, str | None]) -> bool:
+        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().split()
+        return tag == "form" or attrs.get("role") in CLUTTER_ROLES or tag != "body" and not CLUTTER_NAMES.isdisjoint(names)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
-        if tag in NESTED and any(t == tag for t, _, _ in self.open):
-            while self.open.pop()[0] != tag:
+        if tag in NESTED and any(e.tag == tag for e in self.open):
+            while self.open.pop().tag != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
+        if not (self.open and (self.open[-1].never or self.open[-1].named)):
             self.text.append(data)
 
 
@@ -111,12 +140,15 @@ def main_text(html: str | None) -> str:
     page.end_line()
     if not page.lines:
         return ""
-    ratios = np.array([len(text) / max(1, tags) for _, text, tags in page.lines])
+    # an article among comments or teasers lies in more parts named as clutter than the page's own
+    depth = min([line.depth for line in page.lines if line.article == "article"] or [line.depth for line in page.lines if line.article] or [0])
+    lines = [line for line in page.lines if line.depth <= depth]
+    ratios = np.array([len(line.text) / max(1, line.tags) for line in lines])
     weights = np.convolve(np.ones(len(ratios)), GAUSSIAN, "full")[2:-2]
     smooth = np.convolve(ratios, GAUSSIAN, "full")[2:-2] / weights
     bar = threshold(smooth)
-    content = {region for (region, _, _), ratio in zip(page.lines, smooth) if ratio >= bar}
-    return "\n\n".join(text for region, text, _ in page.lines if region in content)
+    content = {line.region for line, ratio in zip(lines, smooth) if ratio >= bar}
+    return "\n\n".join(line.text for line in lines if line.region in content)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -199,6 +199,13 @@ def test_main_text(body, text):
     assert main_text.main_text(PAGE.format(body)) == text
 
 
+@pytest.mark.parametrize("wrapper", ['div class="has-sidebar"', 'div id="content-sidebar-wrap"', "form", 'div class="widget"', 'main><div class="widget"'])
+def test_wrappers_keep_their_article(wrapper):
+    comments = '<div id="comments"><article><p>A reader says something long about the page.</article></div>'
+    body = f"<{wrapper}><article><h1>A</h1><p>One two three</p></article>{comments}</{wrapper.split()[0].split('>')[0]}>"
+    assert main_text.main_text(PAGE.format(body)) == "A\n\nOne two three"
+
+
 def test_main_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "plain", "x"), (4, "<article>cut &am", "x")], "page_id long, html string, text string")
     assert [r["text"] for r in main_text.extract_main_text(pages).orderBy("page_id").collect()] == ["", "", "plain", "cut &am"]
