@@ -4,7 +4,8 @@ The standard library's parser reports a page as a stream of tags and text.  Each
 block of the page is a line with a ratio of text to tags; Gaussian smoothing
 spreads it over neighbours, and a threshold between the two clusters of ratios
 tells content from clutter.  Regions of the page with a line above it are kept
-whole, so that short headings and paragraphs stay with their article.  Parts
+whole, with all that stands between their lines of content, so that short
+headings, paragraphs and lists stay with their article.  Parts
 that their markup names as something else than content don't count.  A class, id,
 role or form tag may also lie around a whole page, so an article inside such a
 part counts unless another one lies in fewer of them.
@@ -30,6 +31,8 @@ summary table tbody td tfoot th thead tr ul""".split())
 #: Elements whose end tags matter for nesting.
 NESTED = frozenset("""article aside audio body button canvas datalist details dialog div dl fieldset figure footer form head header
 iframe main map menu nav noscript object ol script search section select style svg table td template textarea title ul video""".split())
+#: Elements that belong to the region around them.
+PARTS = frozenset("dl figure ol table ul".split())
 #: Elements that never hold main text.
 CLUTTER = frozenset("""aside audio button canvas datalist dialog footer head iframe map menu nav noscript object script search
 select style svg template textarea title video""".split())
@@ -92,7 +95,7 @@ class PageLines(HTMLParser):
             self.text.append(" ")
         if tag in NESTED:
             _, never, named, region, depth, article = self.open[-1] if self.open else Element()
-            if not article:
+            if not article and tag not in PARTS:
                 self.regions += 1
                 region = self.regions
             values = dict(attrs)
@@ -148,7 +151,15 @@ def main_text(html: str | None) -> str:
     smooth = np.convolve(ratios, GAUSSIAN, "full")[2:-2] / weights
     bar = threshold(smooth)
     content = {line.region for line, ratio in zip(lines, smooth) if ratio >= bar}
-    return "\n\n".join(line.text for line in lines if line.region in content)
+    keep = np.array([line.region in content for line in lines])
+    # a long line counts as content even where the end tags of a list before it lower its ratio
+    ends: dict[int, tuple[int, int]] = {}
+    for i, (line, ratio) in enumerate(zip(lines, smooth)):
+        if line.region in content and max(ratio, len(line.text)) >= bar:
+            ends[line.region] = ends.get(line.region, (i, i))[0], i
+    for first, last in ends.values():
+        keep[first:last + 1] = True
+    return "\n\n".join(line.text for line, kept in zip(lines, keep) if kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

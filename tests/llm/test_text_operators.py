@@ -206,6 +206,13 @@ def test_wrappers_keep_their_article(wrapper):
     assert main_text.main_text(PAGE.format(body)) == "A\n\nOne two three"
 
 
+@pytest.mark.parametrize("part", ["<ul>{}</ul>", "<ol>{}</ol>", "<div><ul>{}</ul></div>"])
+def test_short_lists_stay_between_long_paragraphs(part):
+    long, items = ("Long text. " * 27).strip(), [f"A short item number {i}" for i in range(9)]
+    body = f"<div class=story><p>{long}</p>{part.format(''.join(f'<li>{i}</li>' for i in items))}<p>{long}</p></div>"
+    assert main_text.main_text(PAGE.format(body)) == "\n\n".join([long, *items, long])
+
+
 def test_main_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "plain", "x"), (4, "<article>cut &am", "x")], "page_id long, html string, text string")
     assert [r["text"] for r in main_text.extract_main_text(pages).orderBy("page_id").collect()] == ["", "", "plain", "cut &am"]
