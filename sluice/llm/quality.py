@@ -79,14 +79,15 @@ def log_count_ratios(counts: np.ndarray) -> np.ndarray:
     return np.log(shares[1] / shares[0])
 
 
-def fit_hinge(rows: list[np.ndarray], labels: np.ndarray, scale: np.ndarray, cost: float = 1.0,
+def fit_hinge(rows: list[np.ndarray], labels: np.ndarray, copies: np.ndarray, scale: np.ndarray, cost: float = 1.0,
               passes: int = 15, seed: int = 7) -> np.ndarray:
     """Weights per indicator and a bias, by dual coordinate descent; rows count with unit length.
 
-    The classes weigh the same in total, so that a rare one isn't given up.
+    Each row stands for as many as ``copies`` says.  The classes weigh the same in total, so that a rare one isn't given up.
     """
     signs = np.where(labels == 1, 1.0, -1.0)
-    upper = np.where(labels == 1, 0.5 / max(1, (labels == 1).sum()), 0.5 / max(1, (labels == 0).sum())) * cost * len(rows)
+    totals = np.where(labels == 1, copies[labels == 1].sum(), copies[labels == 0].sum())
+    upper = 0.5 * copies / totals * cost * len(rows)
     values = [scale[r] / max(1e-12, np.sqrt((scale[r] ** 2).sum())) for r in rows]
     weights, bias, alpha = np.zeros(FEATURES), 0.0, np.zeros(len(rows))
     rng = np.random.default_rng(seed)
@@ -105,8 +106,8 @@ def train_quality(labelled: DataFrame, sample_rows: int = 8000) -> tuple[np.ndar
     """(scale, weights) from rows of text and label 0 or 1.
 
     The log-count ratios cover all rows.  The model is fitted on about
-    ``sample_rows`` of them, drawn by a hash of the text.  With one class only,
-    or none, every text scores as that class, or 0.5.
+    ``sample_rows`` distinct ones, drawn by a hash of the text; one with more
+    copies is likelier drawn, and stands for them all.  With one class only, or none, every text scores as that class, or 0.5.
     """
     labelled = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label")).filter("label in (0, 1)")
     counts, totals = class_counts(labelled)
@@ -114,16 +115,20 @@ def train_quality(labelled: DataFrame, sample_rows: int = 8000) -> tuple[np.ndar
     if not totals.all():
         return scale, np.append(np.zeros(FEATURES), float(totals[1] > 0) - float(totals[0] > 0))
     share = min(1.0, sample_rows / totals.sum())
-    drawn = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    labelled = labelled.withColumn("hash", F.xxhash64("text"))
+    chosen = (labelled.groupBy("hash", "label").agg(F.count(F.lit(1)).alias("copies"))
+              .filter(F.pmod("hash", F.lit(1 << 20)) < F.floor(F.col("copies") * share * (1 << 20)) + 1))
+    drawn = labelled.join(F.broadcast(chosen), ["hash", "label"]).select("text", "label", "copies").distinct()
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [x.astype("<i4").tobytes() for x in indicators(batch.column("text").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.binary())], ["label", "found"])
+            yield pa.RecordBatch.from_arrays([batch.column("label"), batch.column("copies"), pa.array(found, pa.binary())], ["label", "copies", "found"])
 
-    rows = drawn.mapInArrow(describe, "label int, found binary").collect()
-    rows.sort(key=lambda r: (r["label"], bytes(r["found"])))
-    return scale, fit_hinge([np.frombuffer(r["found"], "<i4") for r in rows], np.array([r["label"] for r in rows]), scale)
+    rows = drawn.mapInArrow(describe, "label int, copies long, found binary").collect()
+    rows.sort(key=lambda r: (r["label"], bytes(r["found"]), r["copies"]))
+    copies = np.maximum([r["copies"] for r in rows], 1 / share)
+    return scale, fit_hinge([np.frombuffer(r["found"], "<i4") for r in rows], np.array([r["label"] for r in rows]), copies, scale)
 
 
 def score_quality(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:

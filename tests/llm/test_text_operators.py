@@ -180,6 +180,14 @@ def test_quality_on_held_out_texts(spark):
     assert np.mean([(r["score"] >= 0.5) == r["label"] for r in scored if r["label"] >= 0]) > 0.95
 
 
+def test_quality_sample_holds_copies_once(spark, monkeypatch):
+    rng, fits, fit = random.Random(12), [], quality.fit_hinge
+    monkeypatch.setattr(quality, "fit_hinge", lambda rows, labels, copies, scale: fits.append(copies) or fit(rows, labels, copies, scale))
+    rows = [(words(rng, 30), i % 2) for i in range(1200)] + [("one text in many copies", 1)] * 600
+    quality.train_quality(spark.createDataFrame(rows, "text string, label int"), sample_rows=200)
+    assert 80 < len(fits[0]) < 200 and sorted(fits[0])[-2:] == [9, 600]
+
+
 def test_quality_of_one_class(spark):
     model = quality.train_quality(spark.createDataFrame([("a b", 1)], "text string, label int"))
     assert quality.score_quality(frame(spark, ["c"]), model).first()["score"] > 0.5
