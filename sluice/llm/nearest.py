@@ -3,7 +3,8 @@
 Each tree halves the vectors again and again along the direction between two
 random ones.  A query walks all trees through one priority queue that holds the
 nodes by their distance from the query, and opens leaves until these hold
-enough rows.  The members of the opened leaves are then compared exactly.
+enough distinct vectors, so that copies of one don't use up the search.  The
+members of the opened leaves are then compared exactly.
 
 The planes are fitted on a bounded sample; every row is indexed.  Vectors without
 clusters leave a forest little to prune: for 9 in 10 true neighbours its leaves
@@ -56,16 +57,16 @@ def leaves_of(units: np.ndarray, tree: tuple[np.ndarray, np.ndarray]) -> np.ndar
 
 
 def open_leaves(unit: np.ndarray, forest: list, sizes: dict[tuple[int, int], int], enough: int) -> list[tuple[int, int]]:
-    """(tree, leaf) by distance over all trees until the leaves hold ``enough`` rows."""
+    """(tree, leaf) by distance over all trees until the leaves hold ``enough`` distinct vectors."""
     margins = [directions @ unit - offsets for directions, offsets in forest]
     queue = [(0.0, t, 0) for t in range(len(forest))]
-    opened, rows = [], 0
-    while queue and rows < enough:
+    opened, held = [], 0
+    while queue and held < enough:
         away, t, node = heapq.heappop(queue)
         if node >= len(margins[t]):
             if sizes.get((t, node)):
                 opened.append((t, node))
-                rows += sizes[t, node]
+                held += sizes[t, node]
             continue
         margin = margins[t][node]
         near, far = (2, 1) if margin > 0 else (1, 2)
@@ -85,7 +86,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: i
 
     Both frames hold ``vec_id`` and ``embedding``; other columns are ignored.
     A query isn't its own neighbour.  Ties go to the smaller vec_id.  Leaves are
-    opened until they hold ``share`` of the number of rows, and ``least`` rows.
+    opened until they hold ``share`` of the number of distinct vectors, and
+    ``least`` of them; those in several trees count in each.
     Vectors that are NULL, zero, hold a NULL or non-finite component or differ
     from the usual length take no part, nor do rows without vec_id.
     """
@@ -113,8 +115,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: i
                          pa.array(leaves_of(units, tree))], ["vec_id", "embedding", "tree", "leaf"])
 
     indexed = vectors.mapInArrow(index, "vec_id long, embedding array<double>, tree int, leaf long")
-    sizes = {(t, leaf): n for t, leaf, n in indexed.groupBy("tree", "leaf").count().collect()}
-    enough = max(least, int(share * rows))
+    leaves = (indexed.groupBy("tree", "leaf", F.xxhash64("embedding")).count()
+              .groupBy("tree", "leaf").agg(F.sum("count"), F.count(F.lit(1))).collect())
+    sizes = {(t, leaf): distinct for t, leaf, _, distinct in leaves}
+    enough = max(least, int(share * sum(n for (t, _), n in sizes.items() if t == 0)))
 
     def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -131,7 +135,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: i
 
     visits = queries.mapInArrow(visit, "query_id long, embedding array<double>, tree int, leaf long")
     # a leaf of many near vectors is kept in several blocks, and visited in all
-    blocks = spark.createDataFrame([(t, leaf, -(-n // (2 * leaf_rows))) for (t, leaf), n in sizes.items()] or [(0, 0, 1)],
+    blocks = spark.createDataFrame([(t, leaf, -(-n // (2 * leaf_rows))) for t, leaf, n, _ in leaves] or [(0, 0, 1)],
                                    "tree int, leaf long, blocks int")
     name = lambda b: F.struct("tree", "leaf", b.cast("int").alias("block"))
     members = (indexed.join(F.broadcast(blocks), ["tree", "leaf"])

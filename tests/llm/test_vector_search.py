@@ -35,6 +35,25 @@ def test_nearest_vectors(spark, monkeypatch):
     assert found[found.query_id == 110].sort_values("rank").vec_id.tolist() == [100, 101, 102, 103, 104]
 
 
+def test_copies_do_not_use_up_the_search(spark):
+    rng = np.random.default_rng(3)
+    rows = rng.normal(size=(24_000, 32))
+    rows[16_000:] = rows[16_000]
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    # rows near the copied one, but with five nearer neighbours
+    near = np.argsort(-(units[:16_000] @ units[16_000]))[:600]
+    fifth = np.partition(units[near] @ units[:16_000].T, -6)[:, -6]
+    asked = near[fifth > units[near] @ units[16_000]][:150]
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_vectors(df, df.filter(df.vec_id.isin(asked.tolist()))).toPandas().groupby("query_id").vec_id.agg(set)
+    hits = []
+    for q in asked.tolist():
+        cosines = np.round(units @ units[q], 12)
+        cosines[q] = -2
+        hits.append(len(found[q] & set(np.lexsort((np.arange(len(rows)), -cosines))[:5].tolist())))
+    assert np.mean(hits) >= 0.99 * 5
+
+
 def test_few_vectors(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r)[:3] for r in nearest.nearest_vectors(df, df, k=5).orderBy("query_id").collect()] == [(1, 1, 2), (2, 1, 1)]
