@@ -18,11 +18,15 @@ from sluice.llm.disclosure import KINDS, protect_documents
 from sluice.llm.inner_product import largest_products
 from sluice.llm.licenses import find_licenses
 from sluice.llm.main_text import extract_main_text, with_length
+from sluice.llm.manifest import fold, prove_rows, row_digest
 from sluice.llm.membership import only_listed
 from sluice.llm.nearest import nearest_vectors
 from sluice.llm.packing import pack_documents
 from sluice.llm.quality import score_quality, train_quality
+from sluice.llm.secrets import KINDS as SECRET_KINDS
+from sluice.llm.secrets import find_secrets
 from sluice.llm.shingle_join import link_similar_texts
+from sluice.llm.whitening import whiten
 from sluice.sources.tables import read_table
 
 
@@ -85,11 +89,15 @@ def extract_page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Where every document holds personal data: counts per kind and all spans."""
-    found = protect_documents(read_table(spark, root, "documents", ["doc_id", "text"]))
+    return span_digest(protect_documents(read_table(spark, root, "documents", ["doc_id", "text"])), KINDS)
+
+
+def span_digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Spans per kind, a digest of all spans of these kinds, and all spans as text."""
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     of_kind = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
-    return found.select("doc_id", *(F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in KINDS),
-                        F.sha2(listed(of_kind(*KINDS)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *(F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in kinds),
+                        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
 def pack_training_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -105,3 +113,37 @@ def link_near_copies(spark: SparkSession, root: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
     """License statements in every document."""
     return find_licenses(read_table(spark, root, "documents", ["doc_id", "text"]))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the 8 strongest components, over entries in 1024ths; one row per component.
+
+    Entries beyond 2**42 count as 2**42.  ``deviation`` is NULL where a long can't hold it.
+    """
+    step = lambda x: F.when(F.abs(x) < float("inf"), F.floor(F.greatest(F.least(1024 * x, F.lit(2.0 ** 52)), F.lit(-2.0 ** 52))) + 100_000)
+    steps = F.transform("embedding", lambda x: step(x.cast("double")))
+    white = whiten(read_table(spark, root, "embeddings", ["vec_id", "embedding"]).select("vec_id", steps.alias("vector")), components=8)
+    rows = white.select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error",
+                        F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
+
+
+def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds credentials: counts per kind and all spans."""
+    return span_digest(find_secrets(read_table(spark, root, "documents", ["doc_id", "text"])), SECRET_KINDS)
+
+
+def verify_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Digest, proof and roots of every document, and whether the proof exposes a changed text.
+
+    Every fifth document by hash is checked with its text in lower case.
+    """
+    docs = read_table(spark, root, "documents", ["doc_id", "source", "lang", "n_chars", "text"])
+    digest = lambda text: row_digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text)
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    rows = docs.select("doc_id", "source", digest(F.col("text")).alias("digest"), F.when(changed, digest(lowered)).alias("changed"))
+    proved = prove_rows(rows, group="source", key="doc_id").withColumn("folded_root", fold(F.coalesce("changed", "digest"), F.col("proof")))
+    siblings = F.array_join(F.transform("proof", lambda p: F.concat(p["left"], p["right"])), "")
+    return proved.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
