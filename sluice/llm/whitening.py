@@ -114,7 +114,8 @@ def scatter(vectors: DataFrame, column: str, group: str) -> DataFrame:
 
     parts = vectors.select(group, column).mapInArrow(part, f"{group} int, row int, {columns}, line array<double>")
     return (parts.groupBy(group, "row").applyInPandas(merge, f"{group} int, row int, {columns}, line array<double>")
-            .groupBy(group, "n", "sums").agg(F.sort_array(F.collect_list(F.struct("row", "line")))["line"].alias("scatter")))
+            .groupBy(group).agg(F.max("n").alias("n"), F.max("sums").alias("sums"),
+                                F.sort_array(F.collect_list(F.struct("row", "line")))["line"].alias("scatter")))
 
 
 def whiten(vectors: DataFrame, components: int = 8) -> DataFrame:

@@ -26,7 +26,7 @@ def test_whitened_vectors(spark, scale):
     rows = np.floor(rng.normal(size=(700, 9)) @ rng.normal(size=(9, 9)) * 500).astype(np.int64) * scale + 100_000
     rows[300:600] = rows[300]
     odd = [(900, None, None), (901, [], None), (902, [None] * 9, None)]
-    df = spark.createDataFrame([(i, r.tolist(), "x") for i, r in enumerate(rows)] + odd, SCHEMA).repartition(7)
+    df = spark.createDataFrame([(i, r.tolist(), "x") for i, r in enumerate(rows)] + odd, SCHEMA).repartition(60)
     found = whiten(df, components=4).orderBy("vec_id").toPandas()
     assert found.vec_id.tolist() == list(range(700)) and set(found.n) == {700}
     away = 700 * rows.astype(object) - rows.astype(object).sum(0)
