@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from sluice.llm.shingles import text_batches
 from sluice.sources.tables import materialize, new_run_dir
 
 #: Split pattern of the vocabularies that this module reads.
@@ -60,39 +61,55 @@ def pack_ids(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, chunk_chars: int = 1 << 15, overlap: int = 1024) -> DataFrame:
+def decode(encoding: tiktoken.Encoding, ids: bytes) -> bytes:
+    """The bytes that packed ids stand for; they need not be valid UTF-8."""
+    return encoding.decode_bytes(np.frombuffer(ids, "<u4").tolist())
+
+
+def encode_texts(docs: DataFrame, ranks_path: str, chunk_chars: int = 1 << 15, overlap: int = 1024, decoded: bool = False) -> DataFrame:
     """(doc_id, ids) for every row; ids is binary, see ``pack_ids``.
 
+    ``decoded`` adds the bytes that the ids stand for, as ``decode_ids`` does, in the same pass.
     A NULL or empty text has no ids.  Repeated rows and rows without doc_id
     give one result each; further columns are ignored.  A text whose chunks
     share no boundary, such as one endless word, is encoded in one piece.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     long = F.char_length("text") > chunk_chars + overlap
+    key_type = docs.schema["doc_id"].dataType.simpleString()
+    result = f"doc_id {key_type}, ids binary{', decoded binary' if decoded else ''}"
 
-    def encode_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def finished(encoding: tiktoken.Encoding, doc_id: pa.Array, ids: list[bytes]) -> pa.RecordBatch:
+        columns = {"doc_id": doc_id, "ids": pa.array(ids, pa.binary())}
+        if decoded:
+            columns["decoded"] = pa.array([decode(encoding, i) for i in ids], pa.binary())
+        return pa.RecordBatch.from_pydict(columns)
+
+    def encode_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(ranks_path)
-        for batch in batches:
+        for batch in text_batches(batches):
+            yield finished(encoding, batch.column("doc_id"), [pack_ids(encode(encoding, t)) for t in batch.column("text").to_pylist()])
+
+    def encode_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = load_encoding(ranks_path)
+        for batch in text_batches(batches):
             ids = [pack_ids(encode(encoding, t)) for t in batch.column("text").to_pylist()]
-            kept = [batch.column(n) for n in batch.schema.names if n != "text"]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(ids, pa.binary())],
-                                             [*(n for n in batch.schema.names if n != "text"), "ids"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("doc_id", "row", "part")), pa.array(ids, pa.binary())],
+                                             ["doc_id", "row", "part", "ids"])
 
-    key_type = docs.schema["doc_id"].dataType.simpleString()
-    short = docs.filter(~long).mapInArrow(encode_all, f"doc_id {key_type}, ids binary")
+    def join_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = load_encoding(ranks_path)
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield finished(encoding, batch.column("doc_id")[i:i + 1], [b"".join(batch.column("ids")[i].as_py())])
 
+    short = docs.filter(~long).mapInArrow(encode_whole, result)
     pieces = _stitched_pieces(docs.filter(long), key_type, chunk_chars, overlap)
     encoded = (pieces.repartition("row", "part")
-               .mapInArrow(encode_all, f"doc_id {key_type}, row long, part int, ids binary")
+               .mapInArrow(encode_pieces, f"doc_id {key_type}, row long, part int, ids binary")
                .groupBy("row").agg(F.first("doc_id").alias("doc_id"),
                                    F.sort_array(F.collect_list(F.struct("part", "ids")))["ids"].alias("ids")))
-
-    def join_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [b"".join(parts) for parts in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    return short.unionByName(encoded.select("doc_id", "ids").mapInArrow(join_pieces, f"doc_id {key_type}, ids binary"))
+    return short.unionByName(encoded.select("doc_id", "ids").mapInArrow(join_pieces, result))
 
 
 def boundaries(text: str) -> list[int]:
@@ -103,7 +120,7 @@ def boundaries(text: str) -> list[int]:
 def _stitched_pieces(docs: DataFrame, key_type: str, chunk_chars: int, overlap: int) -> DataFrame:
     """(doc_id, row, part, text): long texts cut at true pre-token boundaries."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_batches(batches):
             names = ["doc_id", "row", "part", "chunk"]
             for i, text in enumerate(batch.column("text").to_pylist()):
                 starts = range(0, len(text) - overlap, chunk_chars)
@@ -115,7 +132,7 @@ def _stitched_pieces(docs: DataFrame, key_type: str, chunk_chars: int, overlap:
 
     def pre_tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Boundaries in the overlaps with the chunk before and the one after, as offsets in the overlap."""
-        for batch in batches:
+        for batch in text_batches(batches, "chunk"):
             heads, tails = [], []
             for text in batch.column("chunk").to_pylist():
                 found = boundaries(text)
@@ -151,11 +168,10 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Adds ``decoded``, the bytes that the packed ``ids`` stand for; they need not be valid UTF-8."""
     schema = StructType([*encoded.schema.fields, StructField("decoded", BinaryType())])
 
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(ranks_path)
-        for batch in batches:
-            decoded = [encoding.decode_bytes(np.frombuffer(ids, "<u4").tolist()) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
-                                             [*batch.schema.names, "decoded"])
+        for batch in text_batches(batches, "ids"):
+            found = [decode(encoding, ids) for ids in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], [*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(decode, schema)
+    return encoded.mapInArrow(add, schema)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.bpe import encode, load_encoding
+from sluice.llm.shingles import text_batches
 from sluice.sources.tables import materialize, new_run_dir
 
 #: Pieces in one shard, on average.
@@ -109,7 +110,7 @@ def cut_pieces(docs: DataFrame, ranks_path: str, capacity: int, separator: int)
     """
     def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(ranks_path)
-        for batch in batches:
+        for batch in text_batches(batches):
             row, piece, start, length, crc = [], [], [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 ids = np.array(encode(encoding, text or "") + [separator], "<u4")

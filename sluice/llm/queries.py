@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.bpe import decode_ids, encode_texts
+from sluice.llm.bpe import encode_texts
 from sluice.llm.conversations import format_conversations
 from sluice.llm.disclosure import KINDS, protect_documents
 from sluice.llm.inner_product import largest_products
@@ -76,8 +76,7 @@ def format_chats(spark: SparkSession, root: str) -> DataFrame:
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes for every document."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
-    encoded = encode_texts(read_table(spark, root, "documents", ["doc_id", "text"]), ranks)
-    return decode_ids(encoded, ranks).select(
+    return encode_texts(read_table(spark, root, "documents", ["doc_id", "text"]), ranks, decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -6,6 +6,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -84,6 +86,18 @@ def text_slices(texts: list[str | None], limit: int = 1 << 21) -> Iterator[slice
         yield slice(start, len(texts))
 
 
+def text_batches(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts of about ``limit`` bytes of text, one long text at least."""
+    for batch in batches:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = sizes[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(sizes, before + limit, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def sorted_groups(batches: Iterable[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """The runs of equal ``key`` in batches sorted by it, each as one frame."""
     held: list[pd.DataFrame] = []
