@@ -21,6 +21,8 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.python.worker.faulthandler.enabled", "true")
+               .config("spark.sql.execution.pyspark.udf.faulthandler.enabled", "true")
                .config("spark.checkpoint.dir", scratch)
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
                .getOrCreate())
