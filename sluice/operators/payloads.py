@@ -6,7 +6,9 @@ the flattener walks documents of any depth in Arrow batches (``mapInPandas``).
 from __future__ import annotations
 
 import json
+import re
 import sys
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -117,23 +119,82 @@ def _compact(v) -> str:
     return text if text.isascii() or _storable(text) == text else json.dumps(v, separators=(",", ":"))
 
 
+JSON_SPACE = re.compile(r"[ \t\n\r]*")
+JSON_NUMBERS = {"parse_int": Number, "parse_float": Number, "parse_constant": _refuse}
+
+
+def nested_json(text: str):
+    """``json.loads`` for documents nested deeper than it goes: open containers wait in a list, not on the call stack."""
+    scalar = json.JSONDecoder(**JSON_NUMBERS).scan_once
+    skip = lambda at: JSON_SPACE.match(text, at).end()
+    whole: list = []
+    # expected: an item or the end of a container that was just opened ("first"), an item ("item"), or what follows one ("more")
+    inside, expected, at = [whole], "item", skip(0)
+    while at < len(text):
+        c, holder = text[at], inside[-1]
+        if len(inside) > 1 and expected != "item" and c == ("}" if isinstance(holder, dict) else "]"):
+            inside.pop()
+            expected, at = "more", skip(at + 1)
+            continue
+        if expected == "more":
+            if c != "," or len(inside) == 1:
+                break
+            expected, at = "item", skip(at + 1)
+            continue
+        key = None
+        if isinstance(holder, dict):
+            if c != '"':
+                break
+            key, at = scalar(text, at)
+            at = skip(at)
+            if text[at:at + 1] != ":":
+                break
+            at = skip(at + 1)
+            c = text[at:at + 1]
+        if c in ("{", "["):
+            value, at, expected = ({} if c == "{" else []), at + 1, "first"
+            inside.append(value)
+        else:
+            try:
+                value, at = scalar(text, at)
+            except StopIteration:
+                break
+            expected = "more"
+        if isinstance(holder, dict):
+            holder[key] = value
+        else:
+            holder.append(value)
+        at = skip(at)
+    if at < len(text) or len(inside) > 1 or expected != "more":
+        raise ValueError("not JSON")
+    return whole[0]
+
+
 def json_leaves(text: str):
-    """(path, type, compact JSON value) for every leaf of a JSON document."""
+    """(path, type, compact JSON value) for every leaf of a JSON document, however deep."""
     try:
-        doc = json.loads(text, parse_int=Number, parse_float=Number, parse_constant=_refuse)
-    except (ValueError, RecursionError):
+        try:
+            doc = json.loads(text, **JSON_NUMBERS)
+        except RecursionError:
+            doc = nested_json(text)
+    except ValueError:
         return [(None, "invalid", None)]
-    out, stack = [], [("", doc)]
+    # a step is its text, the step before it and whether the path is still empty; only leaves spell out their path
+    out, stack = [], [(("", None, True), doc)]
     while stack:
-        path, v = stack.pop()
+        step, v = stack.pop()
         if isinstance(v, dict) and v:
             for k in reversed(list(v)):
-                stack.append((f"{path}.{k}" if path else k, v[k]))
+                stack.append(((k if step[2] else f".{k}", step, step[2] and not k), v[k]))
         elif isinstance(v, list) and v:
             for i in range(len(v) - 1, -1, -1):
-                stack.append((f"{path}[{i}]", v[i]))
+                stack.append(((f"[{i}]", step, False), v[i]))
         else:
-            out.append((_storable(path), _json_type(v), v if isinstance(v, Number) else _compact(v)))
+            parts = []
+            while step:
+                parts.append(step[0])
+                step = step[1]
+            out.append((_storable("".join(reversed(parts))), _json_type(v), v if isinstance(v, Number) else _compact(v)))
     return out
 
 
@@ -159,8 +220,10 @@ def variant_kind(v: Column) -> Column:
 
 # --- CSV fields -----------------------------------------------------------------
 
-# Stands for a comma between fields while a line is taken apart; a noncharacter, so no text holds it.
+# Stands for a comma between fields while a line is taken apart.
 FIELD_END = "\uffff"
+# Stand for that character, and for the one they begin with, where the line holds them itself.
+SPARED = [("\ufffe", "\ufffe0"), (FIELD_END, "\ufffe1")]
 
 
 def csv_fields(c: Column) -> Column:
@@ -169,10 +232,14 @@ def csv_fields(c: Column) -> Column:
     Every second stretch between double quotes is quoted, so a line is read once, whatever its length.
     """
     def unquote(f):
-        quoted = f.rlike(r'^".*"\z')
+        for own, spare in reversed(SPARED):
+            f = F.replace(f, F.lit(spare), F.lit(own))
+        quoted = f.rlike(r'(?s)^".*"\z')
         inner = F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"\z', 1), '""', '"')
         return F.when(quoted, inner).otherwise(f)
 
+    for own, spare in SPARED:
+        c = F.replace(c, F.lit(own), F.lit(spare))
     marked = F.transform(F.split(c, '"', -1), lambda s, i: F.when(i % 2 == 0, F.translate(s, ",", FIELD_END)).otherwise(s))
     return F.transform(F.split(F.array_join(marked, '"'), FIELD_END, -1), unquote)
 
@@ -215,6 +282,61 @@ def extract_patterns(df: DataFrame, col: str, patterns: dict[str, str]) -> DataF
         "match_index", F.col("_pos") + 1).drop("_pos")
 
 
+# --- match positions --------------------------------------------------------------
+
+LOCAL_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
+DOMAIN = re.compile(r"[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}")
+URL = re.compile(r"https?://[!#-;=?-~]+", re.ASCII | re.IGNORECASE)
+IPV4 = re.compile(r"(?<![0-9])(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])")
+
+
+def find_emails(text: str) -> Iterator[tuple[int, int]]:
+    """E-mail addresses, found from their @ so that long words without one cost nothing."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > end and text[start - 1] in LOCAL_PART:
+            start -= 1
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            end = domain.end()
+            yield start, end
+        at = text.find("@", max(at + 1, end))
+
+
+def find_urls(text: str) -> Iterator[tuple[int, int]]:
+    """Web addresses without the punctuation that follows them in a sentence."""
+    for m in URL.finditer(text):
+        begin = m[0].index("//") + 2
+        kept = begin + len(m[0][begin:].rstrip(".,;:!?)"))
+        if kept > begin:
+            yield m.start(), m.start() + kept
+
+
+def find_ipv4(text: str) -> Iterator[tuple[int, int]]:
+    return (m.span() for m in IPV4.finditer(text) if all(int(n) < 256 for n in m[0].split(".")))
+
+
+FINDERS = {"email": find_emails, "url": find_urls, "ipv4": find_ipv4}
+
+
+def match_positions(df: DataFrame, id_col: str, col: str, finders: dict[str, Callable[[str], Iterator[tuple[int, int]]]] = FINDERS) -> DataFrame:
+    """(id, kind, position, match) for everything the finders see in ``col``; positions count code points from 1.
+
+    Finders take a text and give start and end of each match.  Spark's own
+    functions return matches without their place, so this runs in Arrow batches.
+    """
+    id_type = df.schema[id_col].dataType.simpleString()
+
+    def search(batches):
+        for pdf in batches:
+            rows = [(i, kind, a + 1, t[a:b]) for i, t in zip(pdf[id_col], pdf[col]) if t
+                    for kind, find in finders.items() for a, b in find(t)]
+            yield pd.DataFrame(rows, columns=[id_col, "kind", "position", "match"])
+
+    return df.select(id_col, col).filter(F.col(col).isNotNull()).mapInPandas(search, f"{id_col} {id_type}, kind string, position int, match string")
+
+
 def normalize_timestamps(c: Column, grain: str | None = None) -> Column:
     """Mixed epoch numbers (seconds, milliseconds, microseconds by digit count) and ISO-8601
     text with an offset or 'Z', as UTC instants, optionally truncated to ``grain``."""

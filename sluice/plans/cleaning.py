@@ -25,14 +25,15 @@ PARSE_FAILURE = "Failed to parse one or more fields"
 
 # --- payments -------------------------------------------------------------------
 
-def type_payments(df: DataFrame, as_of: str = AS_OF) -> DataFrame:
+def type_payments(df: DataFrame, as_of: str = AS_OF, keep=()) -> DataFrame:
     """Typed payments and parse failures in one pass.
 
     Only an unparsable id or amount rejects a row; a bad date falls back to
     ``as_of`` and a bad quantity or age to 0, so downstream jobs always get a
-    value.  Rejected rows carry the source row as JSON.
+    value.  Rejected rows carry the source row as JSON.  ``keep`` names columns
+    that pass through.
     """
-    src = [F.col(c) for c in df.columns]
+    src = [F.col(c) for c in df.columns if c not in keep]
     tid = T.whole_int(F.col("transaction_id"))
     amount = C.parse_amount(F.col("amount"))
     failed = tid.isNull() | amount.isNull()
@@ -47,6 +48,7 @@ def type_payments(df: DataFrame, as_of: str = AS_OF) -> DataFrame:
         F.when(ok, C.parse_boolean(F.col("is_refund"))).alias("is_refund"),
         F.when(ok, C.int_or_zero(F.col("customer_age"))).alias("customer_age"),
         *dead_letter_columns(src, PARSE_FAILURE, as_of, failed),
+        *keep,
     )
 
 
@@ -329,7 +331,8 @@ TRIM_STOCK_WHITESPACE_SQL = "SELECT " + ", ".join(
 REFERENCE_SQL["trim_stock_whitespace"] = TRIM_STOCK_WHITESPACE_SQL
 
 
-def _payment_sql() -> str:
+def payment_sql(payments: str = "payment_strings", keep: str = "") -> str:
+    """SQL that types a table of payments; ``keep`` adds select items, each behind a comma."""
     from sluice.functions.dates import first_date_sql
 
     amount = "replace(replace(amount, '$', ''), ',', '')"
@@ -339,7 +342,7 @@ WITH p AS (
     CASE WHEN regexp_full_match(transaction_id, '-?[0-9]+') THEN TRY_CAST(transaction_id AS BIGINT) END AS tid,
     TRY_CAST(round(CASE WHEN regexp_full_match({amount}, '-?[0-9]+(\\.[0-9]+)?')
                         THEN TRY_CAST({amount} AS DECIMAL(38,18)) END, 2) AS DECIMAL(10,2)) AS amt
-  FROM payment_strings),
+  FROM {payments}),
 q AS (SELECT *, tid IS NOT NULL AND amt IS NOT NULL AS ok FROM p)
 SELECT CASE WHEN ok THEN 'typed' ELSE 'rejected' END AS route,
   CASE WHEN ok THEN tid END AS transaction_id, CASE WHEN ok THEN amt END AS amount,
@@ -354,12 +357,12 @@ SELECT CASE WHEN ok THEN 'typed' ELSE 'rejected' END AS route,
       'transaction_date': transaction_date, 'quantity': quantity, 'is_refund': is_refund, 'customer_age': customer_age}}) END
     AS original_data,
   CASE WHEN NOT ok THEN 'Failed to parse one or more fields' END AS rejection_reason,
-  CASE WHEN NOT ok THEN TIMESTAMP '2025-07-01 00:00:00' END AS rejected_at
+  CASE WHEN NOT ok THEN TIMESTAMP '2025-07-01 00:00:00' END AS rejected_at{keep}
 FROM q
 """
 
 
-FIX_PAYMENT_TYPES_SQL = _payment_sql()
+FIX_PAYMENT_TYPES_SQL = payment_sql()
 REFERENCE_SQL["fix_payment_types"] = FIX_PAYMENT_TYPES_SQL
 
 

@@ -10,6 +10,8 @@ from sluice.functions.text import UNICODE_SPACE_CLASS_SQL
 from sluice.operators.clean import EMAIL_PATTERN
 from sluice.operators.keys import nulls_oldest
 from sluice.plans.cleaning import normalized_contacts
+from sluice.sources.files import read_files
+from sluice.sources.schemas import declared_schema
 from sluice.sources.sinks import read_back, upsert_snapshot, write_with_fallback
 from sluice.sources.tables import new_run_dir, read_table
 
@@ -109,6 +111,14 @@ def deliver_with_fallback(spark: SparkSession, root: str) -> DataFrame:
                                  "sink string, accepted boolean, error string, rows bigint")
 
 
+def load_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Contacts from the files in ``csv``, ``json`` and ``parquet`` below a folder, with format and file name.
+
+    All are read with the declared schema; no value changes.
+    """
+    return read_files(spark, [(f"{folder}/{fmt}", fmt) for fmt in ("csv", "json", "parquet")], declared_schema("contacts"))
+
+
 def is_event_source(source: F.Column) -> F.Column:
     return source.endswith(".xml")
 

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.dates import ALL_DATE_FORMATS, matching_formats
 from sluice.functions.text import digits_int
 from sluice.operators import diagnose as D
 from sluice.plans import AS_OF_DATE
+from sluice.plans.cleaning import VALIDATE_CONTACT_EMAILS_SQL, triaged_sales, validated_emails
 from sluice.sources.schemas import RAW_TABLE_DDL, RAW_TABLES
 from sluice.sources.tables import broadcast_if_small, read_table
 
@@ -217,6 +218,30 @@ def diagnose_all(spark: SparkSession, root: str, as_of_date: str = AS_OF_DATE) -
     return out.unionByName(orphans)
 
 
+def reject_rates(routed: DataFrame, passed: str, date: str) -> DataFrame:
+    """(month, rows, rejected, reject_rate, previous_rate) of rows with a ``route``; all but ``passed`` is rejected.
+
+    The previous rate is that of the latest earlier month with rows.  Rows
+    without a date form a group of their own, which precedes nothing.
+    """
+    months = routed.groupBy(F.trunc(F.to_date(date), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("route") != passed).alias("rejected"))
+    rate = F.col("rejected") / F.col("rows")
+    # one row per month is left here
+    earlier = Window.partitionBy(F.col("month").isNull()).orderBy("month")
+    return months.withColumn("reject_rate", rate).withColumn("previous_rate", F.lag("reject_rate").over(earlier))
+
+
+def monthly_reject_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Share of rejected contacts and sales per month beside the month before, to see when a feed gets worse."""
+    contacts = validated_emails(read_table(spark, root, "contacts", ["contact_id", "email", "subscribed_at"]), keep=["subscribed_at"])
+    sales = triaged_sales(read_table(spark, root, "sale_records"), keep=["sale_date"])
+    jobs = {"validate_contact_emails": reject_rates(contacts, "valid", "subscribed_at"),
+            "validate_sale_ranges": reject_rates(sales, "clean", "sale_date")}
+    named = [rates.select(F.lit(job).alias("job"), "*") for job, rates in jobs.items()]
+    return named[0].unionByName(named[1])
+
+
 # Reference SQL (DuckDB dialect, tables as views) stating what each report returns.
 DUPLICATE_CUSTOMER_ROWS_SQL = """
 SELECT customer_id, first_name, last_name, email, count(*) AS count
@@ -362,3 +387,21 @@ GROUP BY column_name, value
 REFERENCE_SQL.update({"event_date_formats": EVENT_DATE_FORMATS_SQL,
                       "payment_value_frequencies": PAYMENT_VALUE_FREQUENCIES_SQL,
                       "contact_encoding_report": CONTACT_ENCODING_REPORT_SQL})
+
+
+MONTHLY_REJECT_RATES_SQL = f"""
+WITH routed AS (
+  SELECT 'validate_contact_emails' AS job, date_trunc('month', subscribed_at)::DATE AS month, route <> 'valid' AS bad
+  FROM ({VALIDATE_CONTACT_EMAILS_SQL}) JOIN contacts USING (contact_id)
+  UNION ALL
+  SELECT 'validate_sale_ranges', date_trunc('month', sale_date)::DATE,
+         coalesce(unit_price < 0, false) OR coalesce(quantity < 0, false) OR coalesce(discount_percent > 100, false)
+         OR coalesce(sale_date > DATE '{AS_OF_DATE}', false) OR coalesce(customer_age NOT BETWEEN 1 AND 120, false)
+         OR coalesce(rating NOT BETWEEN 1 AND 5, false)
+  FROM sale_records),
+rates AS (SELECT job, month, count(*) AS rows, count(*) FILTER (WHERE bad) AS rejected, count(*) FILTER (WHERE bad) / count(*) AS reject_rate
+          FROM routed GROUP BY job, month)
+SELECT r.*, (SELECT arg_max(e.reject_rate, e.month) FROM rates e WHERE e.job = r.job AND e.month < r.month) AS previous_rate FROM rates r
+"""
+
+REFERENCE_SQL["monthly_reject_rates"] = MONTHLY_REJECT_RATES_SQL

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.enrich import lookup, nest
-from sluice.sources.tables import read_table
+from sluice.sources.files import read_files, write_files
+from sluice.sources.tables import new_run_dir, read_table
 
 
 def enrich_orders_with_products(spark: SparkSession, root: str) -> DataFrame:
@@ -51,6 +52,39 @@ def group_audit_by_session(spark: SparkSession, root: str) -> DataFrame:
                         F.transform(F.array_sort("_items"), lambda x: x["p"]).alias("events"))
 
 
+#: Fields of an order document's parts, with their columns in the wide export.
+DOCUMENT_CUSTOMER = {c: f"customer_{c}" for c in ("first_name", "last_name", "email", "country")}
+DOCUMENT_SHIPPING = {c: f"shipping_{c}" for c in ("carrier", "method", "tracking")}
+DOCUMENT_LINE = {"id": "id", "product_id": "product_id", "product_name": "product_name", "quantity": "quantity",
+                 "unit_price": "product_unit_price", "line_total": "line_total"}
+
+
+def order_documents(wide: DataFrame) -> DataFrame:
+    """One nested document per order: customer, shipping, lines by id, and totals of the lines with 10 percent on top.
+
+    Different orders share order ids, so customer and date are part of the key.
+    What belongs to the whole order comes from its first line; no shipping
+    data at all gives NULL.
+    """
+    part = lambda fields: F.struct(*(F.col(column).alias(name) for name, column in fields.items()))
+    shipped = F.coalesce(*DOCUMENT_SHIPPING.values()).isNotNull()
+    head = F.struct("id", F.col("order_status").alias("status"), part(DOCUMENT_CUSTOMER).alias("customer"),
+                    F.when(shipped, part(DOCUMENT_SHIPPING)).alias("shipping"))
+    key = ["order_id", "customer_id", "order_date"]
+    orders = wide.groupBy(*key).agg(F.min(head).alias("head"), F.array_sort(F.collect_list(part(DOCUMENT_LINE))).alias("lines"),
+                                    F.sum("line_total").cast("decimal(20,2)").alias("items_total"))
+    return orders.select(*key, "head.status", "head.customer", "head.shipping", "lines", "items_total",
+                         F.round(F.col("items_total") * F.lit("1.1").cast("decimal(2,1)"), 2).cast("decimal(20,2)").alias("order_total"))
+
+
+def build_order_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The order documents, written as JSON with one per line and read back."""
+    documents = order_documents(read_table(spark, root, "wide_orders"))
+    path = new_run_dir(spark, "order_documents")
+    write_files(documents, path, "json")
+    return read_files(spark, [(path, "json")], documents.schema).drop("format", "file")
+
+
 # Reference SQL (DuckDB dialect, tables as views) stating what the lookup returns.
 ENRICH_ORDERS_WITH_PRODUCTS_SQL = """
 SELECT o.order_id, o.product_id, coalesce(c.product_name, 'unknown product') AS product_name,
@@ -84,3 +118,17 @@ FROM audit_trail WHERE session_id IS NOT NULL GROUP BY session_id
 """
 
 REFERENCE_SQL.update({"attach_orders_to_customers": ATTACH_ORDERS_TO_CUSTOMERS_SQL, "group_audit_by_session": GROUP_AUDIT_BY_SESSION_SQL})
+
+
+BUILD_ORDER_DOCUMENTS_SQL = """
+SELECT order_id, customer_id, order_date, first(order_status ORDER BY id) AS status,
+  first({'first_name': customer_first_name, 'last_name': customer_last_name, 'email': customer_email, 'country': customer_country} ORDER BY id) AS customer,
+  first(CASE WHEN coalesce(shipping_carrier, shipping_method, shipping_tracking) IS NOT NULL
+        THEN {'carrier': shipping_carrier, 'method': shipping_method, 'tracking': shipping_tracking} END ORDER BY id) AS shipping,
+  list({'id': id, 'product_id': product_id, 'product_name': product_name, 'quantity': quantity, 'unit_price': product_unit_price,
+        'line_total': line_total} ORDER BY id) AS lines,
+  CAST(sum(line_total) AS DECIMAL(20,2)) AS items_total, CAST(round(sum(line_total) * 1.1, 2) AS DECIMAL(20,2)) AS order_total
+FROM wide_orders GROUP BY order_id, customer_id, order_date
+"""
+
+REFERENCE_SQL["build_order_documents"] = BUILD_ORDER_DOCUMENTS_SQL

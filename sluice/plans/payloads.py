@@ -75,6 +75,20 @@ def validate_event_props(spark: SparkSession, root: str) -> DataFrame:
     return validated_json(read_table(spark, root, "events", ["event_id", "props"], spread=True), "event_id", "props", PROPERTY_BOUNDS)
 
 
+#: Tables of free text, with their id and text columns.
+TEXT_TABLES = {"documents": ("doc_id", "text"), "incident_reports": ("report_id", "body")}
+
+
+def extract_document_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Every e-mail address, URL and IPv4 address in documents and incident reports, with its position."""
+    out = None
+    for table, (id_col, col) in TEXT_TABLES.items():
+        found = X.match_positions(read_table(spark, root, table, [id_col, col], spread=True), id_col, col)
+        found = found.select(F.lit(table).alias("table_name"), F.col(id_col).alias("doc_id"), "kind", "position", "match")
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
 def converted_payloads(df: DataFrame, id_col: str = "line_id", col: str = "value") -> DataFrame:
     """JSON text of each payload: as-is JSON, the event XML as an object, or CSV fields as an array."""
     v = F.col(col)

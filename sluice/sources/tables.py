@@ -84,24 +84,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     from pyspark.sql import functions as F
 
     return F.broadcast(df) if bounded_rows(df, max_rows) else df
-
-
-def read_files(spark: SparkSession, inputs: list[tuple[str, str, object]], source_col: str = "source_file") -> DataFrame:
-    """Read several globs of text, CSV, JSON or Parquet into one DataFrame.
-
-    ``inputs`` holds (path or glob, format, schema); frames are combined by
-    column name, missing columns become NULL, and each row keeps the file it
-    came from.
-    """
-    from pyspark.sql import functions as F
-
-    out = None
-    for path, fmt, schema in inputs:
-        reader = spark.read.format(fmt)
-        if schema is not None:
-            reader = reader.schema(schema)
-        if fmt == "csv":
-            reader = reader.option("header", "true")
-        df = reader.load(path).withColumn(source_col, F.col("_metadata.file_path"))
-        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
-    return out

@@ -7,8 +7,9 @@ Sinks are exactly-once under replay and restart:
   its earlier attempt instead of adding to it.
 * Event-time jobs use watermarked aggregations in ``append`` mode into the
   file sink, whose metadata log commits each batch once.
-* Snapshots (upserts, keyed state) are versioned by batch id; version n is
-  computed from the newest version before n, so replays are idempotent.
+* The customer snapshot has one commit per batch, computed from the one
+  before it; counts and keyed state are changes per batch that add up.  So a
+  replayed batch gives what it gave before.
 
 Event time must be a ``timestamp``; ``timestamp_ntz`` columns are mapped to
 the instant with the same UTC wall-clock fields, independent of the session
@@ -25,9 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from sluice.functions.text import json_of
+from sluice.operators.keys import nulls_oldest
 from sluice.operators.logs import parse_event_xml, parse_syslog
 from sluice.plans.cleaning import validated_emails
-from sluice.sources.sinks import upsert_snapshot
+from sluice.sources.versions import merge_snapshot
 
 
 def table_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -88,43 +91,102 @@ def read_parsed_logs(spark: SparkSession, sink: str) -> DataFrame:
 
 # --- snapshots ----------------------------------------------------------------------
 
-def _versions(spark: SparkSession, base: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest_snapshot(spark: SparkSession, base: str, schema: StructType, before: int | None = None) -> DataFrame | None:
-    """The newest complete snapshot version (optionally older than ``before``)."""
-    vs = [v for v in _versions(spark, base) if before is None or v < before]
-    if not vs:
-        return None
-    return spark.read.schema(schema).parquet(f"{base}/v={vs[-1]}")
-
-
 def upsert_customers_stream(stream: DataFrame, snapshot: str, checkpoint: str, order_by=None,
                             available_now: bool = True) -> StreamingQuery:
-    """Merge each micro-batch of sign-ups into the customer snapshot by customer_id (latest row wins)."""
-    schema = stream.schema
+    """Merge each micro-batch of sign-ups into the customer snapshot by customer_id (latest row wins).
+
+    ``read_snapshot`` reads it.  A batch rewrites only the key buckets it has rows for.
+    """
+    order = order_by or [*nulls_oldest(F.col("created_at")), F.col("row_id")]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        order = order_by or [F.col("created_at").isNotNull(), F.col("created_at"), F.col("row_id")]
-        previous = latest_snapshot(spark, snapshot, schema, before=batch_id)
-        merged = upsert_snapshot(previous, batch.select(*schema.fieldNames()), ["customer_id"], order, "update")
-        merged.write.mode("overwrite").parquet(f"{snapshot}/v={batch_id}")
+        merge_snapshot(snapshot, batch, ["customer_id"], order, version=batch_id + 1)
 
     return _run(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
+# --- first arrivals -----------------------------------------------------------------
+
+def arrivals(batch: DataFrame, batch_id: int, folder: str, id_col: str, ts: str, keep: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows of a micro-batch, and those of them that no earlier batch held.
+
+    Rows are equal when all columns but ``id_col`` are; the smallest id stays, in the
+    first result also for rows seen before.  A digest of each row is kept with
+    ``keep`` under ``folder`` by day of ``ts``, and a batch compares only the days
+    it has rows for.  So rows count once however late they or their copies come,
+    and no watermark must pass before they do.
+    """
+    spark = batch.sparkSession
+    content = [F.col(c) for c in batch.columns if c != id_col]
+    once = batch.groupBy(F.md5(json_of(*content)).alias("digest"), *keep).agg(F.min(id_col).alias(id_col))
+    path = _batch_path(folder, batch_id)
+    once.withColumn("day", F.to_date(ts)).write.mode("overwrite").partitionBy("day").parquet(path)
+    kept = spark.read.option("basePath", folder).schema(once.withColumn("day", F.to_date(ts)).withColumn("batch_id", F.lit(0)).schema).parquet(folder)
+    now = kept.filter(F.col("batch_id") == batch_id)
+    days = [r[0] for r in now.select("day").distinct().collect()]
+    before = kept.filter((F.col("batch_id") < batch_id) & F.col("day").isin(days)).select("day", "digest")
+    return now, now.join(before, ["day", "digest"], "left_anti")
+
+
+def sliding_counts_stream(stream: DataFrame, sink: str, checkpoint: str, slide: str = "15 minutes", available_now: bool = True) -> StreamingQuery:
+    """Events per action in steps of ``slide``, which ``read_sliding_counts`` adds up to overlapping windows."""
+    def count(batch: DataFrame, batch_id: int) -> None:
+        _, new = arrivals(batch, batch_id, f"{sink}/arrivals", "log_id", "created_at", ["created_at", "action_type"])
+        steps = new.groupBy(F.window("created_at", slide)["start"].alias("step"), "action_type").agg(F.count(F.lit(1)).alias("events"))
+        steps.write.mode("overwrite").parquet(_batch_path(f"{sink}/steps", batch_id))
+
+    return _run(stream.writeStream.foreachBatch(count), checkpoint, available_now)
+
+
+def read_sliding_counts(spark: SparkSession, sink: str, width: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+    """Events per window and action; ``width`` is a multiple of the ``slide`` that was counted in."""
+    steps = spark.read.schema("step timestamp_ntz, action_type string, events bigint").parquet(f"{sink}/steps")
+    steps = steps.groupBy("step", "action_type").agg(F.sum("events").alias("events"))
+    return (steps.groupBy(F.window("step", width, slide).alias("w"), "action_type").agg(F.sum("events").alias("events"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "action_type", "events"))
+
+
+# --- keyed state --------------------------------------------------------------------
+
+STATE_ACTIONS = ["create", "update", "delete"]
+STATE_KEY = ["resource_type", "resource_id"]
+STATE_SCHEMA = ("resource_type string, resource_id bigint, created_at timestamp_ntz, updates bigint, "
+                "events array<struct<digest: string, log_id: bigint, action: string, user_id: bigint>>")
+
+
+def resource_state_stream(stream: DataFrame, state: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Current state per (resource_type, resource_id) from create, update and delete events, re-sent ones once.
+
+    A batch writes one change per resource it has events for, and nothing else:
+    how many creates and updates are new, and its latest events.  These stay a
+    list, as the order of events at one time hangs on their smallest ids, which a
+    later copy may bring.  ``serve_resource_state`` merges the changes.
+    """
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.filter((F.col("status") == "success") & F.col("resource_id").isNotNull() & F.col("action_type").isin(*STATE_ACTIONS))
+        now, new = arrivals(counted, batch_id, f"{state}/arrivals", "log_id", "created_at", [*STATE_KEY, "created_at", "action_type", "user_id"])
+        updates = new.groupBy(*STATE_KEY).agg(F.count_if(F.col("action_type") != "delete").alias("updates"))
+        latest = now.groupBy(*STATE_KEY).agg(F.max("created_at").alias("created_at")).join(updates, STATE_KEY, "left")
+        event = F.struct("digest", "log_id", F.col("action_type").alias("action"), "user_id")
+        changes = (now.join(latest, [*STATE_KEY, "created_at"]).groupBy(*STATE_KEY, "created_at")
+                   .agg(F.coalesce(F.max("updates"), F.lit(0)).alias("updates"), F.collect_list(event).alias("events")))
+        changes.write.mode("overwrite").parquet(_batch_path(f"{state}/changes", batch_id))
+
+    return _run(stream.writeStream.foreachBatch(fold), checkpoint, available_now)
+
+
+def serve_resource_state(spark: SparkSession, state: str) -> DataFrame:
+    """The lookup table of resources whose last event isn't their deletion."""
+    changes = spark.read.schema(STATE_SCHEMA).parquet(f"{state}/changes")
+    latest = changes.groupBy(*STATE_KEY).agg(F.max("created_at").alias("created_at"), F.sum("updates").alias("updates"))
+    last = (changes.drop("updates").join(latest, [*STATE_KEY, "created_at"])
+            .select(*STATE_KEY, "created_at", "updates", F.explode("events").alias("e"))
+            .groupBy(*STATE_KEY, "created_at", "updates", "e.digest").agg(F.min(F.struct("e.log_id", "e.action", "e.user_id")).alias("e"))
+            .groupBy(*STATE_KEY, "created_at", "updates").agg(F.max("e").alias("e")))
+    return last.filter(F.col("e.action") != "delete").select(
+        *STATE_KEY, F.col("e.action").alias("last_action"), F.col("created_at").alias("last_at"), F.col("e.user_id").alias("last_user"), "updates")
+
+
 # --- event time ---------------------------------------------------------------------
 
 def _with_event_time(stream: DataFrame, ts: str, delay: str) -> DataFrame:
@@ -175,56 +237,6 @@ def hourly_counts_stream(stream: DataFrame, sink: str, checkpoint: str, delay: s
     return _run(out.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint, available_now)
 
 
-STATE_ACTIONS = ["create", "update", "delete"]
-STATE_SCHEMA = ("resource_type string, resource_id bigint, last struct<created_at: timestamp_ntz, log_id: bigint, "
-                "action: string, user_id: bigint>, updates bigint")
-
-
-def resource_state_stream(stream: DataFrame, snapshot: str, checkpoint: str, delay: str = "4 days",
-                          marker_col: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Current state per (resource_type, resource_id) from deduplicated create/update/delete events.
-
-    Each finalized batch of events is folded into the previous state version:
-    the last event is the max by (created_at, log_id), so arrival order never
-    matters, and updates add up.  Deleted resources stay in the state (so a
-    late older event cannot revive them) and are hidden when served.
-    """
-    events = deduplicated(stream, "log_id", "created_at", delay, marker_col).select(
-        "resource_type", "resource_id", "created_at", "log_id", "action_type", "user_id", "status")
-    state_schema = StructType.fromDDL(STATE_SCHEMA)
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        # Filtering here, not in the streaming plan: a filter on the dedupe keys would be pushed
-        # below the watermark and could hide end-of-input rows from it.
-        spark = batch.sparkSession
-        counted = batch.filter((F.col("status") == "success") & F.col("resource_id").isNotNull()
-                               & F.col("action_type").isin(*STATE_ACTIONS))
-        step = counted.select("resource_type", "resource_id",
-                            F.struct(F.col("created_at"), F.col("log_id"), F.col("action_type").alias("action"),
-                                     F.col("user_id")).alias("last"),
-                            F.col("action_type").isin("create", "update").cast("bigint").alias("updates"))
-        previous = latest_snapshot(spark, snapshot, state_schema, before=batch_id)
-        merged = step if previous is None else previous.unionByName(step)
-        state = merged.groupBy("resource_type", "resource_id").agg(F.max("last").alias("last"),
-                                                                   F.sum("updates").alias("updates"))
-        state.write.mode("overwrite").parquet(f"{snapshot}/v={batch_id}")
-
-    return _run(events.writeStream.outputMode("append").foreachBatch(fold), checkpoint, available_now)
-
-
-def serve_resource_state(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The lookup table of live resources from the newest state version."""
-    state = latest_snapshot(spark, snapshot, StructType.fromDDL(STATE_SCHEMA))
-    if state is None:
-        return spark.createDataFrame([], "resource_type string, resource_id bigint, last_action string, "
-                                         "last_at timestamp_ntz, last_user bigint, updates bigint")
-    return state.filter(F.col("last.action") != "delete").select(
-        "resource_type", "resource_id", F.col("last.action").alias("last_action"),
-        F.col("last.created_at").alias("last_at"), F.col("last.user_id").alias("last_user"), "updates")
-
-
-
-
 def log_load_stream(spark: SparkSession, dialect: str, rows_per_second: int, seed: int = 42) -> DataFrame:
     """A load stream of rendered log lines from the rate source, for testing log jobs."""
     from sluice.operators import logs as L
