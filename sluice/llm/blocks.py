@@ -19,11 +19,29 @@ def is_whole(vector: str) -> Column:
     return F.coalesce((F.size(vector) > 0) & F.forall(vector, finite), F.lit(False))
 
 
-def usual_length(vectors: DataFrame, vector: str) -> tuple[int, int]:
-    """The commonest vector length and its number of rows; only vectors of one length can be compared."""
-    top = (vectors.groupBy(F.size(vector).alias("size")).agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.desc("n"), "size").limit(1).collect())
-    return (top[0]["size"], top[0]["n"]) if top else (0, 0)
+def by_length(vectors: DataFrame, queries: DataFrame, vector: str, search: Callable[[DataFrame, DataFrame, int, int], DataFrame],
+              schema: str) -> DataFrame:
+    """``search(vectors, queries, length, rows)`` for the vectors of each length, as only these can be compared."""
+    counts = vectors.groupBy(F.size(vector).alias("size")).agg(F.count(F.lit(1)).alias("n")).orderBy("size").collect()
+    found = vectors.sparkSession.createDataFrame([], schema)
+    for length, rows in counts:
+        own = (df.filter(F.size(vector) == length) for df in (vectors, queries))
+        part = search(*own, length, rows)
+        found = part if len(counts) == 1 else found.unionByName(part)
+    return found
+
+
+def best_rows(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Where the ``k`` best scores of different ids stand, best first, ties to the smaller id."""
+    order = np.lexsort((ids, -scores))
+    return order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
+
+
+def kth_best(ids: np.ndarray, scores: np.ndarray, k: int) -> float:
+    """The ``k``-th best score of different ``ids``, which are sorted; minus infinity where there are fewer."""
+    if len(ids) and (ids[1:] == ids[:-1]).any():
+        scores = np.maximum.reduceat(scores, np.flatnonzero(np.append(True, ids[1:] != ids[:-1])))
+    return float(np.partition(scores, -k)[-k]) if len(scores) >= k else -np.inf
 
 
 def matrix(column: pd.Series) -> np.ndarray:

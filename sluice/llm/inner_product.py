@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.blocks import is_whole, matrix, meet_in_blocks, ranked, usual_length
+from sluice.llm.blocks import best_rows, by_length, is_whole, kth_best, matrix, meet_in_blocks, ranked
 from sluice.sources.tables import materialize, new_run_dir
 
 #: Lengths in a bucket differ by this factor; larger buckets are cut into blocks of about so many rows.
@@ -28,10 +28,6 @@ LENGTH_RATIO, BLOCK_ROWS = 1.1, 4096
 TIGHT = 0.7
 
 
-def kth_best(scores: np.ndarray, k: int) -> float:
-    return float(np.partition(scores, -k)[-k]) if len(scores) >= k else -math.inf
-
-
 def candidates(query: np.ndarray, size: float, rows: np.ndarray, sizes: np.ndarray, bar: float) -> np.ndarray:
     """Rows whose product with the query may reach ``bar``."""
     if bar <= 0 or size == 0:
@@ -55,20 +51,24 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Dat
 
     Both frames hold ``vec_id`` and ``vector``, an array of whole numbers whose
     products stay below 2**53; other columns are ignored.  A query isn't its own
-    candidate; ties go to the smaller vec_id.  Vectors that are NULL, hold NULL
-    or differ from the usual length take no part, nor do rows without vec_id.
+    candidate; ties go to the smaller vec_id.  Vectors that are NULL or hold NULL
+    take no part, nor do rows without vec_id.  Vectors of each length are searched
+    among themselves.  Repeated rows count once; of several vectors under one
+    vec_id the one with the largest product counts.
     """
-    spark = vectors.sparkSession
     size = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
     usable = lambda df: (df.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>").alias("vector"))
                          .filter(F.col("vec_id").isNotNull() & is_whole("vector")).withColumn("size", size))
-    vectors, queries = usable(vectors), usable(queries)
-    length, _ = usual_length(vectors, "vector")
-    vectors, queries = (df.filter(F.size("vector") == length) for df in (vectors, queries))
+    return by_length(usable(vectors).distinct(), usable(queries).distinct(), "vector",
+                     lambda vectors, queries, length, rows: _search_buckets(vectors, queries, length, k), "query_id long, rank int, vec_id long, score long")
+
+
+def _search_buckets(vectors: DataFrame, queries: DataFrame, length: int, k: int) -> DataFrame:
+    spark = vectors.sparkSession
     bucket = F.when(F.col("size") > 0, F.floor(F.log("size") / math.log(LENGTH_RATIO))).otherwise(-1).cast("int")
     vectors = vectors.withColumn("bucket", bucket)
     buckets = vectors.groupBy("bucket").agg(F.max("size").alias("longest"), F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks")).collect()
-    head = vectors.orderBy(F.desc("size"), "vec_id").limit(BLOCK_ROWS).select("vec_id", "vector").collect()
+    head = sorted(vectors.orderBy(F.desc("size"), "vec_id").limit(BLOCK_ROWS).select("vec_id", "vector").collect())
     shared = spark.sparkContext.broadcast((np.array([r[0] for r in head], np.int64),
                                            np.array([r[1] for r in head], np.float64).reshape(len(head), max(length, 1)),
                                            [(b["bucket"], b["longest"], b["blocks"]) for b in buckets]))
@@ -78,7 +78,8 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Dat
         for batch in batches:
             row, block, bars = [], [], []
             for i, (query_id, vector, size) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("vec_id", "vector", "size")))):
-                bar = kth_best((rows @ np.array(vector, np.float64))[ids != query_id], k)
+                other = ids != query_id
+                bar = kth_best(ids[other], (rows @ np.array(vector, np.float64))[other], k)
                 for b, longest, blocks in buckets:
                     if size * longest >= bar * (1 - 1e-9):
                         row += [i] * blocks
@@ -99,6 +100,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Dat
     def search(members: pd.DataFrame, visits: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(members) and len(visits):
+            members = members.sort_values("vec_id")
             ids, rows = members["vec_id"].to_numpy(), matrix(members["vector"])
             sizes = np.sqrt((rows * rows).sum(1))
             for query_id, query, bar in zip(visits["query_id"].tolist(), matrix(visits["query"]), visits["bar"].tolist()):
@@ -106,8 +108,8 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Dat
                 kept = kept[ids[kept] != query_id]
                 scores = (rows if len(kept) > len(rows) // 2 else rows[kept]) @ query
                 scores = scores[kept] if len(scores) != len(kept) else scores
-                near = np.flatnonzero(scores >= max(bar, kth_best(scores, k)))
-                best = near[np.lexsort((ids[kept[near]], -scores[near]))[:k]]
+                near = np.flatnonzero(scores >= max(bar, kth_best(ids[kept], scores, k)))
+                best = near[best_rows(ids[kept[near]], scores[near], k)]
                 found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[kept[best]], "score": scores[best].astype(np.int64)}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 

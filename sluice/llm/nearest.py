@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.blocks import is_whole, matrix, meet_in_blocks, ranked, usual_length
+from sluice.llm.blocks import best_rows, by_length, is_whole, kth_best, matrix, meet_in_blocks, ranked
 from sluice.sources.tables import materialize, new_run_dir
 
 #: Rows that the planes are fitted on.
@@ -88,15 +88,22 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: i
     A query isn't its own neighbour.  Ties go to the smaller vec_id.  Leaves are
     opened until they hold ``share`` of the number of distinct vectors, and
     ``least`` of them; those in several trees count in each.
-    Vectors that are NULL, zero, hold a NULL or non-finite component or differ
-    from the usual length take no part, nor do rows without vec_id.
+    Vectors that are NULL, zero or hold a NULL or non-finite component take no
+    part, nor do rows without vec_id.  Vectors of each length are searched among
+    themselves.  Repeated rows count once; of several vectors under one vec_id the
+    nearest counts.
     """
-    spark = vectors.sparkSession
     usable = lambda df: (df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
                          .filter(F.col("vec_id").isNotNull() & is_whole("embedding") & F.exists("embedding", lambda x: x != 0)))
-    vectors, queries = usable(vectors), usable(queries)
-    length, rows = usual_length(vectors, "embedding")
-    vectors, queries = (df.filter(F.size("embedding") == length) for df in (vectors, queries))
+
+    def search(vectors: DataFrame, queries: DataFrame, length: int, rows: int) -> DataFrame:
+        return _search_forest(vectors, queries, length, rows, k, trees, leaf_rows, share, least)
+
+    return by_length(usable(vectors).distinct(), usable(queries).distinct(), "embedding", search, "query_id long, rank int, vec_id long, score double")
+
+
+def _search_forest(vectors: DataFrame, queries: DataFrame, length: int, rows: int, k: int, trees: int, leaf_rows: int, share: float, least: int) -> DataFrame:
+    spark = vectors.sparkSession
     drawn = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) <= int(min(1.0, SAMPLE_ROWS / max(1, rows)) * (1 << 20))
     sample = [r[0] for r in vectors.filter(drawn).orderBy("vec_id").select("embedding").collect()]
     sample = np.array(sample, np.float64).reshape(len(sample), length)
@@ -147,14 +154,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: i
     def search(members: pd.DataFrame, visits: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(members) and len(visits):
+            members = members.sort_values("vec_id")
             ids, rows, wanted = members["vec_id"].to_numpy(), matrix(members["embedding"]), matrix(visits["query"])
             units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
             for query_id, query in zip(visits["query_id"].tolist(), wanted):
                 rough = np.where(ids == query_id, -np.inf, units @ (query / np.linalg.norm(query)))
-                bar = np.partition(rough, -min(k, len(rough)))[-min(k, len(rough))]
+                bar = kth_best(ids, rough, k)
                 near = np.flatnonzero((rough >= bar - 1e-12) & (rough > -np.inf))
                 exact = row_cosines(rows[near], query[None, :])
-                best = np.lexsort((ids[near], -exact))[:k]
+                best = best_rows(ids[near], exact, k)
                 found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": exact[best]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 

@@ -75,3 +75,24 @@ def test_largest_products(spark, monkeypatch):
         order = [i for i in np.lexsort((np.arange(900), -scores)) if i != q][:20]
         own = found[found.query_id == q].sort_values("rank")
         assert own.vec_id.tolist() == order and own.score.tolist() == scores[order].tolist()
+
+
+def test_repeated_rows_and_several_lengths(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, np.floor(64 * rng.normal(size=6 if i < 60 else 4)).tolist()) for i in range(90)]
+    # the last id has two vectors
+    copies = [*rows * 25, (89, [1.0, 2.0, 3.0, 4.0])]
+    df = spark.createDataFrame(copies, "vec_id long, embedding array<double>").repartition(6)
+    products = df.select("vec_id", df.embedding.cast("array<long>").alias("vector"))
+    exact = {"cosine": nearest.nearest_vectors(df, df, k=5), "product": inner_product.largest_products(products, products, k=20)}
+    for kind, found in exact.items():
+        found, k = found.toPandas(), 5 if kind == "cosine" else 20
+        for q, query in rows[:89]:
+            best = {}
+            for i, v in copies:
+                if i != q and len(v) == len(query):
+                    score = np.dot(v, query) / (np.linalg.norm(v) * np.linalg.norm(query) if kind == "cosine" else 1)
+                    best[i] = max(best.get(i, -np.inf), score)
+            order = sorted(best, key=lambda i: (-round(best[i], 12), i))[:k]
+            own = found[found.query_id == q].sort_values("rank")
+            assert own.vec_id.tolist() == order and np.allclose(own.score, [best[i] for i in order])
