@@ -131,21 +131,34 @@ def disclosing_terms(docs: DataFrame, near: int, threshold: float, doubt: float)
             .withColumn("texts", F.coalesce("texts", "most_texts"))
             .filter(given(F.col("most"), F.col("texts") - F.col("most_texts"), F.lit(1.0)) >= rows ** (threshold - 1)))
     rare = materialize(rare.select("term", "texts"), f"{run_dir}/rare")
-    holding = pairs.groupBy("doc_id", "entity", "passage").agg(F.lit(1)).select("doc_id", "entity", "passage")
+    holding = pairs.select("doc_id", "entity", "passage").distinct()
     entities = materialize(holding.groupBy("entity").agg(F.countDistinct("passage").alias("passages"), F.count(F.lit(1)).alias("docs")),
                            f"{run_dir}/entities")
     chance = F.col("passages") / rows
     revealing = (only_listed(together, "_term", rare.select(F.xxhash64("term"))).join(rare, "term").join(entities, "entity")
                  .filter((chance < 1) & (given(F.col("both"), F.col("texts") - F.col("both_texts"), chance) >= F.pow(chance, F.lit(1 - threshold))))
-                 .groupBy("entity", "docs").agg(F.collect_set("term").alias("terms")))
+                 .select("term", "entity", "docs"))
     revealing = materialize(revealing, f"{run_dir}/revealing")
-    # entities with over a thousandth of the rows are fewer than 1000 and go to all tasks
-    often = F.col("docs") > (entities.agg(F.sum("docs")).first()[0] or 0) / 1000 + 1
-    holding = holding.select("doc_id", "entity")
-    seldom = holding.join(F.broadcast(entities.filter(often).select("entity")), "entity", "left_anti")
-    told = (holding.join(F.broadcast(revealing.filter(often)), "entity")
-            .unionByName(seldom.join(revealing.filter(~often), "entity")))
-    return materialize(told.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms")), f"{run_dir}/terms")
+    return materialize(occurring_terms(docs, pairs, revealing, entities), f"{run_dir}/terms")
+
+
+def occurring_terms(docs: DataFrame, pairs: DataFrame, revealing: DataFrame, entities: DataFrame, parts: int = 32) -> DataFrame:
+    """(doc_id, terms): words of each document that reveal one of its own entities.
+
+    Entities with over a thousandth of all rows are fewer than 1000; what reveals
+    them is repeated for each of ``parts`` parts of their documents.
+    """
+    common = F.col("docs") > (entities.agg(F.sum("docs")).first()[0] or 0) / 1000 + 1
+    holding = (pairs.select("doc_id", "entity").distinct()
+               .join(F.broadcast(entities.filter(common).select("entity", F.lit(parts).alias("parts"))), "entity", "left")
+               .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))).drop("parts"))
+    revealing = revealing.select("term", "entity", F.explode(F.when(common, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))).alias("part"))
+    own = only_listed(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", holding.select("doc_id"))
+    words = own.select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term")).withColumn("_term", F.xxhash64("term"))
+    words = (only_listed(words, "_term", revealing.select(F.xxhash64("term"))).select("doc_id", "term")
+             .unionByName(pairs.select("doc_id", "term")).distinct())
+    return (words.join(holding, "doc_id").join(revealing, ["term", "entity", "part"])
+            .groupBy("doc_id").agg(F.collect_set("term").alias("terms")))
 
 
 def may_hold_entities(docs: DataFrame, yes: bool) -> DataFrame:

@@ -139,6 +139,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 2048, separ
     run_dir = new_run_dir(spark, "packing")
     pieces = materialize(cut_pieces(docs, ranks_path, capacity, separator), f"{run_dir}/pieces")
     shards = -(-pieces.count() // SHARD_PIECES)
+    # rows are few and their work is long, so they are dealt by number and not by size
+    tasks = max(1, min(shards * islands, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     shard = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(max(1, shards)))
     pieces = pieces.withColumn("shard", shard)
 
@@ -159,7 +161,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 2048, separ
             guest = found.select("shard", F.pmod(F.col("island") + 1, F.lit(islands)).alias("island"), F.col("plan").alias("guest"))
             found = (found.join(guest, ["shard", "island"])
                      .select("shard", "lengths", "island", F.array("plan", "guest").alias("elites")))
-        found = materialize(found.repartition("shard", "island").mapInPandas(
+        found = materialize(found.repartition(tasks, "shard", "island").mapInPandas(
             island, "shard long, island int, lengths array<long>, plan array<array<int>>"), f"{run_dir}/epoch-{epoch}")
     best = found.groupBy("shard").agg(F.min(F.struct(F.size("plan").alias("n"), "island", "lengths", "plan")).alias("best"))
     slots = (best.select("shard", "best.lengths", F.posexplode("best.plan").alias("sequence", "items"))

@@ -155,6 +155,19 @@ def test_revealing_words_are_removed(spark):
     assert rows[66]["text"] is None and rows[68]["text"] == "call <PHONE> now"
 
 
+def test_documents_lose_only_words_that_they_hold(spark):
+    rng = random.Random(8)
+    for n in (20, 60):
+        # one made-up address in n documents; every four of them share two words beside it
+        telling = [[f"{a}x{words(rng, 3)}".replace(" ", "") for a in "qrs"] for _ in range(n // 4)]
+        telling = [own for own in telling for _ in range(4)]
+        texts = [f"{a} zo@example.com {b} {words(rng, 60)} {c} {c}" for a, b, c in telling] + [f"{words(rng, 30)} the end" for _ in range(400)]
+        found = disclosure.disclosing_terms(frame(spark, texts), near=100, threshold=0.9, doubt=0.75).collect()
+        held = {r["doc_id"]: set(r["terms"]) for r in found}
+        assert all(terms <= set(texts[i].split()) for i, terms in held.items())
+        assert all(set(telling[i][:2]) <= held.get(i, set()) for i in range(n)) and max(map(len, held.values())) < 40
+
+
 def test_words_near_rare_entities_are_removed(spark):
     rng = random.Random(11)
     # invented people and numbers: one in a single text, one in fixed wording, one in copies of a text beside a common word
