@@ -162,10 +162,9 @@ def linked_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     while mark[0]:
         rnd += 1
         both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        larger = both.join(lowest, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = (larger.join(lowest, "u")
+        larger = (_with_lowest(both, mark[0]).filter("v > u")
+                  .select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct())
+        smaller = (_with_lowest(larger, mark[0])
                    .select(F.explode(F.array(F.struct(F.col("u"), F.col("m").alias("v")),
                                              F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
                    .select("e.*").filter("u <> v").distinct())
@@ -176,6 +175,18 @@ def linked_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     return current.select(F.col("u").alias("node"), F.col("v").alias("component"))
 
 
+def _with_lowest(edges: DataFrame, rows: int) -> DataFrame:
+    """Adds ``m``, the smallest neighbour ``v`` of each ``u``.
+
+    A node with over a thousandth of ``rows`` edges would fill one join task.  There
+    are at most 2000 of them, as no edge is listed more than twice, so these are broadcast.
+    """
+    lowest = edges.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("_n"))
+    often = F.col("_n") > rows / 1000 + 1
+    hot = F.broadcast(lowest.filter(often).drop("_n"))
+    return edges.join(hot, "u").unionByName(edges.join(hot, "u", "left_anti").join(lowest.filter(~often).drop("_n"), "u"))
+
+
 def _edge_mark(edges: DataFrame) -> tuple:
     """Count and order-free fingerprint of an edge table."""
     return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
