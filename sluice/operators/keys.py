@@ -164,7 +164,9 @@ def linked_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
         larger = (_with_lowest(both, mark[0]).filter("v > u")
                   .select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct())
-        smaller = (_with_lowest(larger, mark[0])
+        # what is left points to smaller nodes, of which none has very many
+        lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = (larger.join(lowest, "u")
                    .select(F.explode(F.array(F.struct(F.col("u"), F.col("m").alias("v")),
                                              F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
                    .select("e.*").filter("u <> v").distinct())
