@@ -18,7 +18,8 @@ def _policy_expr(c: Column, action: str, param) -> Column:
     if action == "month":
         return F.trunc(F.to_date(c), "month")
     if action == "encrypt":
-        return F.base64(F.aes_encrypt(c.cast("string"), F.lit(param), F.lit("GCM")))
+        # base64 breaks long texts into lines
+        return F.translate(F.base64(F.aes_encrypt(c.cast("string"), F.lit(param), F.lit("GCM"))), "\r\n", "")
     raise ValueError(f"unknown policy {action!r}")
 
 

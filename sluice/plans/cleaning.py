@@ -8,7 +8,10 @@ write their destinations and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import text as T
@@ -18,7 +21,8 @@ from sluice.operators.keys import keep_first, nulls_last
 from sluice.operators.routing import dead_letter_columns, switch
 from sluice.plans import AS_OF, AS_OF_DATE
 from sluice.sources.sinks import fan_out, publish
-from sluice.sources.tables import read_table
+from sluice.sources.tables import read_table, shared_root
+from sluice.sources.versions import commit, committed
 
 PARSE_FAILURE = "Failed to parse one or more fields"
 
@@ -99,6 +103,43 @@ def normalize_contact_casing(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def contact_case_flags(df: DataFrame) -> DataFrame:
+    """Contacts in normalized casing, with a flag per column that says whether its cell changed; NULL never changes."""
+    rules = contact_case_exprs()
+    flags = [F.coalesce(F.col(c) != rules[c], F.lit(False)).alias(c) for c in CONTACT_COLUMNS if c in rules]
+    return df.select(*[rules[c].alias(c) if c in rules else F.col(c) for c in CONTACT_COLUMNS],
+                     F.struct(*flags).alias("normalization_applied"))
+
+
+def audit_case_flags(spark: SparkSession, root: str) -> DataFrame:
+    """What the casing job changed, cell by cell, beside its result."""
+    return contact_case_flags(read_table(spark, root, "contacts", CONTACT_COLUMNS))
+
+
+#: ISO 3166 codes and English names of the member states of the European Union.
+EU_COUNTRIES = {
+    "AT": "Austria", "BE": "Belgium", "BG": "Bulgaria", "HR": "Croatia", "CY": "Cyprus", "CZ": "Czechia", "DK": "Denmark",
+    "EE": "Estonia", "FI": "Finland", "FR": "France", "DE": "Germany", "GR": "Greece", "HU": "Hungary", "IE": "Ireland",
+    "IT": "Italy", "LV": "Latvia", "LT": "Lithuania", "LU": "Luxembourg", "MT": "Malta", "NL": "Netherlands", "PL": "Poland",
+    "PT": "Portugal", "RO": "Romania", "SK": "Slovakia", "SI": "Slovenia", "ES": "Spain", "SE": "Sweden"}
+#: Code of each spelling in lower case.
+EU_SPELLINGS = {s.lower(): code for code, name in EU_COUNTRIES.items() for s in (code, name)} | {"czech republic": "CZ"}
+
+
+def with_region(df: DataFrame) -> DataFrame:
+    """Adds ``region`` (eu, other or unknown) and, for the first, ``country_code``, from a free-text ``country``."""
+    country = F.lower(T.trim_unicode(F.col("country")))
+    code = F.create_map(*[F.lit(x) for pair in EU_SPELLINGS.items() for x in pair])[country]
+    region = F.when(F.coalesce(country, F.lit("")) == "", "unknown").when(code.isNotNull(), "eu").otherwise("other")
+    return df.withColumns({"region": region, "country_code": code})
+
+
+def route_contacts_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Contacts written whole to one table per region, so that those of the European Union lie in a store of their own."""
+    written, _ = publish(with_region(read_table(spark, root, "contacts")), "contacts_by_region", route_col="region")
+    return written.select("contact_id", "region", "country_code")
+
+
 def validated_emails(df: DataFrame, as_of: str = AS_OF, keep=()) -> DataFrame:
     """Valid subscribers with lower-cased email, invalid ones with the first failing reason; ``keep`` adds columns."""
     reason = C.email_rejection(F.col("email"))
@@ -173,22 +214,25 @@ def validate_sale_ranges(spark: SparkSession, root: str) -> DataFrame:
 # --- articles -------------------------------------------------------------------
 
 def article_tables(df: DataFrame) -> DataFrame:
-    """Articles plus tag, category and relation link rows, as one tagged union."""
-    null_s, null_l = F.lit(None).cast("string"), F.lit(None).cast("bigint")
-    articles = df.select(F.lit("article").alias("kind"), "article_id", "title", "author",
-                         null_s.alias("value"), null_l.alias("related_article_id"))
+    """Articles plus tag, category and relation link rows, as one tagged union.
 
-    def links(kind: str, col: str) -> DataFrame:
-        items = F.array_distinct(C.split_items(F.col(col)))
-        return (df.select("article_id", F.explode(items).alias("value")).distinct()
-                .select(F.lit(kind).alias("kind"), "article_id", null_s.alias("title"), null_s.alias("author"),
-                        "value", null_l.alias("related_article_id")))
+    Every article unfolds into its own rows in one projection, so nothing is
+    shuffled.  ``article_id`` must be unique, as links are only distinct within
+    a row.
+    """
+    def row(kind: str, **values: Column) -> Column:
+        types = {"title": "string", "author": "string", "value": "string", "related_article_id": "bigint"}
+        return F.struct(F.lit(kind).alias("kind"), *[values.get(c, F.lit(None)).cast(t).alias(c) for c, t in types.items()])
+
+    def links(kind: str, items: Column, name: str = "value") -> Column:
+        return F.transform(F.array_distinct(items), lambda x: row(kind, **{name: x}))
 
-    ids = F.array_distinct(F.filter(C.item_ids(C.split_items(F.col("related_ids"))), lambda x: x > 0))
-    relations = (df.select("article_id", F.explode(ids).alias("related_article_id")).distinct()
-                 .select(F.lit("relation").alias("kind"), "article_id", null_s.alias("title"),
-                         null_s.alias("author"), null_s.alias("value"), "related_article_id"))
-    return articles.unionByName(links("tag", "tags")).unionByName(links("category", "categories")).unionByName(relations)
+    related = F.filter(C.item_ids(C.split_items(F.col("related_ids"))), lambda x: x > 0)
+    rows = F.concat(F.array(row("article", title=F.col("title"), author=F.col("author"))),
+                    links("tag", C.split_items(F.col("tags"))), links("category", C.split_items(F.col("categories"))),
+                    links("relation", related, "related_article_id"))
+    return df.select("article_id", F.explode(rows).alias("r")).select(
+        "r.kind", "article_id", "r.title", "r.author", "r.value", "r.related_article_id")
 
 
 def normalize_article_lists(spark: SparkSession, root: str) -> DataFrame:
@@ -238,32 +282,44 @@ def wide_order_summary(df: DataFrame) -> DataFrame:
                                    F.col("id").alias("source_id"), F.lit(False).alias("conflict"))))
 
 
+#: Written table of each entity.
+WIDE_ORDER_SINKS = {"customers": "customers_normalized", "products": "products_normalized", "orders": "orders_normalized",
+                    "lines": "order_line_items"}
+
+
 def normalize_wide_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Write the four entity tables and return the per-entity summary with conflict flags."""
-    from sluice.sources.sinks import run_concurrently
+    """Write the four entity tables and the per-entity summary with conflict flags from one scan; return the summary."""
+    written = {}
 
-    wide = read_table(spark, root, "wide_orders")
-    run_concurrently({name: (lambda n=name, t=table: publish(t, f"wide_{n}", route_col=None))
-                      for name, table in wide_order_entities(wide).items()})
-    return wide_order_summary(wide)
+    def sink(name: str, table_of: Callable[[DataFrame], DataFrame]):
+        def write(wide: DataFrame) -> None:
+            written[name] = publish(table_of(wide), f"wide_{name}", route_col=None)[0]
+        return write
 
+    entities = {e: sink(e, lambda wide, e=e: wide_order_entities(wide)[e]) for e in WIDE_ORDER_SINKS}
+    fan_out(read_table(spark, root, "wide_orders"), entities | {"summary": sink("summary", wide_order_summary)})
+    return written["summary"]
 
-#: Written table of each entity.
-WIDE_ORDER_SINKS = {"customers": "customers_normalized", "products": "products_normalized", "orders": "orders_normalized",
-                    "lines": "order_line_items"}
 
+def fan_out_wide_orders(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Feed four normalized tables from one scan of the wide export; one row per table with its rows.
 
-def fan_out_wide_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Feed four normalized tables from one scan of the wide export; one row per table with its rows."""
-    rows = {}
+    The tables have lasting names below ``base`` (by default a fixed folder of
+    the shared one).  One commit replaces all four, so ``current_table`` never
+    gives tables of different runs.  Files of earlier runs stay until someone
+    removes them.
+    """
+    base = base or f"{shared_root(spark)}/sluice/wide_orders"
+    run, rows = f"run-{uuid.uuid4().hex[:12]}", {}
 
     def sink(entity: str, name: str):
         def write(wide: DataFrame) -> None:
             table = wide_order_entities(wide)[entity]
-            rows[name] = publish(table, name, route_col=None, metrics={"rows": F.count(F.lit(1))})[1]["rows"]
+            rows[name] = publish(table, name, route_col=None, path=f"{base}/{run}/{name}", metrics={"rows": F.count(F.lit(1))})[1]["rows"]
         return write
 
     fan_out(read_table(spark, root, "wide_orders"), {name: sink(entity, name) for entity, name in WIDE_ORDER_SINKS.items()})
+    commit(spark, base, committed(spark, base)[0] + 1, {name: [f"{run}/{name}"] for name in rows})
     return spark.createDataFrame(list(rows.items()), "sink string, rows bigint")
 
 
@@ -403,3 +459,20 @@ FROM ({FIX_PAYMENT_TYPES_SQL}) WHERE route = 'typed'
 """
 
 REFERENCE_SQL.update({"fan_out_wide_orders": FAN_OUT_WIDE_ORDERS_SQL, "switch_payment_refunds": SWITCH_PAYMENT_REFUNDS_SQL})
+
+
+AUDIT_CASE_FLAGS_SQL = f"""
+SELECT n.contact_id, n.first_name, n.last_name, n.email, n.company, n.country,
+       struct_pack({", ".join(f"{c} := coalesce(n.{c} <> r.{c}, false)" for c in CONTACT_COLUMNS[1:])}) AS normalization_applied
+FROM ({NORMALIZE_CONTACT_CASING_SQL}) n JOIN contacts r USING (contact_id)
+"""
+
+ROUTE_CONTACTS_BY_REGION_SQL = f"""
+WITH spellings(spelling, code) AS (VALUES {", ".join(f"('{s}', '{code}')" for s, code in EU_SPELLINGS.items())}),
+c AS (SELECT contact_id, lower({T.trim_unicode_sql('country')}) AS country FROM contacts)
+SELECT contact_id, CASE WHEN country IS NULL OR country = '' THEN 'unknown' WHEN code IS NULL THEN 'other' ELSE 'eu' END AS region,
+       code AS country_code
+FROM c LEFT JOIN spellings ON country = spelling
+"""
+
+REFERENCE_SQL.update({"audit_case_flags": AUDIT_CASE_FLAGS_SQL, "route_contacts_by_region": ROUTE_CONTACTS_BY_REGION_SQL})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import constraints as K
-from sluice.operators.keys import nulls_last
+from sluice.operators.keys import left_join_by_key, nulls_last
 from sluice.plans import AS_OF_DATE
 from sluice.plans.cleaning import wide_order_entities
 from sluice.sources.sinks import publish
@@ -77,10 +77,10 @@ def enforce_wide_order_contracts(spark: SparkSession, root: str) -> DataFrame:
 
     customers = written("customer", ruled(tables["customers"], c("first_name").isNull() | c("last_name").isNull() | c("email").isNull()))
     products = written("product", ruled(tables["products"], c("name").isNull()))
-    orders = tables["orders"].join(outcome_of(customers, "customer_id", "customer_ok"), "customer_id", "left")
+    orders = left_join_by_key(tables["orders"], outcome_of(customers, "customer_id", "customer_ok"), "customer_id")
     orders = written("order", ruled(orders, c("customer_id").isNull() | c("order_date").isNull(), c("customer_ok")).drop("customer_ok"))
-    lines = (tables["lines"].join(outcome_of(orders, "order_id", "order_ok"), "order_id", "left")
-             .join(outcome_of(products, "product_id", "product_ok"), "product_id", "left"))
+    lines = left_join_by_key(tables["lines"], outcome_of(orders, "order_id", "order_ok"), "order_id")
+    lines = left_join_by_key(lines, outcome_of(products, "product_id", "product_ok"), "product_id")
     broken = c("order_id").isNull() | c("product_id").isNull() | c("quantity").isNull() | (c("quantity") <= 0)
     lines = written("line", ruled(lines, broken, c("order_ok") & c("product_ok")).drop("order_ok", "product_ok"))
 

@@ -127,22 +127,24 @@ def write_logs(df: DataFrame, path: str, compression: str | None = None, partiti
     """Text files per source in ``line_id`` order: syslog one record per line, events each followed by a blank line."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     xml = is_event_source(F.col("source"))
-    ordered = df.select("source", "line_id", F.when(xml, F.concat(F.col("value"), F.lit("\n"))).otherwise(F.col("value"))
-                        .alias("value"), xml.alias("_xml"))
-    ordered = ordered.repartitionByRange(n, "source", "line_id").sortWithinPartitions("source", "line_id")
-    for kind, flag in (("lines", False), ("events", True)):
-        writer = ordered.filter(F.col("_xml") == flag).select("source", "value").write.mode("overwrite")
-        if compression:
-            writer = writer.option("compression", compression)
-        writer.partitionBy("source").option("lineSep", "\n").text(f"{path}/{kind}")
+    ordered = df.repartitionByRange(n, "source", "line_id").sortWithinPartitions("source", "line_id")
+    writer = ordered.select(F.when(xml, "events").otherwise("lines").alias("kind"), "source",
+                            F.when(xml, F.concat(F.col("value"), F.lit("\n"))).otherwise(F.col("value")).alias("value"))
+    writer = writer.write.mode("overwrite").option("lineSep", "\n")
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.partitionBy("kind", "source").text(path)
 
 
 def read_logs(spark: SparkSession, path: str) -> DataFrame:
     """Line files give one record per non-blank line; event files one per block between blank lines."""
     blank = r"(?U)^\s*\z"
-    lines = spark.read.option("lineSep", "\n").text(f"{path}/lines").select("source", "value")
-    events = spark.read.option("lineSep", "\n\n").text(f"{path}/events").select("source", "value")
-    return lines.unionByName(events).filter(~F.col("value").rlike(blank))
+
+    def records(kind: str, end: str) -> DataFrame:
+        text = spark.read.schema("value string, kind string, source string").option("lineSep", end).text(path)
+        return text.filter(F.col("kind") == kind).select("source", "value")
+
+    return records("lines", "\n").unionByName(records("events", "\n\n")).filter(~F.col("value").rlike(blank))
 
 
 def write_log_files(spark: SparkSession, root: str, compression: str | None = None) -> DataFrame:

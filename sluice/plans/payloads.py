@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sluice.functions.text import trim_unicode, trim_unicode_sql
 from sluice.operators import logs as L
 from sluice.operators import payloads as X
+from sluice.operators.privacy import protect_columns
 from sluice.plans.cleaning import contact_case_exprs
 from sluice.sources.sinks import publish
 from sluice.sources.tables import materialize, new_run_dir, read_table
@@ -130,6 +131,22 @@ def pseudonymize_contacts(spark: SparkSession, root: str) -> DataFrame:
     return written
 
 
+#: Columns of a sign-up that name a person.
+PERSONAL_FIELDS = ["first_name", "last_name", "email", "phone"]
+
+
+def encrypt_customer_fields(spark: SparkSession, root: str, key: str = "0123456789abcdef0123456789abcdef") -> DataFrame:
+    """Sign-ups with their personal fields encrypted, as written; ``decrypt_column`` with the same key reads them.
+
+    Every cell gets a nonce of its own, so equal values can't be told from
+    their texts.  The default key is for trials.  A key shows in Spark's query
+    plans and event log, so keep those as safe as the key.
+    """
+    out = protect_columns(read_table(spark, root, "customer_records"), {c: ("encrypt", key) for c in PERSONAL_FIELDS})
+    written, _ = publish(out, "customers_encrypted", route_col=None)
+    return written
+
+
 DIFF_COLUMNS = ["first_name", "last_name", "email", "company", "country"]
 
 

@@ -44,15 +44,20 @@ def ingest_raw_zone(spark: SparkSession, root: str) -> DataFrame:
 
 
 def manage_zones(spark: SparkSession, root: str) -> DataFrame:
-    """Create the zones (twice, to show it is idempotent), load raw, list, then tear down (twice)."""
+    """Create the zones (twice, to show it is idempotent), load raw, list, then tear down (twice).
+
+    A run that fails tears down its own zones too, so it never blocks the next one.
+    """
     base = new_run_dir(spark, "zones")
-    Z.create_zones(spark, base)
-    Z.create_zones(spark, base)
-    for name in RAW_TABLES:
-        Z.save_to_zone(spark.read.schema(declared_schema(name)).parquet(table_path(root, name)), "raw", name)
-    listing = Z.list_zones(spark)
-    Z.drop_zones(spark, base)
-    Z.drop_zones(spark, base)
+    try:
+        Z.create_zones(spark, base)
+        Z.create_zones(spark, base)
+        for name in RAW_TABLES:
+            Z.save_to_zone(spark.read.schema(declared_schema(name)).parquet(table_path(root, name)), "raw", name)
+        listing = Z.list_zones(spark)
+    finally:
+        Z.drop_zones(spark, base)
+        Z.drop_zones(spark, base)
     if Z.list_zones(spark):
         raise RuntimeError("zones still list tables after teardown")
     return spark.createDataFrame(listing, Z.LISTING_SCHEMA)
@@ -105,10 +110,16 @@ def run_cleaning(spark: SparkSession, root: str, base: str) -> list[tuple]:
         return publish(src, name, route_col=None, path=f"{base}/raw/{name}", metrics=rows)
 
     copies = run_concurrently({name: (lambda n=name: copy(n)) for name in sorted(set(CLEANING_INPUTS.values()))})
-    outputs = cleaning_outputs({name: df for name, (df, _) in copies.items()})
+    # tables that feed several outputs are read once
+    shared = {name: copies[name][0].persist() for name in ("contacts", "wide_orders")}
+    outputs = cleaning_outputs({name: df for name, (df, _) in copies.items()} | shared)
     writes = {(job, zone, name): (lambda z=zone, n=name, t=table: publish(t, n, route_col=None, path=f"{base}/{z}/{n}", metrics=rows)[1]["rows"])
               for job, zones in outputs.items() for zone, tables in zip(("clean", "rejected"), zones) for name, table in tables.items()}
-    written = run_concurrently(writes)
+    try:
+        written = run_concurrently(writes)
+    finally:
+        for table in shared.values():
+            table.unpersist()
     repeats = J.repeated_signups(copies["customer_records"][0])
     return [reconciled(job, copies[CLEANING_INPUTS[job]][1]["rows"], written[job, "clean", next(iter(clean))],
                        sum(written[job, "rejected", name] for name in rejected), repeats if job == "dedupe_customers" else 0)

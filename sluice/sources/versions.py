@@ -49,6 +49,11 @@ def read_part(spark: SparkSession, base: str, folders: list[str], schema: Struct
     return spark.read.schema(schema).parquet(*(f"{base}/{folder}" for folder in folders))
 
 
+def current_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The table ``name`` as the newest commit at ``base`` has it."""
+    return spark.read.parquet(*(f"{base}/{folder}" for folder in committed(spark, base)[1][name]))
+
+
 def merge_snapshot(base: str, updates: DataFrame, keys: list[str], order_by: list, version: int, buckets: int = 64) -> None:
     """Puts ``updates`` into the snapshot at ``base``: per key the last row by ``order_by`` stays.
 
