@@ -231,13 +231,16 @@ def statements(words: np.ndarray, wordings: dict[str, Wording], least: float) ->
         for start, end in zip(starts[full].tolist(), ends[full].tolist()):
             for pairs in matches(text, wording.tolist(), start, end, need):
                 a, b = pairs[0][0], pairs[-1][0] + 1
-                if all(((at >= a) & (at + len(p) <= b)).any() for at, p in zip(places, phrases)):
+                firsts = [np.searchsorted(at, a) for at in places]
+                if all(k < len(at) and at[k] + len(p) <= b for k, at, p in zip(firsts, places, phrases)):
                     found.add((-len(pairs), -len(pairs) / n, b - a, a, b, name))
-    kept: list[tuple[str, int, int, float]] = []
+    # none of the kept ones overlap, so in order of their places only the next on either side can be in the way
+    kept: list[tuple[int, int, str, float]] = []
     for _, coverage, _, a, b, name in sorted(found):
-        if all(b <= x or y <= a for _, x, y, _ in kept):
-            kept.append((name, a, b, -coverage))
-    return sorted(kept, key=lambda s: s[1])
+        at = bisect.bisect_left(kept, (a,))
+        if (at == 0 or kept[at - 1][1] <= a) and (at == len(kept) or b <= kept[at][0]):
+            kept.insert(at, (a, b, name, -coverage))
+    return [(name, a, b, coverage) for a, b, name, coverage in kept]
 
 
 def find_licenses(docs: DataFrame, wordings: dict[str, str] | None = None, coverage: float = 0.8) -> DataFrame:

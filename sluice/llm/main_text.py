@@ -4,8 +4,9 @@ The standard library's parser reports a page as a stream of tags and text.  Each
 block of the page is a line with a ratio of text to tags; Gaussian smoothing
 spreads it over neighbours, and a threshold between the two clusters of ratios
 tells content from clutter.  Regions of the page with a line above it are kept
-whole, with all that stands between their lines of content, so that short
-headings, paragraphs and lists stay with their article.  Parts
+whole, with all that stands between them but lines of mere links, so that short
+headings, paragraphs and lists stay with their article.  Where the markup names
+one article, that region is the content, however short it is.  Parts
 that their markup names as something else than content don't count.  A class, id,
 role or form tag may also lie around a whole page, so an article inside such a
 part counts unless another one lies in fewer of them.
@@ -14,7 +15,9 @@ part counts unless another one lies in fewer of them.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from html import unescape
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -62,11 +65,14 @@ class Element(NamedTuple):
 
 
 class Line(NamedTuple):
+    """A block of text; ``linked`` if all of it lies in links."""
+
     region: int
     text: str
     tags: int
     depth: int
     article: str
+    linked: bool
 
 
 class PageLines(HTMLParser):
@@ -76,23 +82,31 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.open: list[Element] = []
+        self.open_tags: Counter[str] = Counter()
         self.text: list[str] = []
+        self.in_link, self.linked = False, True
         self.tags = self.regions = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             inside = self.open[-1] if self.open else Element()
-            self.lines.append(Line(inside.region, text, self.tags, inside.depth if inside.article else 0, inside.article))
+            self.lines.append(Line(inside.region, text, self.tags, inside.depth if inside.article else 0, inside.article,
+                                   self.linked))
             self.tags = 0
         self.text = []
+        self.in_link, self.linked = False, True
+
+    def in_clutter(self) -> bool:
+        return bool(self.open) and (self.open[-1].never or self.open[-1].named)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.tags += 1
         if tag in BLOCKS:
             self.end_line()
         elif tag in ("br", "img"):
             self.text.append(" ")
+        elif tag == "a":
+            self.in_link = True
         if tag in NESTED:
             _, never, named, region, depth, article = self.open[-1] if self.open else Element()
             if not article and tag not in PARTS:
@@ -105,6 +119,9 @@ class PageLines(HTMLParser):
             elif self.is_named_clutter(tag, values):
                 named, depth = True, depth + 1
             self.open.append(Element(tag, never, named, region, depth, article))
+            self.open_tags[tag] += 1
+        # elements count once, by their start, and not in clutter: they would weigh on the text after them
+        self.tags += not self.in_clutter()
 
     @staticmethod
     def is_named_clutter(tag: str, attrs: dict[str, str | None]) -> bool:
@@ -112,16 +129,20 @@ class PageLines(HTMLParser):
         return tag == "form" or attrs.get("role") in CLUTTER_ROLES or tag != "body" and not CLUTTER_NAMES.isdisjoint(names)
 
     def handle_endtag(self, tag: str) -> None:
-        self.tags += 1
         if tag in BLOCKS:
             self.end_line()
-        if tag in NESTED and any(e.tag == tag for e in self.open):
-            while self.open.pop().tag != tag:
-                pass
+        elif tag == "a":
+            self.in_link = False
+        while tag in NESTED and self.open_tags[tag]:
+            closed = self.open.pop().tag
+            self.open_tags[closed] -= 1
+            if closed == tag:
+                break
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and (self.open[-1].never or self.open[-1].named)):
+        if not self.in_clutter():
             self.text.append(data)
+            self.linked = self.linked and (self.in_link or not data.strip())
 
 
 def threshold(ratios: np.ndarray) -> float:
@@ -138,8 +159,11 @@ def threshold(ratios: np.ndarray) -> float:
 def main_text(html: str | None) -> str:
     """Blocks of main text joined by an empty line; empty if the page has none."""
     page = PageLines()
-    page.feed(html or "")
+    # no tag ends behind the last '>', and looking for one from each '<' takes the parser very long
+    tags, end, rest = (html or "").rpartition(">")
+    page.feed(tags + end)
     page.close()
+    page.handle_data(unescape(rest))
     page.end_line()
     if not page.lines:
         return ""
@@ -149,16 +173,24 @@ def main_text(html: str | None) -> str:
     ratios = np.array([len(line.text) / max(1, line.tags) for line in lines])
     weights = np.convolve(np.ones(len(ratios)), GAUSSIAN, "full")[2:-2]
     smooth = np.convolve(ratios, GAUSSIAN, "full")[2:-2] / weights
+    # short neighbours don't lower the ratio of a long line; by logarithms, one half as dense as the densest is still near it
+    smooth = np.log(np.maximum(ratios, smooth))
     bar = threshold(smooth)
     content = {line.region for line, ratio in zip(lines, smooth) if ratio >= bar}
+    marked = {line.region for line in lines if line.article}
+    if len(marked) == 1 and not depth:
+        content = marked
     keep = np.array([line.region in content for line in lines])
-    # a long line counts as content even where the end tags of a list before it lower its ratio
     ends: dict[int, tuple[int, int]] = {}
     for i, (line, ratio) in enumerate(zip(lines, smooth)):
-        if line.region in content and max(ratio, len(line.text)) >= bar:
+        if line.region in content and ratio >= bar:
             ends[line.region] = ends.get(line.region, (i, i))[0], i
     for first, last in ends.values():
         keep[first:last + 1] = True
+    if not marked:
+        kept = np.flatnonzero(keep)
+        between = slice(kept[0], kept[-1] + 1)
+        keep[between] |= np.array([not line.linked for line in lines[between]])
     return "\n\n".join(line.text for line, kept in zip(lines, keep) if kept)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -234,6 +235,24 @@ def test_short_lists_stay_between_long_paragraphs(part):
     assert main_text.main_text(PAGE.format(body)) == "\n\n".join([long, *items, long])
 
 
+def test_a_short_article_beats_long_site_text():
+    site = "<div><p>" + "All about this site and its many offers. " * 30 + "</p></div>"
+    assert main_text.main_text(PAGE.format(f"{site}<article><h1>A</h1><p>One two</p></article>{site}")) == "A\n\nOne two"
+
+
+def test_short_blocks_stay_between_long_ones():
+    long = ("Long text. " * 27).strip()
+    body = f"<div><p>{long}</p></div><div><p>Short <a href=x>one</a></p></div><div><a href=y>Next page</a></div><div><p>{long}</p></div>"
+    assert main_text.main_text(PAGE.format(body)) == f"{long}\n\nShort one\n\n{long}"
+
+
+@pytest.mark.parametrize("page", ["<a " * 350_000, "<p>x</p>" + "</a " * 250_000, "<div>" * 50_000 + "</section>" * 50_000])
+def test_malformed_pages_take_no_longer(page):
+    start = time.process_time()
+    main_text.main_text(page)
+    assert time.process_time() - start < 5
+
+
 def test_main_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "plain", "x"), (4, "<article>cut &am", "x")], "page_id long, html string, text string")
     assert [r["text"] for r in main_text.extract_main_text(pages).orderBy("page_id").collect()] == ["", "", "plain", "cut &am"]
@@ -260,6 +279,16 @@ def test_licenses(spark):
     assert found == {2: {"mit": 1}, 3: {"all-rights-reserved": 3}, 4: {"mit-notice": 1}, 6: {"cc-by-4.0": 1}}
 
 
+def test_time_for_many_statements_grows_with_their_number():
+    known, took = {"mit": licenses.read_wording(licenses.WORDINGS["mit"], 0.8)}, []
+    for n in (2_000, 16_000):
+        start = time.process_time()
+        found = licenses.statements(licenses.plain_words(["Released under the MIT License. Some words between. " * n])[0], known, 0.8)
+        took.append(time.process_time() - start)
+        assert [s[1] for s in found] == list(range(0, 8 * n, 8))
+    assert took[1] < 24 * took[0]
+
+
 def test_statement_with_insertions_at_every_offset(spark):
     line = "Released under the terms and conditions of the MIT License"
     texts = ["so " * k + line + " ok" * (k % 7) for k in range(25)]
